@@ -27,8 +27,11 @@ def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
 
 
 def assign_surrogate_keys(rows: DataFrame, id_col: str, order_by: Sequence[str | Column],
-                          start_after: int, checkpoint: bool = True) -> DataFrame:
-    """Add ``id_col`` numbering ``rows`` densely from ``start_after + 1`` in ``order_by`` order."""
+                          start_after: int | Column, checkpoint: bool = True) -> DataFrame:
+    """Add ``id_col`` numbering ``rows`` densely from ``start_after + 1`` in ``order_by`` order.
+
+    ``start_after`` may be a number or a scalar column such as :func:`max_key_of`.
+    """
     order = _order_columns(order_by)
     numbered = (rows.repartitionByRange(*order)
                 .sortWithinPartitions(*order)
@@ -42,10 +45,19 @@ def assign_surrogate_keys(rows: DataFrame, id_col: str, order_by: Sequence[str |
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (numbered.join(F.broadcast(offsets), "_part")
-            .withColumn(id_col, F.lit(start_after).cast("long") + F.col("_offset") + F.col("_pos") + 1)
+            .withColumn(id_col, _as_column(start_after).cast("long") + F.col("_offset") + F.col("_pos") + 1)
             .drop("_row", "_part", "_pos", "_offset"))
 
 
+def _as_column(value: int | Column) -> Column:
+    return value if isinstance(value, Column) else F.lit(value)
+
+
+def max_key_of(df: DataFrame, id_col: str) -> Column:
+    """The largest existing id (0 for an empty table) as a lazy scalar subquery."""
+    return F.coalesce(df.agg(F.max(id_col)).scalar(), F.lit(0)).cast("long")
+
+
 def max_key(df: DataFrame, id_col: str) -> int:
     """The largest existing id, 0 for an empty table."""
     value = df.agg(F.max(id_col)).first()[0]

@@ -37,7 +37,7 @@ from starloom.functions.dates import DEFAULT_HOLIDAY_YEARS
 from starloom.functions.measures import discount_amount, gross_sales, net_sales, to_money
 from starloom.operators.dedup import pick_one_per_key
 from starloom.operators.integrity import limit_reasons
-from starloom.operators.keys import assign_surrogate_keys, max_key
+from starloom.operators.keys import assign_surrogate_keys, max_key_of
 from starloom.operators.lookup import BOUNDED_DIMENSIONS
 from starloom.schema import (
     CUSTOMER_DIM, DATE_DIM, FACT_KEY_COLUMNS, FACT_KEYS, PAYMENT_METHOD_DIM, PRODUCT_DIM,
@@ -135,7 +135,7 @@ def load_dimension(batch: DataFrame, existing: DataFrame, spec: TableSpec,
                         "left_anti")
     if spec.name == DATE_DIM.name:
         fresh = _date_attributes(fresh, holiday_years)
-    start = max_key(existing, spec.surrogate_key)
+    start = max_key_of(existing, spec.surrogate_key)
     numbered = assign_surrogate_keys(fresh, spec.surrogate_key, [DAY, key], start)
     new_rows = numbered.select(*spec.column_names, DAY)
     return LoadResult(spec.name, new_rows, rejects_of(lines, spec))
@@ -221,6 +221,6 @@ def load_facts(candidates: DataFrame, existing: DataFrame, multi_day: bool = Tru
     order = [DAY, *FACT_KEY_COLUMNS, "QuantitySold", "TotalSales", "DiscountAmount", "NetSales",
              "SourceFile", "LineNo"]
     numbered = assign_surrogate_keys(to_add, SALES_FACT.surrogate_key, order,
-                                     max_key(existing, SALES_FACT.surrogate_key))
+                                     max_key_of(existing, SALES_FACT.surrogate_key))
     new_rows = numbered.select(*SALES_FACT.column_names, DAY)
     return LoadResult(SALES_FACT.name, new_rows, rejects, skipped)

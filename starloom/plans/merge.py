@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starloom.functions import full_name, money
 from starloom.operators.dedup import pick_latest_per_key
 from starloom.operators.integrity import limit_reasons
-from starloom.operators.keys import assign_surrogate_keys, max_key
+from starloom.operators.keys import assign_surrogate_keys, max_key_of
 from starloom.schema import CUSTOMER_DIM, PRODUCT_DIM, TableSpec
 
 RECENCY = ["PurchaseDate", "IngestedAt", "SourceFile", "LineNo"]
@@ -33,7 +33,7 @@ def _merge(latest: DataFrame, existing: DataFrame, spec: TableSpec) -> DataFrame
                .select(*spec.column_names))
     untouched = existing.join(latest.select(key), key, "left_anti").select(*spec.column_names)
     fresh = latest.join(existing.select(key), key, "left_anti")
-    numbered = assign_surrogate_keys(fresh, sid, [key], max_key(existing, sid)).select(*spec.column_names)
+    numbered = assign_surrogate_keys(fresh, sid, [key], max_key_of(existing, sid)).select(*spec.column_names)
     del values
     return untouched.unionByName(matched).unionByName(numbered)
 
