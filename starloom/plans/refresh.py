@@ -10,7 +10,10 @@ inserting anything twice or losing its counts.
 The backfill loads every business day of the feed in order. It loads a run of
 consecutive days per step (:mod:`starloom.plans.loads` guarantees the same
 result as loading them one by one), records each completed step, and on a
-restart resumes at the first day not completed.
+restart resumes at the first day not completed. Steps are planned by volume:
+consecutive days are grouped until a step holds ``rows_per_step`` lines, so a
+step is large enough to amortise its fixed cost and small enough for the
+cluster, whatever the feed's size.
 """
 
 from __future__ import annotations
@@ -175,22 +178,47 @@ def completed_days(warehouse: Warehouse) -> set[dt.date]:
     return done
 
 
-def backfill(warehouse: Warehouse, feed: DataFrame, step_days: int = 31,
-             max_steps: int | None = None, basis: str = "unit") -> DataFrame:
+def lines_per_day(feed: DataFrame) -> dict[dt.date, int]:
+    """Feed lines per business day (one row per calendar day reaches the driver)."""
+    rows = (feed.select(business_day("SourceFile").alias("d")).where("d IS NOT NULL")
+            .groupBy("d").count().collect())
+    return {r.d: r["count"] for r in rows}
+
+
+def plan_steps(days: list[dt.date], lines: dict[dt.date, int], rows_per_step: int,
+               step_days: int | None = None) -> list[list[dt.date]]:
+    """Consecutive runs of days, each closed once it holds ``rows_per_step`` lines or ``step_days`` days."""
+    steps: list[list[dt.date]] = []
+    current: list[dt.date] = []
+    held = 0
+    for d in days:
+        current.append(d)
+        held += lines.get(d, 0)
+        if held >= rows_per_step or (step_days is not None and len(current) >= step_days):
+            steps.append(current)
+            current, held = [], 0
+    if current:
+        steps.append(current)
+    return steps
+
+
+def backfill(warehouse: Warehouse, feed: DataFrame, rows_per_step: int = 50_000_000,
+             step_days: int | None = None, max_steps: int | None = None, basis: str = "unit") -> DataFrame:
     """Load every business day of ``feed`` in ascending order, resuming after a stop.
 
-    Runs of up to ``step_days`` consecutive business days are loaded per step;
-    ``max_steps`` stops early (as a stopped job would). Returns
-    ``(business_day, table_name, rows_inserted)`` for every completed day.
+    Consecutive days are loaded together until a step holds ``rows_per_step``
+    lines (or ``step_days`` days); ``max_steps`` stops early, as a stopped job
+    would. Returns ``(business_day, table_name, rows_inserted)`` for every
+    completed day.
     """
     spark = warehouse.spark
-    days = feed_days(feed)
+    lines = lines_per_day(feed)
     done = completed_days(warehouse)
-    remaining = [d for d in days if d not in done]
+    remaining = [d for d in sorted(lines) if d not in done]
     steps = 0
-    while remaining and (max_steps is None or steps < max_steps):
-        chunk = remaining[:step_days]
-        remaining = remaining[step_days:]
+    for chunk in plan_steps(remaining, lines, rows_per_step, step_days):
+        if max_steps is not None and steps >= max_steps:
+            break
         step = f"backfill-{chunk[0].isoformat()}-{chunk[-1].isoformat()}"
         staged = stage_batch(warehouse, feed, chunk)
         if staged:
