@@ -292,19 +292,44 @@ def email_case_collisions(feed: DataFrame, customer_dim: DataFrame) -> DataFrame
 # -- customer history and identity ---------------------------------------------------------
 
 def customer_city_history(feed: DataFrame) -> DataFrame:
-    """Each customer's periods of living in one city, in purchase order, as the feed shows them."""
-    rows = feed.where(F.col("Email").isNotNull() & F.col("City").isNotNull() & F.col("PurchaseDate").isNotNull())
-    order = ["PurchaseDate", "IngestedAt", "SourceFile", "LineNo"]
-    w = Window.partitionBy("Email").orderBy(*order)
-    starts = rows.select("Email", "City", *order,
-                         F.when(F.lag("City").over(w).eqNullSafe(F.col("City")), 0).otherwise(1).alias("_start"))
-    numbered = starts.withColumn("period", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    """Each customer's periods of living in one city, in purchase order, as the feed shows them.
+
+    A period is a maximal run of consecutive rows (by purchase date, landing
+    time, file and line) with the same city. The rows are range-partitioned on
+    that full order, so one customer's rows may span many tasks and no task
+    holds more than its share of the feed. Runs are found inside each
+    (partition, customer) slice, stitched across slice boundaries through a
+    one-row-per-slice summary, and each period's end is found by an equi-join
+    to the next period rather than by a window over the customer.
+    """
+    order = ["Email", "PurchaseDate", "IngestedAt", "SourceFile", "LineNo"]
+    rows = (feed.where(F.col("Email").isNotNull() & F.col("City").isNotNull() & F.col("PurchaseDate").isNotNull())
+            .select(*order, "City"))
+    tagged = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_row", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright("_row", 33)))
+    in_slice = Window.partitionBy("_part", "Email").orderBy("_row")
+    marked = (tagged.withColumn("_prev", F.lag("City").over(in_slice))
+              .withColumn("_inner_start", F.when(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("City")), 1)
+                          .otherwise(0))
+              .withColumn("_inner_runs", F.sum("_inner_start").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))))
+    slices = marked.groupBy("_part", "Email").agg(
+        F.min_by("City", "_row").alias("_first_city"), F.max_by("City", "_row").alias("_last_city"),
+        F.sum("_inner_start").alias("_inner_total"))
+    across = Window.partitionBy("Email").orderBy("_part")
+    prev_last = F.lag("_last_city").over(across)
+    slices = slices.withColumn("_opens", F.when(prev_last.isNull() | (prev_last != F.col("_first_city")), 1)
+                               .otherwise(0))
+    slices = slices.withColumn("_before", F.coalesce(F.sum(F.col("_opens") + F.col("_inner_total")).over(
+        across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    numbered = (marked.join(slices.select("_part", "Email", "_opens", "_before"), ["_part", "Email"])
+                .withColumn("period", (F.col("_before") + F.col("_opens") + F.col("_inner_runs")).cast("int")))
     periods = numbered.groupBy("Email", "period").agg(
         F.first("City").alias("City"), F.min("PurchaseDate").alias("valid_from"), F.count(F.lit(1)).alias("lines"))
-    nxt = F.lead("valid_from").over(Window.partitionBy("Email").orderBy("period"))
-    return periods.select(
-        "Email", F.col("period").cast("int").alias("period"), "City", "valid_from",
-        F.date_sub(nxt, 1).alias("valid_to"), nxt.isNull().alias("is_current"), "lines")
+    following = periods.select("Email", (F.col("period") - 1).alias("period"), F.col("valid_from").alias("_next"))
+    return (periods.join(following, ["Email", "period"], "left")
+            .select("Email", "period", "City", "valid_from", F.date_sub("_next", 1).alias("valid_to"),
+                    F.col("_next").isNull().alias("is_current"), "lines"))
 
 
 def customer_identity_clusters(feed: DataFrame, max_rounds: int = 100) -> DataFrame:

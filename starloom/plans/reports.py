@@ -169,13 +169,21 @@ def category_month_over_month(fact: DataFrame, product_dim: DataFrame, date_dim:
 
 
 def state_quarter_sales(fact: DataFrame, customer_dim: DataFrame, date_dim: DataFrame) -> DataFrame:
-    """Net sales per customer state and calendar quarter."""
-    joined = (fact.join(customer_dim.select("CustomerID", "State"), "CustomerID", "left")
-              .join(_dates(date_dim, "Year", "Quarter"), "TimeID", "left"))
+    """Net sales per customer state and calendar quarter.
+
+    The customer dimension grows with the data, so facts are first reduced to
+    one row per (customer, quarter) with a partial aggregate; only those rows
+    are shuffled to meet the customers. Each reduced row is one distinct
+    customer of its quarter, so distinct customers become a plain count.
+    """
+    per_customer = (fact.join(_dates(date_dim, "Year", "Quarter"), "TimeID", "left")
+                    .groupBy("CustomerID", "Year", "Quarter").agg(
+                        F.count(F.lit(1)).alias("n"), F.sum("NetSales").alias("net")))
+    joined = per_customer.join(customer_dim.select("CustomerID", "State"), "CustomerID", "left")
     return joined.groupBy("State", "Year", "Quarter").agg(
-        F.countDistinct("CustomerID").alias("customers"),
-        F.count(F.lit(1)).alias("sales"),
-        _sum_money("NetSales").alias("net_sales"))
+        F.count("CustomerID").alias("customers"),
+        F.sum("n").cast("bigint").alias("sales"),
+        F.sum("net").cast(SUM_MONEY).alias("net_sales"))
 
 
 def running_net_sales_by_store(fact: DataFrame, store_dim: DataFrame, date_dim: DataFrame) -> DataFrame:
