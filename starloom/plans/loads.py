@@ -188,9 +188,15 @@ def fact_candidates(batch: DataFrame, dims: dict[str, DataFrame],
     return out
 
 
-def load_facts(candidates: DataFrame, existing: DataFrame, multi_day: bool = True) -> LoadResult:
+def load_facts(candidates: DataFrame, existing: DataFrame, multi_day: bool = True,
+               null_safe: bool = False) -> LoadResult:
     """Facts to append: candidates whose six keys no existing fact (or earlier day) already has.
 
+    By default a NULL key equals nothing, so a candidate with a missing key is
+    always appended (and is appended again when its batch is loaded again).
+    ``null_safe=True`` compares NULL keys as equal instead, so reloading a
+    batch adds nothing at all.
+
     ``candidates`` should be materialised (checkpointed): they are read several
     times. Only existing facts dated on one of the candidates' dates can share
     their six keys, so the existing table is first narrowed to those TimeIDs, a
@@ -204,20 +210,29 @@ def load_facts(candidates: DataFrame, existing: DataFrame, multi_day: bool = Tru
     all_known = F.lit(True)
     for k in FACT_KEY_COLUMNS:
         all_known = all_known & F.col(k).isNotNull()
-    known = fits.where(all_known)
-    partial = fits.where(~all_known)
+    known = fits if null_safe else fits.where(all_known)
     time_ids = [r[0] for r in known.select("TimeID").distinct().collect()]
-    existing_keys = (existing.where(F.col("TimeID").isin(time_ids) & all_known)
-                     .select(*FACT_KEY_COLUMNS).distinct())
-    kept = known.join(existing_keys, FACT_KEY_COLUMNS, "left_anti")
+    dated = F.col("TimeID").isin([t for t in time_ids if t is not None])
+    if null_safe and None in time_ids:
+        dated = dated | F.col("TimeID").isNull()
+    narrowed = existing.where(dated if null_safe else dated & all_known)
+    existing_keys = narrowed.select(*[F.col(k).alias(f"_e_{k}") for k in FACT_KEY_COLUMNS]).distinct()
+    same_keys = [(F.col(k).eqNullSafe(F.col(f"_e_{k}")) if null_safe else F.col(k) == F.col(f"_e_{k}"))
+                 for k in FACT_KEY_COLUMNS]
+    cond = same_keys[0]
+    for c in same_keys[1:]:
+        cond = cond & c
+    kept = known.join(existing_keys, cond, "left_anti")
     if multi_day:
-        first_day = kept.groupBy(*FACT_KEY_COLUMNS).agg(F.min(DAY).alias("_first"))
-        kept = (kept.join(first_day, FACT_KEY_COLUMNS)
-                .where(F.col(DAY).eqNullSafe(F.col("_first"))).drop("_first"))
-    skipped = known.join(kept.select("SourceFile", "LineNo", DAY).distinct(),
-                         ["SourceFile", "LineNo", DAY], "left_anti") if multi_day else \
-        known.join(existing_keys, FACT_KEY_COLUMNS, "left_semi")
-    to_add = kept.unionByName(partial)
+        first_day = kept.groupBy(*FACT_KEY_COLUMNS).agg(F.min(DAY).alias("_first")).select(
+            *[F.col(k).alias(f"_e_{k}") for k in FACT_KEY_COLUMNS], "_first")
+        kept = (kept.join(first_day, [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in FACT_KEY_COLUMNS])
+                .where(F.col(DAY).eqNullSafe(F.col("_first")))
+                .drop("_first", *[f"_e_{k}" for k in FACT_KEY_COLUMNS]))
+    line = ["SourceFile", "LineNo", DAY]
+    kept_lines = kept.select(*[F.col(c).alias(f"_l_{c}") for c in line]).distinct()
+    skipped = known.join(kept_lines, [F.col(c).eqNullSafe(F.col(f"_l_{c}")) for c in line], "left_anti")
+    to_add = kept if null_safe else kept.unionByName(fits.where(~all_known))
     order = [DAY, *FACT_KEY_COLUMNS, "QuantitySold", "TotalSales", "DiscountAmount", "NetSales",
              "SourceFile", "LineNo"]
     numbered = assign_surrogate_keys(to_add, SALES_FACT.surrogate_key, order,

@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,18 +114,25 @@ def _write_result(warehouse: Warehouse, result: LoadResult, segment: str, days:
 
 
 def load_batch(warehouse: Warehouse, batch: DataFrame, segment: str, days: list[dt.date],
-               basis: str = "unit") -> dict[str, LoadResult]:
-    """Load a tagged batch (lines with ``batch_day``) into the six dimensions, then the fact."""
-    results: dict[str, LoadResult] = {}
-    before: dict[str, DataFrame] = {}
-    for spec in DIMENSIONS:
-        before[spec.name] = warehouse.read(spec.name, exclude_segment=segment)
+               basis: str = "unit", null_safe: bool = False, parallel: int = 6) -> dict[str, LoadResult]:
+    """Load a tagged batch (lines with ``batch_day``) into the six dimensions, then the fact.
+
+    The six dimension loads are independent of each other, so they run as
+    concurrent Spark jobs (``parallel`` at a time); the fact load starts once
+    all of them are written.
+    """
+    before = {spec.name: warehouse.read(spec.name, exclude_segment=segment) for spec in DIMENSIONS}
+
+    def load_one(spec) -> LoadResult:
         result = load_dimension(batch, before[spec.name], spec)
         _write_result(warehouse, result, segment, days)
-        results[spec.name] = result
+        return result
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = dict(zip([s.name for s in DIMENSIONS], pool.map(load_one, DIMENSIONS)))
     candidates = fact_candidates(batch, before, {n: r.new_rows for n, r in results.items()}, basis)
     candidates = candidates.checkpoint(eager=True)
-    fact = load_facts(candidates, warehouse.read(SALES_FACT.name, exclude_segment=segment))
+    fact = load_facts(candidates, warehouse.read(SALES_FACT.name, exclude_segment=segment), null_safe=null_safe)
     _write_result(warehouse, fact, segment, days)
     results[SALES_FACT.name] = fact
     return results
@@ -143,7 +151,7 @@ def segment_counts(warehouse: Warehouse, segment: str) -> DataFrame:
 
 
 def daily_refresh(warehouse: Warehouse, feed: DataFrame, day: dt.date | None = None,
-                  run_id: str | None = None, basis: str = "unit") -> DataFrame:
+                  run_id: str | None = None, basis: str = "unit", null_safe: bool = False) -> DataFrame:
     """Load one business day end to end; returns ``(table_name, rows_inserted)`` for the seven tables.
 
     ``day`` defaults to the latest business day in the feed. Pass the ``run_id``
@@ -159,7 +167,7 @@ def daily_refresh(warehouse: Warehouse, feed: DataFrame, day: dt.date | None = N
     if staged == 0:
         return zeros
     batch = warehouse.read(STAGING_TABLE).withColumn(DAY, F.lit(day).cast("date"))
-    load_batch(warehouse, batch, segment, [day], basis)
+    load_batch(warehouse, batch, segment, [day], basis, null_safe)
     counts = segment_counts(warehouse, segment).groupBy("table_name").agg(
         F.sum("rows_inserted").cast("long").alias("rows_inserted"))
     return zeros.select("table_name").join(counts, "table_name", "left").select(
@@ -203,7 +211,8 @@ def plan_steps(days: list[dt.date], lines: dict[dt.date, int], rows_per_step: in
 
 
 def backfill(warehouse: Warehouse, feed: DataFrame, rows_per_step: int = 50_000_000,
-             step_days: int | None = None, max_steps: int | None = None, basis: str = "unit") -> DataFrame:
+             step_days: int | None = None, max_steps: int | None = None, basis: str = "unit",
+             null_safe: bool = False) -> DataFrame:
     """Load every business day of ``feed`` in ascending order, resuming after a stop.
 
     Consecutive days are loaded together until a step holds ``rows_per_step``
@@ -223,7 +232,7 @@ def backfill(warehouse: Warehouse, feed: DataFrame, rows_per_step: int = 50_000_
         staged = stage_batch(warehouse, feed, chunk)
         if staged:
             batch = warehouse.read(STAGING_TABLE).withColumn(DAY, business_day("SourceFile"))
-            load_batch(warehouse, batch, step, chunk, basis)
+            load_batch(warehouse, batch, step, chunk, basis, null_safe)
         else:
             for t in LOAD_ORDER:
                 side = f"{step}.{t}"

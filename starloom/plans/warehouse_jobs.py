@@ -12,16 +12,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.plans.loads import DAY, fact_candidates, load_dimension, load_facts, with_batch_day
+from starloom.plans.loads import load_dimension, with_batch_day
 from starloom.plans.merge import upsert_customers, upsert_products
 from starloom.plans.refresh import (
-    _write_result, backfill, daily_refresh, open_warehouse, stage_batch, latest_day,
+    _write_result, backfill, daily_refresh, latest_day, load_batch, open_warehouse, stage_batch,
 )
 from starloom.schema import (
-    CUSTOMER_DIM, DATE_DIM, DIMENSIONS, PAYMENT_METHOD_DIM, PRODUCT_DIM, PROMOTION_DIM, SALES_FACT,
-    STAGING_COLUMNS, STAGING_TABLE, STORE_DIM, TableSpec,
+    CUSTOMER_DIM, DATE_DIM, PAYMENT_METHOD_DIM, PRODUCT_DIM, PROMOTION_DIM, SALES_FACT, STAGING_COLUMNS,
+    STAGING_TABLE, STORE_DIM, TableSpec,
 )
 from starloom.session import run_folder
 from starloom.sources.tables import TableSet
@@ -79,16 +78,7 @@ def load_promotion_dim_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_sales_fact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the six dimensions from the whole feed, then append its facts; returns the appended facts."""
     wh = scratch_warehouse(spark, tables_dir, "load-sales-fact")
-    batch = _whole_feed_batch(spark, tables_dir)
-    before, new_rows = {}, {}
-    for spec in DIMENSIONS:
-        before[spec.name] = wh.read(spec.name)
-        result = load_dimension(batch, before[spec.name], spec)
-        _write_result(wh, result, "whole-feed", [])
-        new_rows[spec.name] = result.new_rows
-    candidates = fact_candidates(batch, before, new_rows).checkpoint(eager=True)
-    fact = load_facts(candidates, wh.read(SALES_FACT.name))
-    _write_result(wh, fact, "whole-feed", [])
+    load_batch(wh, _whole_feed_batch(spark, tables_dir), "whole-feed", [])
     return wh.read_segment(SALES_FACT.name, "whole-feed")
 
 

@@ -180,3 +180,8 @@ FACT_KEYS: list[tuple[str, TableSpec, str]] = [
 FACT_KEY_COLUMNS = [k for k, _, _ in FACT_KEYS]
 
 STAGING_TABLE = "sales_data_staging"
+
+
+def relational_column_types(spec: TableSpec) -> str:
+    """Column types for creating ``spec``'s table in a relational database: text as VARCHAR(limit)."""
+    return ", ".join(f"{name} VARCHAR({limit})" for name, limit in spec.max_length.items())

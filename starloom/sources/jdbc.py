@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.schema import DIMENSIONS, SALES_FACT, TABLES
+from starloom.schema import DIMENSIONS, SALES_FACT, TABLES, relational_column_types
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
@@ -47,7 +47,10 @@ def export_star_to_jdbc(tables: dict[str, DataFrame], url: str, properties: dict
         new = new.checkpoint(eager=True)
         written = new.count()
         if written or present is None:
-            new.write.option("batchsize", str(batch_size)).jdbc(url, spec.name, mode="append", properties=props)
+            writer = new.write.option("batchsize", str(batch_size))
+            if present is None and spec.max_length:
+                writer = writer.option("createTableColumnTypes", relational_column_types(spec))
+            writer.jdbc(url, spec.name, mode="append", properties=props)
         in_target = spark.read.jdbc(url, f"(SELECT COUNT(*) AS n FROM {spec.name}) c", properties=props).first()[0]
         report.append((spec.name, written, int(in_target)))
     return spark.createDataFrame(report, "table_name string, rows_written bigint, rows_in_target bigint").select(

@@ -128,6 +128,12 @@ class Warehouse:
         gen = max(self._generations(name), default=0) + 1
         self._conform(name, df).write.mode("errorifexists").parquet(self._attempt_dir(name, gen, segment))
 
+    def create_tables(self, names: list[str] | None = None) -> None:
+        """Declare the tables: each missing one gets a committed, empty first segment with its schema."""
+        for name in names or list(TABLES):
+            if not self._paths(name):
+                self.append(name, self.spark.createDataFrame([], self.schema(name)), segment="declared")
+
     def truncate(self, name: str) -> None:
         """Make the table empty by committing a new, empty generation; no rows are written."""
         gen = max(self._generations(name), default=0) + 1

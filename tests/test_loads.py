@@ -93,9 +93,9 @@ def batch_of(spark, lines, day=None):
     return with_batch_day(spark.createDataFrame(rows, STAGING_SCHEMA), F.lit(day) if day else None)
 
 
-def load_all(spark, wh, batch, segment):
+def load_all(spark, wh, batch, segment, null_safe=False):
     from starloom.plans.refresh import load_batch
-    return load_batch(wh, batch, segment, [])
+    return load_batch(wh, batch, segment, [], null_safe=null_safe)
 
 
 def test_documented_line_into_empty_warehouse(spark):
@@ -165,6 +165,16 @@ def test_incremental_batches(spark):
     assert [r.Provider for r in wh.read("payment_method_dim").collect()] == ["Maestro"]
 
 
+def test_null_safe_keys_make_reloads_add_nothing(spark):
+    wh = scratch(spark)
+    line = made_up_line(PromotionName=None)
+    load_all(spark, wh, batch_of(spark, [line]), "b1", null_safe=True)
+    load_all(spark, wh, batch_of(spark, [line]), "b2", null_safe=True)
+    assert wh.read("sales_fact").count() == 1
+    load_all(spark, wh, batch_of(spark, [line]), "b3")
+    assert wh.read("sales_fact").count() == 2
+
+
 def test_refresh_rerun_adds_only_facts_with_a_null_key(spark, sf0001):
     feed = TableSet(spark, sf0001).read("sales_feed")
     wh = scratch(spark, sf0001)
