@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 from starloom.functions import (
     active_flag, business_day, money, normalize_email, percent, phone_key, quantity, strip_spaces,
 )
-from starloom.schema import FEED_FIELDS, LINE_ID
+from starloom.plans.loads import DERIVE
+from starloom.schema import DIMENSIONS, FEED_FIELDS, LINE_ID
 from starloom.session import ensure_checkpoint_dir, run_folder
 from starloom.sources.tables import TableSet
 
@@ -289,6 +290,38 @@ def email_case_collisions(feed: DataFrame, customer_dim: DataFrame) -> DataFrame
         .where(F.col("variants") >= 2))
 
 
+def dimension_limit_rejects(feed: DataFrame) -> DataFrame:
+    """Feed lines that cannot supply a dimension row because a value breaks a declared length limit.
+
+    One row per (table_name, reason): ``lines`` breaking it and distinct natural
+    ``keys`` on those lines. Every limit of every dimension is checked in one
+    scan of the feed.
+    """
+    checks = []
+    for spec in DIMENSIONS:
+        values = DERIVE[spec.name]()
+        key = values[spec.natural_key[0]]
+        for column, limit in spec.max_length.items():
+            if column not in values:
+                continue
+            checks.append(F.when(key.isNotNull() & (F.length(values[column]) > limit), F.struct(
+                F.lit(spec.name).alias("table_name"),
+                F.lit(f"{_snake(column)}_too_long").alias("reason"),
+                key.cast("string").alias("key"))))
+    found = feed.select(F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("r")).select("r.*")
+    return found.groupBy("table_name", "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("key").alias("keys"))
+
+
+def _snake(name: str) -> str:
+    out = []
+    for i, ch in enumerate(name):
+        if ch.isupper() and i and not name[i - 1].isupper():
+            out.append("_")
+        out.append(ch.lower())
+    return "".join(out)
+
+
 # -- customer history and identity ---------------------------------------------------------
 
 def customer_city_history(feed: DataFrame) -> DataFrame:
@@ -443,6 +476,10 @@ def email_case_collisions_job(spark, tables_dir):
     return email_case_collisions(t[FEED], t["customer_dim"])
 
 
+def dimension_limit_rejects_job(spark, tables_dir):
+    return dimension_limit_rejects(_feed(spark, tables_dir))
+
+
 def customer_city_history_job(spark, tables_dir):
     return customer_city_history(_feed(spark, tables_dir))
 

@@ -55,23 +55,23 @@ REJECTS_SCHEMA = T.StructType([
     T.StructField(DAY, T.DateType()),
 ])
 
-# How each dimension's columns are read from a staged feed line.
-DERIVE: dict[str, Callable[[], list[Column]]] = {
-    CUSTOMER_DIM.name: lambda: [
-        full_name("FirstName", "LastName").alias("Name"), F.col("Email"), F.col("PhoneNumber"),
-        F.col("Address"), F.col("City"), F.col("State"), F.col("Country"), F.col("ZipCode"),
-        F.col("PreviousCity")],
-    PRODUCT_DIM.name: lambda: [
-        F.col("ProductName"), F.col("Category"), money("Price").alias("Price"),
-        money("PreviousPrice").alias("PreviousPrice")],
-    DATE_DIM.name: lambda: [F.col("PurchaseDate").alias("Date")],
-    STORE_DIM.name: lambda: [
-        F.col("StoreName"), F.col("StoreLocation"), F.col("StoreType"), F.col("OpeningDate"),
-        F.col("ManagerName")],
-    PAYMENT_METHOD_DIM.name: lambda: [F.col("PaymentType"), F.col("Provider")],
-    PROMOTION_DIM.name: lambda: [
-        F.col("PromotionName"), percent("DiscountPercentage").alias("DiscountPercentage"),
-        F.col("PromotionType"), active_flag("IsActivePromotion").alias("IsActivePromotion")],
+# How each dimension's columns are read from a staged feed line: column name -> expression.
+DERIVE: dict[str, Callable[[], dict[str, Column]]] = {
+    CUSTOMER_DIM.name: lambda: {
+        "Name": full_name("FirstName", "LastName"), "Email": F.col("Email"), "PhoneNumber": F.col("PhoneNumber"),
+        "Address": F.col("Address"), "City": F.col("City"), "State": F.col("State"), "Country": F.col("Country"),
+        "ZipCode": F.col("ZipCode"), "PreviousCity": F.col("PreviousCity")},
+    PRODUCT_DIM.name: lambda: {
+        "ProductName": F.col("ProductName"), "Category": F.col("Category"), "Price": money("Price"),
+        "PreviousPrice": money("PreviousPrice")},
+    DATE_DIM.name: lambda: {"Date": F.col("PurchaseDate")},
+    STORE_DIM.name: lambda: {
+        "StoreName": F.col("StoreName"), "StoreLocation": F.col("StoreLocation"), "StoreType": F.col("StoreType"),
+        "OpeningDate": F.col("OpeningDate"), "ManagerName": F.col("ManagerName")},
+    PAYMENT_METHOD_DIM.name: lambda: {"PaymentType": F.col("PaymentType"), "Provider": F.col("Provider")},
+    PROMOTION_DIM.name: lambda: {
+        "PromotionName": F.col("PromotionName"), "DiscountPercentage": percent("DiscountPercentage"),
+        "PromotionType": F.col("PromotionType"), "IsActivePromotion": active_flag("IsActivePromotion")},
 }
 
 
@@ -95,7 +95,7 @@ def with_batch_day(batch: DataFrame, day: Column | None = None) -> DataFrame:
 
 def dimension_lines(batch: DataFrame, spec: TableSpec) -> DataFrame:
     """Lines with a non-NULL natural key, in the dimension's shape, with limit ``reasons``."""
-    shaped = batch.select("SourceFile", "LineNo", DAY, *DERIVE[spec.name]())
+    shaped = batch.select("SourceFile", "LineNo", DAY, *[c.alias(n) for n, c in DERIVE[spec.name]().items()])
     shaped = shaped.where(F.col(spec.natural_key[0]).isNotNull())
     return shaped.withColumn("reasons", limit_reasons(spec, present=shaped.columns))
 
