@@ -74,13 +74,28 @@ def day_filter(days: list[dt.date]) -> F.Column:
     return business_day("SourceFile").isin(days)
 
 
+def files_of_days(feed: DataFrame, days: list[dt.date]) -> list[str]:
+    """Names of the feed files of ``days``: a distinct over one column, bounded by files per day."""
+    return sorted(r[0] for r in feed.select("SourceFile").distinct().where(day_filter(days)).collect())
+
+
+def lines_of_days(feed: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The feed lines of ``days``, filtered by file name so the scan skips other days' row groups.
+
+    ``SourceFile IN (...)`` is pushed to the Parquet reader (as a value set or,
+    for long lists, a min-max range, which daily file names keep tight); the
+    business-day test is kept as well, so the result is exact either way.
+    """
+    files = files_of_days(feed, days)
+    return feed.where(F.col("SourceFile").isin(files) & day_filter(days))
+
+
 def stage_batch(warehouse: Warehouse, feed: DataFrame, days: list[dt.date]) -> int:
     """Replace staging with the feed lines of ``days``, unchanged; write nothing for an empty batch.
 
     Returns the number of staged rows. Staging is emptied first in either case.
     """
-    batch = feed.where(day_filter(days)).select(
-        *[F.col(f.name).cast(f.dataType) for f in STAGING_SCHEMA.fields])
+    batch = lines_of_days(feed, days).select(*[F.col(f.name).cast(f.dataType) for f in STAGING_SCHEMA.fields])
     if batch.isEmpty():
         warehouse.truncate(STAGING_TABLE)
         log.info("staged 0 rows for %s", days)
