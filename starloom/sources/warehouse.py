@@ -128,6 +128,10 @@ class Warehouse:
         gen = max(self._generations(name), default=0) + 1
         self._conform(name, df).write.mode("errorifexists").parquet(self._attempt_dir(name, gen, segment))
 
+    def compact(self, name: str) -> None:
+        """Rewrite the table's many small segments as one new generation; readers switch once it commits."""
+        self.replace(name, self.read(name), segment="compacted")
+
     def create_tables(self, names: list[str] | None = None) -> None:
         """Declare the tables: each missing one gets a committed, empty first segment with its schema."""
         for name in names or list(TABLES):
