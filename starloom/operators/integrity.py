@@ -88,3 +88,19 @@ def orphan_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
                    .select("SalesID", F.lit(key).alias("column_name"), F.col(key).alias("missing_id")))
         out = orphans if out is None else out.unionByName(orphans)
     return out
+
+
+def provider_conflicts(lines: DataFrame, payment_dim: DataFrame) -> DataFrame:
+    """Payment types seen with several providers, or with a provider other than the stored one.
+
+    ``(PaymentType, feed_providers, stored_provider, lines)``: providers sorted
+    by code point, NULL providers left out, empty text counted as a provider.
+    """
+    per_type = lines.where(F.col("PaymentType").isNotNull()).groupBy("PaymentType").agg(
+        F.array_sort(F.collect_set("Provider")).alias("feed_providers"), F.count(F.lit(1)).alias("lines"))
+    joined = per_type.join(
+        F.broadcast(payment_dim.select("PaymentType", F.col("Provider").alias("stored_provider"))),
+        "PaymentType", "left")
+    differs = F.exists("feed_providers", lambda p: p != F.col("stored_provider"))
+    return (joined.where((F.size("feed_providers") > 1) | (F.col("stored_provider").isNotNull() & differs))
+            .select("PaymentType", "feed_providers", "stored_provider", "lines"))

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from starloom.functions import (
     active_flag, business_day, money, normalize_email, percent, phone_key, quantity, strip_spaces,
 )
+from starloom.operators.integrity import provider_conflicts
 from starloom.plans.loads import DERIVE
 from starloom.schema import DIMENSIONS, FEED_FIELDS, LINE_ID
 from starloom.session import ensure_checkpoint_dir, run_folder
@@ -264,15 +265,11 @@ def unmatched_feed_keys(feed: DataFrame, dims: dict[str, DataFrame]) -> DataFram
 
 
 def payment_provider_conflicts(feed: DataFrame, payment_dim: DataFrame) -> DataFrame:
-    """Payment types seen with several providers, or with a provider other than the stored one."""
-    per_type = feed.where(F.col("PaymentType").isNotNull()).groupBy("PaymentType").agg(
-        F.array_sort(F.collect_set("Provider")).alias("feed_providers"), F.count(F.lit(1)).alias("lines"))
-    joined = per_type.join(
-        F.broadcast(payment_dim.select("PaymentType", F.col("Provider").alias("stored_provider"))),
-        "PaymentType", "left")
-    differs = F.exists("feed_providers", lambda p: p != F.col("stored_provider"))
-    return (joined.where((F.size("feed_providers") > 1) | (F.col("stored_provider").isNotNull() & differs))
-            .select("PaymentType", "feed_providers", "stored_provider", "lines"))
+    """Payment types seen with several providers, or with a provider other than the stored one.
+
+    The payment dimension is bounded by the handful of payment types, so it is broadcast.
+    """
+    return provider_conflicts(feed, payment_dim)
 
 
 def email_case_collisions(feed: DataFrame, customer_dim: DataFrame) -> DataFrame:

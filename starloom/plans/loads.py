@@ -36,7 +36,7 @@ from starloom.functions import (
 from starloom.functions.dates import DEFAULT_HOLIDAY_YEARS
 from starloom.functions.measures import discount_amount, gross_sales, net_sales, to_money
 from starloom.operators.dedup import pick_one_per_key
-from starloom.operators.integrity import limit_reasons
+from starloom.operators.integrity import limit_reasons, provider_conflicts
 from starloom.operators.keys import assign_surrogate_keys, max_key_of
 from starloom.operators.lookup import BOUNDED_DIMENSIONS
 from starloom.schema import (
@@ -83,6 +83,7 @@ class LoadResult:
     new_rows: DataFrame
     rejects: DataFrame
     skipped: DataFrame | None = None
+    conflicts: DataFrame | None = None
 
     def counts_by_day(self) -> DataFrame:
         return self.new_rows.groupBy(DAY).agg(F.count(F.lit(1)).alias("rows_inserted"))
@@ -138,7 +139,8 @@ def load_dimension(batch: DataFrame, existing: DataFrame, spec: TableSpec,
     start = max_key_of(existing, spec.surrogate_key)
     numbered = assign_surrogate_keys(fresh, spec.surrogate_key, [DAY, key], start)
     new_rows = numbered.select(*spec.column_names, DAY)
-    return LoadResult(spec.name, new_rows, rejects_of(lines, spec))
+    conflicts = provider_conflicts(batch, existing) if spec.name == PAYMENT_METHOD_DIM.name else None
+    return LoadResult(spec.name, new_rows, rejects_of(lines, spec), conflicts=conflicts)
 
 
 def _day_aware_side(existing: DataFrame, new_rows: DataFrame | None, spec: TableSpec,

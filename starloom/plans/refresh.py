@@ -38,6 +38,18 @@ log = logging.getLogger(__name__)
 
 COUNTS_TABLE = "load_counts"
 STEPS_TABLE = "load_steps"
+SKIPPED_TABLE = "load_skipped"
+CONFLICTS_TABLE = "payment_conflicts"
+SKIPPED_SCHEMA = T.StructType([
+    T.StructField("business_day", T.DateType()),
+    T.StructField("skipped_as_loaded", T.LongType()),
+])
+CONFLICTS_SCHEMA = T.StructType([
+    T.StructField("PaymentType", T.StringType()),
+    T.StructField("feed_providers", T.ArrayType(T.StringType())),
+    T.StructField("stored_provider", T.StringType()),
+    T.StructField("lines", T.LongType()),
+])
 COUNTS_SCHEMA = T.StructType([
     T.StructField("business_day", T.DateType()),
     T.StructField("table_name", T.StringType()),
@@ -55,8 +67,8 @@ LOAD_ORDER = [spec.name for spec in DIMENSIONS] + [SALES_FACT.name]
 def open_warehouse(spark, root: str, seed: str | None = None) -> Warehouse:
     """A warehouse with the staging, counts, rejects and step tables registered."""
     return Warehouse(spark, root, seed, schemas={
-        STAGING_TABLE: STAGING_SCHEMA, COUNTS_TABLE: COUNTS_SCHEMA,
-        REJECTS_TABLE: REJECTS_SCHEMA, STEPS_TABLE: STEPS_SCHEMA})
+        STAGING_TABLE: STAGING_SCHEMA, COUNTS_TABLE: COUNTS_SCHEMA, REJECTS_TABLE: REJECTS_SCHEMA,
+        STEPS_TABLE: STEPS_SCHEMA, SKIPPED_TABLE: SKIPPED_SCHEMA, CONFLICTS_TABLE: CONFLICTS_SCHEMA})
 
 
 def feed_days(feed: DataFrame) -> list[dt.date]:
@@ -125,7 +137,14 @@ def _write_result(warehouse: Warehouse, result: LoadResult, segment: str, days:
         warehouse.append(COUNTS_TABLE, _counts_frame(spark, result, days), side)
     if not warehouse.has_segment(REJECTS_TABLE, side):
         warehouse.append(REJECTS_TABLE, result.rejects, side)
+    if result.conflicts is not None and not warehouse.has_segment(CONFLICTS_TABLE, side):
+        warehouse.append(CONFLICTS_TABLE, result.conflicts, side)
+    if result.skipped is not None and not warehouse.has_segment(SKIPPED_TABLE, side):
+        skipped = result.skipped.groupBy(F.col(DAY).alias("business_day")).agg(
+            F.count(F.lit(1)).alias("skipped_as_loaded"))
+        warehouse.append(SKIPPED_TABLE, skipped, side)
     warehouse.append(result.table, result.new_rows.drop(DAY), segment)
+    log.info("%s: segment %s written", result.table, segment)
 
 
 def load_batch(warehouse: Warehouse, batch: DataFrame, segment: str, days: list[dt.date],

@@ -222,3 +222,13 @@ def test_upserts_keep_ids_and_are_stable(spark, odd):
             assert r.CustomerID > max(before.values())
     products = jobs.upsert_product_dim_job(spark, odd)
     assert products.count() == products.select("ProductName").distinct().count()
+
+
+def test_load_reports_conflicts_and_skips(spark):
+    wh = scratch(spark)
+    first = made_up_line()
+    load_all(spark, wh, batch_of(spark, [first, dict(first, LineNo=2, Provider="Visa")]), "b1")
+    conflicts = wh.read("payment_conflicts").collect()
+    assert [(r.PaymentType, r.feed_providers) for r in conflicts] == [("debit card", ["Maestro", "Visa"])]
+    load_all(spark, wh, batch_of(spark, [first]), "b2")
+    assert sum(r.skipped_as_loaded for r in wh.read("load_skipped").collect()) == 1
