@@ -1,10 +1,10 @@
 """Streaming jobs: staging log, deduplication, running aggregates and continuous loads.
 
-Each ``run_*`` function starts its query, processes every file landed so far
-(``availableNow``) and returns when done; call it again after more files land,
-with the same folders, and it resumes from its checkpoint. Pass
-``trigger=None`` to ``start_*`` variants' callers for a continuously running
-query instead.
+Each job has two forms. ``run_*`` processes every file landed so far
+(``availableNow``) and returns when done; called again after more files land,
+with the same folders, it resumes from its checkpoint. ``start_*`` starts the
+same query continuously (a micro-batch every ``every``) and returns the
+running :class:`~pyspark.sql.streaming.StreamingQuery`.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starloom.functions import money, quantity
@@ -42,6 +43,10 @@ def _run(writer) -> None:
         raise query.exception()
 
 
+def _start(writer, every: str) -> StreamingQuery:
+    return writer.trigger(processingTime=every).start()
+
+
 # -- staging log ------------------------------------------------------------------------
 
 def run_feed_to_staging(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str,
@@ -52,9 +57,19 @@ def run_feed_to_staging(spark: SparkSession, landing_dir: str, log_dir: str, che
     with the checkpoint, so across any number of restarts each landed row is
     in the log exactly once.
     """
+    _run(_staging_writer(spark, landing_dir, log_dir, checkpoint_dir, max_files_per_trigger))
+
+
+def start_feed_to_staging(spark: SparkSession, landing_dir: str, log_dir: str, checkpoint_dir: str,
+                          every: str = "1 minute") -> StreamingQuery:
+    """:func:`run_feed_to_staging`, running continuously."""
+    return _start(_staging_writer(spark, landing_dir, log_dir, checkpoint_dir), every)
+
+
+def _staging_writer(spark, landing_dir, log_dir, checkpoint_dir, max_files_per_trigger=None):
     stream = read_landed(spark, landing_dir, max_files_per_trigger).select(*LANDED_COLUMNS)
-    _run(stream.writeStream.format("parquet").option("path", log_dir)
-         .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+    return (stream.writeStream.format("parquet").option("path", log_dir)
+            .option("checkpointLocation", checkpoint_dir).outputMode("append"))
 
 
 def read_staging_log(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -96,14 +111,24 @@ def run_dedup_feed_lines(spark: SparkSession, landing_dir: str, out_dir: str, ch
     per line is one timestamp, removed once the watermark passes its window, so
     state is bounded by the lines landed in the last ``window_days``.
     """
+    _run(_dedup_writer(spark, landing_dir, out_dir, checkpoint_dir, window_days, max_files_per_trigger))
+
+
+def start_dedup_feed_lines(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                           window_days: int = 14, every: str = "1 minute") -> StreamingQuery:
+    """:func:`run_dedup_feed_lines`, running continuously."""
+    return _start(_dedup_writer(spark, landing_dir, out_dir, checkpoint_dir, window_days), every)
+
+
+def _dedup_writer(spark, landing_dir, out_dir, checkpoint_dir, window_days, max_files_per_trigger=None):
     window = dt.timedelta(days=window_days)
     stream = (read_landed(spark, landing_dir, max_files_per_trigger).select(*LANDED_COLUMNS)
               .withColumn("_event", F.col("IngestedAt").cast("timestamp"))
               .withWatermark("_event", "1 day"))
     kept = stream.groupBy("SourceFile", "LineNo").applyInPandasWithState(
         _dedup_lines(window), LANDED_SCHEMA, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    _run(kept.writeStream.format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+    return (kept.writeStream.format("parquet").option("path", out_dir)
+            .option("checkpointLocation", checkpoint_dir).outputMode("append"))
 
 
 # -- running aggregates into versioned updates ---------------------------------------------
@@ -142,6 +167,18 @@ def run_daily_net_sales(spark: SparkSession, landing_dir: str, root: str, checkp
     its batch id; the totals are the newest version of each date. The state is
     one row per purchase date, so it is bounded by the calendar, not the feed.
     """
+    wh, writer = _daily_writer(spark, landing_dir, root, checkpoint_dir, max_late_days, max_files_per_trigger)
+    _run(writer)
+    return latest_versions(wh.read("daily_net_sales_updates"), "PurchaseDate")
+
+
+def start_daily_net_sales(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
+                          max_late_days: int = 30, every: str = "1 minute") -> StreamingQuery:
+    """:func:`run_daily_net_sales`, running continuously; read totals with :func:`latest_versions`."""
+    return _start(_daily_writer(spark, landing_dir, root, checkpoint_dir, max_late_days)[1], every)
+
+
+def _daily_writer(spark, landing_dir, root, checkpoint_dir, max_late_days, max_files_per_trigger=None):
     stream = read_landed(spark, landing_dir, max_files_per_trigger)
     accepted = stream.where(F.col("PurchaseDate").isNotNull()
                             & (F.datediff(F.to_date("IngestedAt"), F.col("PurchaseDate")) <= max_late_days))
@@ -150,8 +187,7 @@ def run_daily_net_sales(spark: SparkSession, landing_dir: str, root: str, checkp
         F.sum(quantity("QuantitySold")).cast("long").alias("quantity"),
         F.coalesce(F.sum(money("NetSales")), F.lit(0)).cast("decimal(20,2)").alias("net_sales"))
     wh, write = _updates_sink(spark, root, "daily_net_sales_updates", DAILY_SCHEMA)
-    _run(totals.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir).outputMode("update"))
-    return latest_versions(wh.read("daily_net_sales_updates"), "PurchaseDate")
+    return wh, totals.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir).outputMode("update")
 
 
 def run_hourly_landing_counts(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
@@ -162,6 +198,18 @@ def run_hourly_landing_counts(spark: SparkSession, landing_dir: str, root: str,
     landed. Distinct files and stores are exact: the per-hour sets are bounded
     by the files and stores active in one hour.
     """
+    wh, writer = _hourly_writer(spark, landing_dir, root, checkpoint_dir, close_after, max_files_per_trigger)
+    _run(writer)
+    return latest_versions(wh.read("hourly_landing_updates"), "window_start")
+
+
+def start_hourly_landing_counts(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
+                                close_after: str = "10 days", every: str = "1 minute") -> StreamingQuery:
+    """:func:`run_hourly_landing_counts`, running continuously; read counts with :func:`latest_versions`."""
+    return _start(_hourly_writer(spark, landing_dir, root, checkpoint_dir, close_after)[1], every)
+
+
+def _hourly_writer(spark, landing_dir, root, checkpoint_dir, close_after, max_files_per_trigger=None):
     stream = read_landed(spark, landing_dir, max_files_per_trigger).withColumn(
         "_event", F.col("IngestedAt").cast("timestamp"))
     counts = (stream.withWatermark("_event", close_after)
@@ -171,8 +219,7 @@ def run_hourly_landing_counts(spark: SparkSession, landing_dir: str, root: str,
                    F.size(F.collect_set("StoreName")).cast("long").alias("stores"))
               .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "lines", "files", "stores"))
     wh, write = _updates_sink(spark, root, "hourly_landing_updates", HOURLY_SCHEMA)
-    _run(counts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir).outputMode("update"))
-    return latest_versions(wh.read("hourly_landing_updates"), "window_start")
+    return wh, counts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir).outputMode("update")
 
 
 # -- continuous loads -------------------------------------------------------------------------
@@ -185,6 +232,17 @@ def run_new_customers(spark: SparkSession, landing_dir: str, warehouse: Warehous
     of its batch id: a batch replayed after a restart finds its segment
     committed and inserts nothing again.
     """
+    _run(_customers_writer(spark, landing_dir, warehouse, checkpoint_dir, max_files_per_trigger))
+    return warehouse.read(CUSTOMER_DIM.name)
+
+
+def start_new_customers(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint_dir: str,
+                        every: str = "1 minute") -> StreamingQuery:
+    """:func:`run_new_customers`, running continuously."""
+    return _start(_customers_writer(spark, landing_dir, warehouse, checkpoint_dir), every)
+
+
+def _customers_writer(spark, landing_dir, warehouse, checkpoint_dir, max_files_per_trigger=None):
     def load(batch: DataFrame, batch_id: int) -> None:
         segment = f"stream-{batch_id}"
         staged = with_batch_day(batch.select(*STAGING_COLUMNS))
@@ -192,8 +250,7 @@ def run_new_customers(spark: SparkSession, landing_dir: str, warehouse: Warehous
         _write_result(warehouse, load_dimension(staged, existing, CUSTOMER_DIM), segment, [])
 
     stream = read_landed(spark, landing_dir, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir))
-    return warehouse.read(CUSTOMER_DIM.name)
+    return stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)
 
 
 def run_fact_load(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint_dir: str,
@@ -203,16 +260,29 @@ def run_fact_load(spark: SparkSession, landing_dir: str, warehouse: Warehouse, c
     A micro-batch is loaded like a daily batch (dimensions first, then facts
     not loaded before), as the warehouse segment of its batch id.
     """
+    _run(_facts_writer(spark, landing_dir, warehouse, checkpoint_dir, max_files_per_trigger))
+    return warehouse.read(SALES_FACT.name)
+
+
+def start_fact_load(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint_dir: str,
+                    every: str = "5 minutes") -> StreamingQuery:
+    """:func:`run_fact_load`, running continuously."""
+    return _start(_facts_writer(spark, landing_dir, warehouse, checkpoint_dir), every)
+
+
+def _facts_writer(spark, landing_dir, warehouse, checkpoint_dir, max_files_per_trigger=None):
     def load(batch: DataFrame, batch_id: int) -> None:
         staged = with_batch_day(batch.select(*STAGING_COLUMNS)).checkpoint(eager=True)
         load_batch(warehouse, staged, f"stream-{batch_id}", [])
 
     stream = read_landed(spark, landing_dir, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir))
-    return warehouse.read(SALES_FACT.name)
+    return stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)
 
 
 __all__ = [
-    "read_landed", "run_feed_to_staging", "read_staging_log", "run_dedup_feed_lines", "run_daily_net_sales",
-    "run_hourly_landing_counts", "run_new_customers", "run_fact_load", "latest_versions", "open_warehouse",
+    "read_landed", "read_staging_log", "latest_versions", "open_warehouse",
+    "run_feed_to_staging", "run_dedup_feed_lines", "run_daily_net_sales", "run_hourly_landing_counts",
+    "run_new_customers", "run_fact_load",
+    "start_feed_to_staging", "start_dedup_feed_lines", "start_daily_net_sales", "start_hourly_landing_counts",
+    "start_new_customers", "start_fact_load",
 ]
