@@ -26,7 +26,7 @@ def scratch(spark, seed=None):
 
 @pytest.mark.parametrize("table", list(LOAD_JOBS))
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
-def test_dimension_load_contract(spark, request, folder, table):
+def test_dimension_load_rules(spark, request, folder, table):
     tables_dir = request.getfixturevalue(folder)
     spec = TABLES[table]
     key, sid = spec.natural_key[0], spec.surrogate_key

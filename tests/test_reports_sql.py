@@ -1,10 +1,10 @@
-"""Each report with a reference SQL statement gives the same rows as DuckDB running that SQL."""
+"""Each report with a SQL statement of its result gives the same rows as DuckDB running that SQL."""
 
 import importlib
 
 import pytest
 
-from starloom.plans.sql import available, reference_sql
+from starloom.plans.sql import available, result_sql
 from tests.compare import assert_same, duck
 
 MODULES = ["starloom.plans.reports", "starloom.plans.customers", "starloom.plans.feed_audit",
@@ -25,9 +25,9 @@ def job_for(name):
 
 @pytest.mark.parametrize("name", available())
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
-def test_job_matches_reference_sql(spark, request, folder, name):
+def test_job_matches_result_sql(spark, request, folder, name):
     tables_dir = request.getfixturevalue(folder)
-    cols, rows = duck(tables_dir, reference_sql(name))
+    cols, rows = duck(tables_dir, result_sql(name))
     assert_same(job_for(name)(spark, tables_dir), cols, rows)
 
 
