@@ -28,3 +28,10 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its parent folders)."""
     fs, p = _fs_path(spark, path)
     fs.create(p, True).close()
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob pattern, from one listing call; empty when nothing matches."""
+    fs, p = _fs_path(spark, pattern)
+    found = fs.globStatus(p)
+    return [] if found is None else [str(st.getPath().toString()) for st in found]

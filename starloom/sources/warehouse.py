@@ -51,16 +51,14 @@ class Warehouse:
                       if d.startswith("gen-"))
 
     def _committed_segments(self, name: str, gen: int) -> dict[str, str]:
-        """Segment name -> path of its first committed attempt."""
+        """Segment name -> path of its first committed attempt, from one listing of commit markers."""
         gen_dir = f"{self._table_dir(name)}/gen-{gen:05d}"
+        markers = sorted(fs.glob(self.spark, f"{gen_dir}/seg-*/_SUCCESS"))
         found: dict[str, str] = {}
-        for d in fs.list_dirs(self.spark, gen_dir):
-            if not d.startswith("seg-"):
-                continue
-            segment, _, _attempt = d[4:].rpartition("~")
-            path = f"{gen_dir}/{d}"
-            if segment not in found and fs.exists(self.spark, f"{path}/_SUCCESS"):
-                found[segment] = path
+        for marker in markers:
+            folder = marker[: -len("/_SUCCESS")]
+            segment, _, _attempt = folder.rsplit("/", 1)[1][4:].rpartition("~")
+            found.setdefault(segment, f"{gen_dir}/{folder.rsplit('/', 1)[1]}")
         return found
 
     def current_generation(self, name: str) -> int:
