@@ -31,7 +31,7 @@ from starloom.functions import business_day
 from starloom.plans.loads import (
     DAY, REJECTS_SCHEMA, REJECTS_TABLE, LoadResult, fact_candidates, load_dimension, load_facts,
 )
-from starloom.schema import DIMENSIONS, SALES_FACT, STAGING_COLUMNS, STAGING_SCHEMA, STAGING_TABLE
+from starloom.schema import DIMENSIONS, SALES_FACT, STAGING_SCHEMA, STAGING_TABLE
 from starloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans import warehouse_jobs as jobs
-from starloom.plans.loads import DAY, fact_candidates, load_dimension, load_facts, with_batch_day
+from starloom.plans.loads import fact_candidates, load_dimension, with_batch_day
 from starloom.plans.refresh import backfill, daily_refresh, feed_days, open_warehouse
-from starloom.schema import DIMENSIONS, FEED_COLUMNS, SALES_FACT, STAGING_COLUMNS, TABLES
+from starloom.schema import DIMENSIONS, SALES_FACT, STAGING_COLUMNS, TABLES
 from starloom.sources.tables import TableSet
 
 LOAD_JOBS = {
