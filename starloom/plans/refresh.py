@@ -128,21 +128,21 @@ def _counts_frame(spark, result: LoadResult, days: list[dt.date]) -> DataFrame:
 
 
 def _write_result(warehouse: Warehouse, result: LoadResult, segment: str, days: list[dt.date]) -> None:
-    """Counts and rejects first, then the rows, each at most once per segment."""
+    """Counts, rejects and findings first (concurrently), then the rows, each at most once per segment."""
     spark = warehouse.spark
     if warehouse.has_segment(result.table, segment):
         return
     side = f"{segment}.{result.table}"
-    if not warehouse.has_segment(COUNTS_TABLE, side):
-        warehouse.append(COUNTS_TABLE, _counts_frame(spark, result, days), side)
-    if not warehouse.has_segment(REJECTS_TABLE, side):
-        warehouse.append(REJECTS_TABLE, result.rejects, side)
-    if result.conflicts is not None and not warehouse.has_segment(CONFLICTS_TABLE, side):
-        warehouse.append(CONFLICTS_TABLE, result.conflicts, side)
-    if result.skipped is not None and not warehouse.has_segment(SKIPPED_TABLE, side):
-        skipped = result.skipped.groupBy(F.col(DAY).alias("business_day")).agg(
-            F.count(F.lit(1)).alias("skipped_as_loaded"))
-        warehouse.append(SKIPPED_TABLE, skipped, side)
+    writes = [(COUNTS_TABLE, lambda: _counts_frame(spark, result, days)),
+              (REJECTS_TABLE, lambda: result.rejects)]
+    if result.conflicts is not None:
+        writes.append((CONFLICTS_TABLE, lambda: result.conflicts))
+    if result.skipped is not None:
+        writes.append((SKIPPED_TABLE, lambda: result.skipped.groupBy(F.col(DAY).alias("business_day")).agg(
+            F.count(F.lit(1)).alias("skipped_as_loaded"))))
+    pending = [(table, frame) for table, frame in writes if not warehouse.has_segment(table, side)]
+    with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
+        list(pool.map(lambda w: warehouse.append(w[0], w[1](), side), pending))
     warehouse.append(result.table, result.new_rows.drop(DAY), segment)
     log.info("%s: segment %s written", result.table, segment)
 
