@@ -26,7 +26,7 @@ from starloom.sources.tables import TableSet
 
 SPACE = "▁"
 #: Words remembered by one task; the less recently used half is dropped beyond that.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 200_000
 
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 _loaded: dict[int, MergeTokenizer] = {}

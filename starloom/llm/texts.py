@@ -21,7 +21,7 @@ from starloom.session import run_folder
 
 ASCII_SPACE = b" \t\n\x0b\x0c\r"
 #: Bytes of text handled at once; a single longer text is still handled whole.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _ODD = np.random.default_rng(11).integers(1 << 62, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
