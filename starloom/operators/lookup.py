@@ -1,44 +1,5 @@
-"""Resolving feed lines to dimension surrogate keys with left outer equi-joins.
+"""Which dimensions a lookup may broadcast without checking their size."""
 
-A NULL or unmatched natural key gives a NULL surrogate key and keeps the line.
-Only the key columns (and the values the measures need) are read from each
-dimension, so the join build sides stay small. Dimensions that cannot grow
-with the data (the calendar and payment methods) are broadcast; the others are
-left to the optimizer and adaptive execution, which broadcast them only when
-their measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
-otherwise shuffle, splitting skewed partitions.
-"""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from starloom.schema import FACT_KEYS
-
-# Dimensions whose size is bounded by the calendar or a fixed list, not by the feed.
-BOUNDED_DIMENSIONS = {"date_dim", "payment_method_dim"}
-
-
-def lookup(lines: DataFrame, dim: DataFrame, feed_key: str, dim_key: str, surrogate: str,
-           extra: tuple[str, ...] = (), broadcast: bool = False, prefix: str = "") -> DataFrame:
-    """Left-join ``dim`` on ``lines[feed_key] == dim[dim_key]``, adding ``surrogate`` and ``extra``."""
-    side = dim.select(F.col(dim_key).alias("_lk"), F.col(surrogate),
-                      *[F.col(c).alias(prefix + c) for c in extra])
-    if broadcast:
-        side = F.broadcast(side)
-    return lines.join(side, lines[feed_key] == side["_lk"], "left").drop("_lk")
-
-
-def resolve_fact_keys(lines: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Add the six fact keys plus the product's ``dim_Price`` and the promotion's ``dim_Percent``."""
-    out = lines
-    for key, spec, feed_col in FACT_KEYS:
-        extra: tuple[str, ...] = ()
-        if spec.name == "product_dim":
-            extra = ("Price",)
-        elif spec.name == "promotion_dim":
-            extra = ("DiscountPercentage",)
-        out = lookup(out, dims[spec.name], feed_col, spec.natural_key[0], key, extra,
-                     broadcast=spec.name in BOUNDED_DIMENSIONS, prefix="dim_")
-    return out.withColumnRenamed("dim_DiscountPercentage", "dim_Percent")
+# Bounded by the calendar. The others grow with the feed: adaptive execution
+# broadcasts them only when their measured size allows it.
+BOUNDED_DIMENSIONS = {"date_dim"}

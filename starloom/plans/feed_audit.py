@@ -23,6 +23,7 @@ from starloom.functions import (
 )
 from starloom.operators.integrity import provider_conflicts
 from starloom.plans.loads import DERIVE
+from starloom.operators.components import connected_components
 from starloom.schema import DIMENSIONS, FEED_FIELDS, LINE_ID
 from starloom.session import ensure_checkpoint_dir, run_folder
 from starloom.sources.tables import TableSet
@@ -337,6 +338,7 @@ def customer_city_history(feed: DataFrame) -> DataFrame:
             .select(*order, "City"))
     tagged = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_row", F.monotonically_increasing_id())
+              .checkpoint()  # both readers below must see the same partitions
               .withColumn("_part", F.shiftright("_row", 33)))
     in_slice = Window.partitionBy("_part", "Email").orderBy("_row")
     marked = (tagged.withColumn("_prev", F.lag("City").over(in_slice))
@@ -362,34 +364,24 @@ def customer_city_history(feed: DataFrame) -> DataFrame:
                     F.col("_next").isNull().alias("is_current"), "lines"))
 
 
-def customer_identity_clusters(feed: DataFrame, max_rounds: int = 100) -> DataFrame:
+def customer_identity_clusters(feed: DataFrame) -> DataFrame:
     """Emails grouped into likely persons: linked when equal after normalising or sharing a phone.
 
-    Emails and their link values (normalised email, phone digits) form a
-    bipartite graph; connected components are found by propagating the
-    smallest email along it until no label changes. Each round is two
-    partially aggregated shuffles, and labels are checkpointed every round so
-    the lineage stays short.
+    Each email is linked to the smallest email with the same normalised form or
+    the same phone digits; the clusters are the connected components of these
+    links, chains of any length included. A cluster is named by its smallest email.
     """
     ensure_checkpoint_dir(feed.sparkSession)
     rows = feed.where(F.col("Email").isNotNull())
-    links = (rows.select("Email", F.concat(F.lit("e:"), normalize_email("Email")).alias("link"))
-             .unionByName(rows.select("Email", F.concat(F.lit("p:"), phone_key("PhoneNumber")).alias("link"))
-                          .where(F.col("link").isNotNull()))
-             .distinct()
-             .checkpoint())
-    labels = links.select("Email").distinct().withColumn("label", F.col("Email")).checkpoint()
-    for _ in range(max_rounds):
-        link_label = links.join(labels, "Email").groupBy("link").agg(F.min("label").alias("label"))
-        updated = (links.join(link_label, "link").groupBy("Email").agg(F.min("label").alias("label"))
-                   .checkpoint())
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "Email")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("Email", F.col("label").alias("cluster_id"), "cluster_size")
+    shared = (rows.select("Email", F.concat(F.lit("e:"), normalize_email("Email")).alias("link"))
+              .unionByName(rows.select("Email", F.concat(F.lit("p:"), phone_key("PhoneNumber")).alias("link"))
+                           .where(F.col("link").isNotNull()))
+              .distinct())
+    least = shared.groupBy("link").agg(F.min("Email").alias("least"))
+    labels = connected_components(shared.join(least, "link"), "Email", "least").select(
+        F.col("node").alias("Email"), F.col("component").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("Email", "cluster_id", "cluster_size")
 
 
 # -- jobs over a folder of tables ------------------------------------------------------------

@@ -27,14 +27,12 @@ RECENCY = ["PurchaseDate", "IngestedAt", "SourceFile", "LineNo"]
 
 def _merge(latest: DataFrame, existing: DataFrame, spec: TableSpec) -> DataFrame:
     key, sid = spec.natural_key[0], spec.surrogate_key
-    values = spec.attributes
     matched = (existing.select(sid, key)
                .join(latest, key, "inner")
                .select(*spec.column_names))
     untouched = existing.join(latest.select(key), key, "left_anti").select(*spec.column_names)
     fresh = latest.join(existing.select(key), key, "left_anti")
     numbered = assign_surrogate_keys(fresh, sid, [key], max_key_of(existing, sid)).select(*spec.column_names)
-    del values
     return untouched.unionByName(matched).unionByName(numbered)
 
 

@@ -7,13 +7,15 @@ counts and the set-aside lines are written before the rows they describe, so a
 run that stops anywhere can be resumed under the same ``run_id`` without
 inserting anything twice or losing its counts.
 
-The backfill loads every business day of the feed in order. It loads a run of
-consecutive days per step (:mod:`starloom.plans.loads` guarantees the same
-result as loading them one by one), records each completed step, and on a
-restart resumes at the first day not completed. Steps are planned by volume:
-consecutive days are grouped until a step holds ``rows_per_step`` lines, so a
-step is large enough to amortise its fixed cost and small enough for the
-cluster, whatever the feed's size.
+A run's lines are staged once: resuming it reads what it staged, even if more
+lines have landed since, and takes dimension ids from the rows it has already
+written, so facts keep pointing at the right rows.
+
+The backfill loads every business day of the feed in order, several days per
+step (:mod:`starloom.plans.loads` guarantees the same result as loading them one
+by one). The days of a step are written down before it starts. A restart first
+finishes the planned steps and then plans the days that are in none, wherever in
+the calendar they lie.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import datetime as dt
 import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +40,10 @@ from starloom.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 COUNTS_TABLE = "load_counts"
+PLAN_TABLE = "load_plan"
 STEPS_TABLE = "load_steps"
+#: Business days loaded per backfill step.
+STEP_DAYS = 180
 SKIPPED_TABLE = "load_skipped"
 CONFLICTS_TABLE = "payment_conflicts"
 SKIPPED_SCHEMA = T.StructType([
@@ -57,8 +63,7 @@ COUNTS_SCHEMA = T.StructType([
 ])
 STEPS_SCHEMA = T.StructType([
     T.StructField("step", T.StringType()),
-    T.StructField("first_day", T.DateType()),
-    T.StructField("last_day", T.DateType()),
+    T.StructField("business_day", T.DateType()),
 ])
 # Load order: dimensions before the fact.
 LOAD_ORDER = [spec.name for spec in DIMENSIONS] + [SALES_FACT.name]
@@ -68,7 +73,7 @@ def open_warehouse(spark, root: str, seed: str | None = None) -> Warehouse:
     """A warehouse with the staging, counts, rejects and step tables registered."""
     return Warehouse(spark, root, seed, schemas={
         STAGING_TABLE: STAGING_SCHEMA, COUNTS_TABLE: COUNTS_SCHEMA, REJECTS_TABLE: REJECTS_SCHEMA,
-        STEPS_TABLE: STEPS_SCHEMA, SKIPPED_TABLE: SKIPPED_SCHEMA, CONFLICTS_TABLE: CONFLICTS_SCHEMA})
+        PLAN_TABLE: STEPS_SCHEMA, STEPS_TABLE: STEPS_SCHEMA, SKIPPED_TABLE: SKIPPED_SCHEMA, CONFLICTS_TABLE: CONFLICTS_SCHEMA})
 
 
 def feed_days(feed: DataFrame) -> list[dt.date]:
@@ -102,7 +107,7 @@ def lines_of_days(feed: DataFrame, days: list[dt.date]) -> DataFrame:
     return feed.where(F.col("SourceFile").isin(files) & day_filter(days))
 
 
-def stage_batch(warehouse: Warehouse, feed: DataFrame, days: list[dt.date]) -> int:
+def stage_batch(warehouse: Warehouse, feed: DataFrame, days: list[dt.date], segment: str = "full") -> int:
     """Replace staging with the feed lines of ``days``, unchanged; write nothing for an empty batch.
 
     Returns the number of staged rows. Staging is emptied first in either case.
@@ -112,12 +117,19 @@ def stage_batch(warehouse: Warehouse, feed: DataFrame, days: list[dt.date]) -> i
         warehouse.truncate(STAGING_TABLE)
         log.info("staged 0 rows for %s", days)
         return 0
-    warehouse.replace(STAGING_TABLE, batch)
+    warehouse.replace(STAGING_TABLE, batch, segment)
     staged = warehouse.read(STAGING_TABLE).count()
     log.info("staged %d rows for %s..%s", staged, days[0], days[-1])
     return staged
 
 
+def staged_batch(warehouse: Warehouse, feed: DataFrame, days: list[dt.date], segment: str) -> DataFrame | None:
+    """The lines staged for ``segment``, staging them unless an earlier attempt did; None for an empty batch."""
+    if warehouse.find_segment(STAGING_TABLE, segment) is None and stage_batch(warehouse, feed, days, segment) == 0:
+        return None
+    return warehouse.find_segment(STAGING_TABLE, segment)
+
+
 def _counts_frame(spark, result: LoadResult, days: list[dt.date]) -> DataFrame:
     """(business_day, table_name, rows_inserted) for every day of the batch, zeros included."""
     day_rows = spark.createDataFrame([(d,) for d in days], "business_day date")
@@ -160,13 +172,17 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, segment: str, days: list[
     def load_one(spec) -> LoadResult:
         result = load_dimension(batch, before[spec.name], spec)
         _write_result(warehouse, result, segment, days)
-        return result
+        # An earlier attempt may have written these rows with ids of its own: those are the ones facts must use.
+        key = spec.natural_key[0]
+        since = result.new_rows.select(key, DAY)
+        return replace(result, new_rows=warehouse.find_segment(spec.name, segment).join(since, key, "left"))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         results = dict(zip([s.name for s in DIMENSIONS], pool.map(load_one, DIMENSIONS)))
     candidates = fact_candidates(batch, before, {n: r.new_rows for n, r in results.items()}, basis)
     candidates = candidates.checkpoint(eager=True)
-    fact = load_facts(candidates, warehouse.read(SALES_FACT.name, exclude_segment=segment), null_safe=null_safe)
+    fact = load_facts(candidates, warehouse.read(SALES_FACT.name, exclude_segment=segment), len(days) != 1,
+                      null_safe=null_safe)
     _write_result(warehouse, fact, segment, days)
     results[SALES_FACT.name] = fact
     return results
@@ -174,14 +190,7 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, segment: str, days: list[
 
 def segment_counts(warehouse: Warehouse, segment: str) -> DataFrame:
     """The insert counts recorded for one load segment, per business day and table."""
-    frames = [warehouse.read_segment(COUNTS_TABLE, f"{segment}.{t}") for t in LOAD_ORDER]
-    frames = [f for f in frames if f is not None]
-    if not frames:
-        return warehouse.spark.createDataFrame([], COUNTS_SCHEMA)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return warehouse.read_segments(COUNTS_TABLE, [f"{segment}.{t}" for t in LOAD_ORDER])
 
 
 def daily_refresh(warehouse: Warehouse, feed: DataFrame, day: dt.date | None = None,
@@ -196,11 +205,11 @@ def daily_refresh(warehouse: Warehouse, feed: DataFrame, day: dt.date | None = N
     day = day or latest_day(feed)
     run_id = run_id or uuid.uuid4().hex[:12]
     segment = f"{day.isoformat()}_{run_id}"
-    staged = stage_batch(warehouse, feed, [day]) if day else 0
+    batch = staged_batch(warehouse, feed, [day], segment) if day else None
     zeros = spark.createDataFrame([(t, 0) for t in LOAD_ORDER], "table_name string, rows_inserted bigint")
-    if staged == 0:
+    if batch is None:
         return zeros
-    batch = warehouse.read(STAGING_TABLE).withColumn(DAY, F.lit(day).cast("date"))
+    batch = batch.withColumn(DAY, F.lit(day).cast("date"))
     load_batch(warehouse, batch, segment, [day], basis, null_safe)
     counts = segment_counts(warehouse, segment).groupBy("table_name").agg(
         F.sum("rows_inserted").cast("long").alias("rows_inserted"))
@@ -208,83 +217,53 @@ def daily_refresh(warehouse: Warehouse, feed: DataFrame, day: dt.date | None = N
         "table_name", F.coalesce("rows_inserted", F.lit(0)).cast("long").alias("rows_inserted"))
 
 
+def _steps(warehouse: Warehouse, table: str) -> dict[str, list[dt.date]]:
+    """The business days of each step in the plan or among the completed steps."""
+    steps: dict[str, list[dt.date]] = {}
+    for r in warehouse.read(table).orderBy("business_day").collect():
+        steps.setdefault(r.step, []).append(r.business_day)
+    return steps
+
+
 def completed_days(warehouse: Warehouse) -> set[dt.date]:
     """Business days of every completed backfill step."""
-    steps = warehouse.read(STEPS_TABLE).collect()
-    done: set[dt.date] = set()
-    for s in steps:
-        d = s.first_day
-        while d <= s.last_day:
-            done.add(d)
-            d += dt.timedelta(days=1)
-    return done
-
-
-def lines_per_day(feed: DataFrame) -> dict[dt.date, int]:
-    """Feed lines per business day (one row per calendar day reaches the driver)."""
-    rows = (feed.select(business_day("SourceFile").alias("d")).where("d IS NOT NULL")
-            .groupBy("d").count().collect())
-    return {r.d: r["count"] for r in rows}
-
-
-def plan_steps(days: list[dt.date], lines: dict[dt.date, int], rows_per_step: int,
-               step_days: int | None = None) -> list[list[dt.date]]:
-    """Consecutive runs of days, each closed once it holds ``rows_per_step`` lines or ``step_days`` days."""
-    steps: list[list[dt.date]] = []
-    current: list[dt.date] = []
-    held = 0
-    for d in days:
-        current.append(d)
-        held += lines.get(d, 0)
-        if held >= rows_per_step or (step_days is not None and len(current) >= step_days):
-            steps.append(current)
-            current, held = [], 0
-    if current:
-        steps.append(current)
-    return steps
+    return {d for days in _steps(warehouse, STEPS_TABLE).values() for d in days}
+
+
+def plan_steps(warehouse: Warehouse, feed: DataFrame, step_days: int) -> dict[str, list[dt.date]]:
+    """Unfinished steps in order: those planned earlier, then new ones for days that are in no plan."""
+    planned, done = _steps(warehouse, PLAN_TABLE), _steps(warehouse, STEPS_TABLE)
+    known = {d for days in planned.values() for d in days}
+    new = [d for d in feed_days(feed) if d not in known]
+    for i in range(0, len(new), step_days):
+        days = new[i:i + step_days]
+        step = f"backfill-{len(planned):05d}-{days[0].isoformat()}"
+        warehouse.append(PLAN_TABLE, _step_rows(warehouse, step, days), step)
+        planned[step] = days
+    return {step: days for step, days in sorted(planned.items()) if step not in done}
 
 
-def backfill(warehouse: Warehouse, feed: DataFrame, rows_per_step: int = 50_000_000,
-             step_days: int | None = None, max_steps: int | None = None, basis: str = "unit",
-             null_safe: bool = False) -> DataFrame:
+def _step_rows(warehouse: Warehouse, step: str, days: list[dt.date]) -> DataFrame:
+    return warehouse.spark.createDataFrame([(step, d) for d in days], STEPS_SCHEMA)
+
+
+def backfill(warehouse: Warehouse, feed: DataFrame, step_days: int = STEP_DAYS, max_steps: int | None = None,
+             basis: str = "unit", null_safe: bool = False) -> DataFrame:
     """Load every business day of ``feed`` in ascending order, resuming after a stop.
 
-    Consecutive days are loaded together until a step holds ``rows_per_step``
-    lines (or ``step_days`` days); ``max_steps`` stops early, as a stopped job
-    would. Returns ``(business_day, table_name, rows_inserted)`` for every
-    completed day.
+    ``step_days`` business days are loaded together; ``max_steps`` stops early,
+    as a stopped job would. Returns ``(business_day, table_name, rows_inserted)``
+    for every completed day.
     """
-    spark = warehouse.spark
-    lines = lines_per_day(feed)
-    done = completed_days(warehouse)
-    remaining = [d for d in sorted(lines) if d not in done]
-    steps = 0
-    for chunk in plan_steps(remaining, lines, rows_per_step, step_days):
-        if max_steps is not None and steps >= max_steps:
-            break
-        step = f"backfill-{chunk[0].isoformat()}-{chunk[-1].isoformat()}"
-        staged = stage_batch(warehouse, feed, chunk)
-        if staged:
-            batch = warehouse.read(STAGING_TABLE).withColumn(DAY, business_day("SourceFile"))
-            load_batch(warehouse, batch, step, chunk, basis, null_safe)
-        else:
-            for t in LOAD_ORDER:
-                side = f"{step}.{t}"
-                if not warehouse.has_segment(COUNTS_TABLE, side):
-                    warehouse.append(COUNTS_TABLE, spark.createDataFrame(
-                        [(d, t, 0) for d in chunk], COUNTS_SCHEMA), side)
-        warehouse.append(STEPS_TABLE, spark.createDataFrame([(step, chunk[0], chunk[-1])], STEPS_SCHEMA), step)
-        steps += 1
+    for step, days in list(plan_steps(warehouse, feed, step_days).items())[:max_steps]:
+        batch = staged_batch(warehouse, feed, days, step)
+        load_batch(warehouse, batch.withColumn(DAY, business_day("SourceFile")), step, days, basis, null_safe)
+        warehouse.append(STEPS_TABLE, _step_rows(warehouse, step, days), step)
         log.info("backfill step %s done", step)
     return backfill_report(warehouse)
 
 
 def backfill_report(warehouse: Warehouse) -> DataFrame:
     """Rows inserted per completed business day and table."""
-    frames = [segment_counts(warehouse, r.step) for r in warehouse.read(STEPS_TABLE).collect()]
-    if not frames:
-        return warehouse.spark.createDataFrame([], COUNTS_SCHEMA)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return warehouse.read_segments(
+        COUNTS_TABLE, [f"{step}.{t}" for step in _steps(warehouse, STEPS_TABLE) for t in LOAD_ORDER])

@@ -7,7 +7,6 @@ shared storage that survives the loss of any executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,10 +65,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/starloom/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def env_path(name: str) -> str:
-    value = os.environ.get(name)
-    if not value:
-        raise RuntimeError(f"environment variable {name} is not set")
-    return value

@@ -94,13 +94,24 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def has_segment(self, name: str, segment: str) -> bool:
-        return segment in self._committed_segments(name, self.current_generation(name))
+        """Whether a segment was ever committed, also before the table was compacted or replaced."""
+        return any(segment in self._committed_segments(name, gen) for gen in self._generations(name))
 
-    def read_segment(self, name: str, segment: str) -> DataFrame | None:
-        path = self._committed_segments(name, self.current_generation(name)).get(segment)
-        if path is None:
-            return None
-        return self.spark.read.schema(self.schema(name)).parquet(path)
+    def find_segment(self, name: str, segment: str) -> DataFrame | None:
+        """A segment's rows from the newest generation that has it, current or not."""
+        for gen in reversed(self._generations(name)):
+            path = self._committed_segments(name, gen).get(segment)
+            if path is not None:
+                return self.spark.read.schema(self.schema(name)).parquet(path)
+        return None
+
+    def read_segments(self, name: str, segments: list[str]) -> DataFrame:
+        """The rows of several segments in one read; segments never committed are left out."""
+        found = {s: p for gen in self._generations(name) for s, p in self._committed_segments(name, gen).items()}
+        paths = [found[s] for s in segments if s in found]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema(name))
+        return self.spark.read.schema(self.schema(name)).parquet(*paths)
 
     # -- writing ----------------------------------------------------------------
     def _attempt_dir(self, name: str, gen: int, segment: str) -> str:
@@ -115,9 +126,9 @@ class Warehouse:
     def append(self, name: str, df: DataFrame, segment: str | None = None) -> bool:
         """Add ``df`` to the table as one segment; returns False when it was already committed."""
         segment = segment or uuid.uuid4().hex
-        gen = self.current_generation(name)
-        if segment in self._committed_segments(name, gen):
+        if self.has_segment(name, segment):
             return False
+        gen = self.current_generation(name)
         self._conform(name, df).write.mode("errorifexists").parquet(self._attempt_dir(name, gen, segment))
         return True
 

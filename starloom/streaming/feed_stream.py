@@ -10,6 +10,7 @@ running :class:`~pyspark.sql.streaming.StreamingQuery`.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -107,9 +108,9 @@ def run_dedup_feed_lines(spark: SparkSession, landing_dir: str, out_dir: str, ch
                          window_days: int = 14, max_files_per_trigger: int | None = None) -> None:
     """Keep the first landing of each file line; drop copies landing within ``window_days`` of it.
 
-    A copy landing later than that is kept as a new first landing. The state
-    per line is one timestamp, removed once the watermark passes its window, so
-    state is bounded by the lines landed in the last ``window_days``.
+    A copy landing later than that is kept as a new first landing. Lines may
+    arrive out of order by as much as ``window_days``. The state per line is one
+    timestamp, removed once no copy of it can count any more.
     """
     _run(_dedup_writer(spark, landing_dir, out_dir, checkpoint_dir, window_days, max_files_per_trigger))
 
@@ -124,7 +125,7 @@ def _dedup_writer(spark, landing_dir, out_dir, checkpoint_dir, window_days, max_
     window = dt.timedelta(days=window_days)
     stream = (read_landed(spark, landing_dir, max_files_per_trigger).select(*LANDED_COLUMNS)
               .withColumn("_event", F.col("IngestedAt").cast("timestamp"))
-              .withWatermark("_event", "1 day"))
+              .withWatermark("_event", f"{window_days} days"))
     kept = stream.groupBy("SourceFile", "LineNo").applyInPandasWithState(
         _dedup_lines(window), LANDED_SCHEMA, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return (kept.writeStream.format("parquet").option("path", out_dir)
@@ -138,16 +139,21 @@ DAILY_SCHEMA = T.StructType([
     T.StructField("quantity", T.LongType()), T.StructField("net_sales", T.DecimalType(20, 2)),
     T.StructField("batch_id", T.LongType())])
 HOURLY_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampNTZType()), T.StructField("lines", T.LongType()),
-    T.StructField("files", T.LongType()), T.StructField("stores", T.LongType()),
+    T.StructField("window_start", T.TimestampNTZType()), T.StructField("SourceFile", T.StringType()),
+    T.StructField("StoreName", T.StringType()), T.StructField("lines", T.LongType()),
     T.StructField("batch_id", T.LongType())])
 
 
-def _updates_sink(spark: SparkSession, root: str, table: str, schema: T.StructType):
+def _stream_id(checkpoint_dir: str) -> str:
+    """Names a stream by its checkpoint, since each new checkpoint counts its batches from 0 again."""
+    return f"stream-{hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]}"
+
+
+def _updates_sink(spark: SparkSession, root: str, table: str, schema: T.StructType, checkpoint_dir: str):
     wh = Warehouse(spark, root, schemas={table: schema})
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        wh.append(table, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), segment=f"batch-{batch_id}")
+        wh.append(table, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), segment=f"{_stream_id(checkpoint_dir)}-{batch_id}")
     return wh, write
 
 
@@ -186,40 +192,46 @@ def _daily_writer(spark, landing_dir, root, checkpoint_dir, max_late_days, max_f
         F.count(F.lit(1)).alias("lines"),
         F.sum(quantity("QuantitySold")).cast("long").alias("quantity"),
         F.coalesce(F.sum(money("NetSales")), F.lit(0)).cast("decimal(20,2)").alias("net_sales"))
-    wh, write = _updates_sink(spark, root, "daily_net_sales_updates", DAILY_SCHEMA)
+    wh, write = _updates_sink(spark, root, "daily_net_sales_updates", DAILY_SCHEMA, checkpoint_dir)
     return wh, totals.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir).outputMode("update")
 
 
 def run_hourly_landing_counts(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
-                              close_after: str = "10 days", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines, files and stores landed per clock hour of landing time; returns the current counts.
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines, files and stores landed per clock hour of landing time, as stored; returns the current counts.
 
-    Hours close (their state is dropped) once lines ``close_after`` later have
-    landed. Distinct files and stores are exact: the per-hour sets are bounded
-    by the files and stores active in one hour.
+    Each micro-batch appends its lines per hour, file and store. Nothing is kept
+    between batches, and an hour never closes, however late its lines arrive.
     """
-    wh, writer = _hourly_writer(spark, landing_dir, root, checkpoint_dir, close_after, max_files_per_trigger)
+    wh, writer = _hourly_writer(spark, landing_dir, root, checkpoint_dir, max_files_per_trigger)
     _run(writer)
-    return latest_versions(wh.read("hourly_landing_updates"), "window_start")
+    return hourly_counts(wh.read("hourly_landing_updates"))
 
 
 def start_hourly_landing_counts(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
-                                close_after: str = "10 days", every: str = "1 minute") -> StreamingQuery:
-    """:func:`run_hourly_landing_counts`, running continuously; read counts with :func:`latest_versions`."""
-    return _start(_hourly_writer(spark, landing_dir, root, checkpoint_dir, close_after)[1], every)
+                                every: str = "1 minute") -> StreamingQuery:
+    """:func:`run_hourly_landing_counts`, running continuously; read counts with :func:`hourly_counts`."""
+    return _start(_hourly_writer(spark, landing_dir, root, checkpoint_dir)[1], every)
+
+
+def hourly_counts(updates: DataFrame) -> DataFrame:
+    """Counts per hour from the appended lines per hour, file and store."""
+    return updates.groupBy("window_start").agg(
+        F.sum("lines").alias("lines"), F.countDistinct("SourceFile").alias("files"),
+        F.countDistinct("StoreName").alias("stores"))
 
 
-def _hourly_writer(spark, landing_dir, root, checkpoint_dir, close_after, max_files_per_trigger=None):
-    stream = read_landed(spark, landing_dir, max_files_per_trigger).withColumn(
-        "_event", F.col("IngestedAt").cast("timestamp"))
-    counts = (stream.withWatermark("_event", close_after)
-              .groupBy(F.window("_event", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("lines"),
-                   F.size(F.collect_set("SourceFile")).cast("long").alias("files"),
-                   F.size(F.collect_set("StoreName")).cast("long").alias("stores"))
-              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "lines", "files", "stores"))
-    wh, write = _updates_sink(spark, root, "hourly_landing_updates", HOURLY_SCHEMA)
-    return wh, counts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir).outputMode("update")
+def _hourly_writer(spark, landing_dir, root, checkpoint_dir, max_files_per_trigger=None):
+    wh, write = _updates_sink(spark, root, "hourly_landing_updates", HOURLY_SCHEMA, checkpoint_dir)
+    # Cutting the hour from the text form keeps it as stored, whatever the session's time zone.
+    hour = F.concat(F.substring(F.col("IngestedAt").cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        write(batch.groupBy(hour.alias("window_start"), "SourceFile", "StoreName").agg(
+            F.count(F.lit(1)).alias("lines")), batch_id)
+
+    stream = read_landed(spark, landing_dir, max_files_per_trigger)
+    return wh, stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint_dir)
 
 
 # -- continuous loads -------------------------------------------------------------------------
@@ -244,7 +256,7 @@ def start_new_customers(spark: SparkSession, landing_dir: str, warehouse: Wareho
 
 def _customers_writer(spark, landing_dir, warehouse, checkpoint_dir, max_files_per_trigger=None):
     def load(batch: DataFrame, batch_id: int) -> None:
-        segment = f"stream-{batch_id}"
+        segment = f"{_stream_id(checkpoint_dir)}-{batch_id}"
         staged = with_batch_day(batch.select(*STAGING_COLUMNS))
         existing = warehouse.read(CUSTOMER_DIM.name, exclude_segment=segment)
         _write_result(warehouse, load_dimension(staged, existing, CUSTOMER_DIM), segment, [])
@@ -273,7 +285,7 @@ def start_fact_load(spark: SparkSession, landing_dir: str, warehouse: Warehouse,
 def _facts_writer(spark, landing_dir, warehouse, checkpoint_dir, max_files_per_trigger=None):
     def load(batch: DataFrame, batch_id: int) -> None:
         staged = with_batch_day(batch.select(*STAGING_COLUMNS)).checkpoint(eager=True)
-        load_batch(warehouse, staged, f"stream-{batch_id}", [])
+        load_batch(warehouse, staged, f"{_stream_id(checkpoint_dir)}-{batch_id}", [])
 
     stream = read_landed(spark, landing_dir, max_files_per_trigger)
     return stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)

@@ -36,14 +36,14 @@ def test_percent_and_flag(spark):
 
 
 def test_full_name(spark):
-    df = spark.createDataFrame([("Benjamin", "Lawson"), ("Benjamin", None), (None, None)], "a string, b string")
-    assert [r[0] for r in df.select(full_name("a", "b")).collect()] == ["Benjamin Lawson", "Benjamin", ""]
+    df = spark.createDataFrame([("Oda", "Krill"), ("Oda", None), (None, None)], "a string, b string")
+    assert [r[0] for r in df.select(full_name("a", "b")).collect()] == ["Oda Krill", "Oda", ""]
 
 
 def test_email_and_phone_keys(spark):
-    assert one_col(spark, ["  Maria89@Example.NET ", "ÅSA@x.se"], normalize_email) == ["maria89@example.net", "åsa@x.se"]
-    assert one_col(spark, ["001-804-739-4570x167", "(555) 608-9876", "12-34", None], phone_key) == [
-        "8047394570167", "5556089876", None, None]
+    assert one_col(spark, ["  Oda.Krill@Example.ORG ", "ÅSA@x.se"], normalize_email) == ["oda.krill@example.org", "åsa@x.se"]
+    assert one_col(spark, ["001-555-010-4477x123", "(555) 608-9876", "12-34", None], phone_key) == [
+        "5550104477123", "5556089876", None, None]
 
 
 def test_business_day(spark):

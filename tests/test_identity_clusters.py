@@ -64,3 +64,10 @@ def test_matches_union_find(spark, request, folder):
     rows = [(r.Email, r.PhoneNumber) for r in feed.select("Email", "PhoneNumber").collect()]
     got = {r.Email: (r.cluster_id, r.cluster_size) for r in customer_identity_clusters(feed).collect()}
     assert got == brute_force(rows)
+
+
+def test_long_chain_is_one_component(spark):
+    from starloom.operators.components import connected_components
+    links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901), (950, 950), (1, None)], "a int, b int")
+    found = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
+    assert found == {**dict.fromkeys(range(301), 0), 900: 900, 901: 900, 950: 950}

@@ -74,15 +74,15 @@ def test_new_customers_take_values_from_one_fitting_line(spark, odd):
 
 def made_up_line(**changes):
     """A feed line with made-up values, for tests only."""
-    base = dict(FirstName="Benjamin", LastName="Lawson", Email="maria89@example.net", PhoneNumber="001-804-739-4570x167",
-                Address="00828 Young Walk Apt. 060", City="Port Daniel", State="Maine", Country="Antigua and Barbuda",
-                ZipCode="84534", PreviousCity="Marshallland", ProductName="huge (New)", Category="throughout",
-                Price="$510.98", PreviousPrice="$1.48", PurchaseDate=dt.date(2021, 11, 14), StoreName="Page-Flores Inc.",
-                StoreLocation="061 Mark Creek", StoreType="Boutique", OpeningDate=dt.date(2024, 1, 10),
-                ManagerName="Angel Fernandez", PaymentType="debit card", Provider="Maestro",
-                PromotionName="Implemented full-range time-frame!", DiscountPercentage="30.24",
-                PromotionType="Seasonal", IsActivePromotion=1, QuantitySold="5 units", TotalSales="$2554.9",
-                DiscountAmount="$772.6", NetSales="$1782.3", SourceFile="retail_sales_20211114_r00.csv", LineNo=1)
+    base = dict(FirstName="Oda", LastName="Krill", Email="oda.krill@example.org", PhoneNumber="001-555-010-4477x123",
+                Address="12 Tinker Row", City="Fennmouth", State="Westmark", Country="Norland",
+                ZipCode="10101", PreviousCity="Oldbridge", ProductName="blue kettle", Category="kitchen",
+                Price="$510.98", PreviousPrice="$499.00", PurchaseDate=dt.date(2021, 11, 14), StoreName="Kettle Corner",
+                StoreLocation="3 Harbour Lane", StoreType="Outlet", OpeningDate=dt.date(2019, 3, 2),
+                ManagerName="Ivo Brandt", PaymentType="debit card", Provider="Northpay",
+                PromotionName="spring kettle week", DiscountPercentage="30.24",
+                PromotionType="Weekly", IsActivePromotion=1, QuantitySold="5 units", TotalSales="$2554.9",
+                DiscountAmount="$154.5", NetSales="$2400.4", SourceFile="retail_sales_20211114_r00.csv", LineNo=1)
     base.update(changes)
     return base
 
@@ -162,7 +162,7 @@ def test_incremental_batches(spark):
     # The same segment again is a no-op for readers.
     load_all(spark, wh, batch_of(spark, [dict(first, PromotionName=None)]), "b6")
     assert wh.read("sales_fact").count() == 5
-    assert [r.Provider for r in wh.read("payment_method_dim").collect()] == ["Maestro"]
+    assert [r.Provider for r in wh.read("payment_method_dim").collect()] == ["Northpay"]
 
 
 def test_null_safe_keys_make_reloads_add_nothing(spark):
@@ -229,6 +229,49 @@ def test_load_reports_conflicts_and_skips(spark):
     first = made_up_line()
     load_all(spark, wh, batch_of(spark, [first, dict(first, LineNo=2, Provider="Visa")]), "b1")
     conflicts = wh.read("payment_conflicts").collect()
-    assert [(r.PaymentType, r.feed_providers) for r in conflicts] == [("debit card", ["Maestro", "Visa"])]
+    assert [(r.PaymentType, r.feed_providers) for r in conflicts] == [("debit card", ["Northpay", "Visa"])]
     load_all(spark, wh, batch_of(spark, [first]), "b2")
     assert sum(r.skipped_as_loaded for r in wh.read("load_skipped").collect()) == 1
+
+
+def feed_of(spark, lines):
+    from starloom.schema import LANDED_SCHEMA
+    stamp = dt.datetime(2021, 11, 15, 3)
+    return spark.createDataFrame([tuple(line.get(f.name, stamp) for f in LANDED_SCHEMA.fields) for line in lines],
+                                 LANDED_SCHEMA)
+
+
+@pytest.mark.parametrize("stopped_at", ["customer_dim", "sales_fact"])
+def test_stopped_refresh_resumes_with_its_own_lines_and_ids(spark, monkeypatch, stopped_at):
+    wh = scratch(spark)
+    lines = [made_up_line(LineNo=i, Email=f"buyer{i}@example.org") for i in (2, 3)]
+    append = wh.append
+
+    def stop(name, rows, segment=None):
+        if name == stopped_at:
+            raise RuntimeError("stopped")
+        return append(name, rows, segment)
+
+    monkeypatch.setattr(wh, "append", stop)
+    with pytest.raises(RuntimeError):
+        daily_refresh(wh, feed_of(spark, lines), run_id="r")
+    monkeypatch.setattr(wh, "append", append)
+    late = made_up_line(LineNo=1, Email="a.first@example.org")  # sorts before the others
+    daily_refresh(wh, feed_of(spark, [late, *lines]), run_id="r")
+    sales = wh.read("sales_fact").join(wh.read("customer_dim"), "CustomerID")
+    assert sorted(r.Email for r in sales.collect()) == ["buyer2@example.org", "buyer3@example.org"]
+
+
+def test_backfill_loads_a_day_that_lands_between_loaded_days(spark):
+    line = lambda day: made_up_line(Email=f"d{day}@example.org", SourceFile=f"retail_sales_202111{day}_r00.csv")
+    wh = scratch(spark)
+    backfill(wh, feed_of(spark, [line(14), line(16)]))
+    counts = backfill(wh, feed_of(spark, [line(14), line(15), line(16)])).where("table_name = 'sales_fact'")
+    assert {r.business_day.day: r.rows_inserted for r in counts.collect()} == {14: 1, 15: 1, 16: 1}
+
+
+def test_compacted_table_still_knows_its_segments(spark):
+    wh = scratch(spark)
+    load_all(spark, wh, batch_of(spark, [made_up_line(Email=None)]), "b1")
+    wh.compact("sales_fact")
+    assert not wh.append("sales_fact", wh.read("sales_fact"), "b1")
