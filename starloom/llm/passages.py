@@ -56,6 +56,8 @@ def seeds(docs: DataFrame) -> DataFrame:
 
 def chains(own: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
     """Chains of matches that advance in both texts, as indexes; ``own`` ascends."""
+    if len(own) == 1:
+        return [np.zeros(1, np.int64)]
     n, rank = len(own), np.unique(other, return_inverse=True)[1] + 1
     tree: list[tuple[float, int]] = [(-np.inf, -1)] * (n + 2)  # best (chain value, match) by position in the other text
     value, before = np.zeros(n), np.full(n, -1)
@@ -135,8 +137,22 @@ def align(a: list[int], b: list[int], own: list[int], other: list[int]) -> tuple
     return own[0] - before, i + after, other[0] - before, j + after, equal + more
 
 
+def _hopeful(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Without chains of one seed that have too few equal words in step with it to become a passage."""
+    a, b = batch.column("a"), batch.column("b")
+    starts = [np.concatenate([[0], np.cumsum(x.value_lengths().to_numpy(zero_copy_only=False))]) for x in (a, b)]
+    size = np.minimum(*(np.diff(s) for s in starts))
+    ends = np.concatenate([[0], np.cumsum(size)])
+    step = np.arange(ends[-1])
+    left, right = (x.flatten().to_numpy(zero_copy_only=False)[np.repeat(s[:-1] - ends[:-1], size) + step]
+                   for x, s in zip((a, b), starts))
+    equal = np.concatenate([[0], np.cumsum(left == right)])
+    seeds_ = batch.column("own").value_lengths().to_numpy(zero_copy_only=False)
+    return batch.filter(pa.array((seeds_ > 1) | (equal[ends[1:]] - equal[ends[:-1]] >= LEAST_ALIKE * LEAST_WORDS)))
+
+
 def _passage_rows(batches):
-    for batch in batches:
+    for batch in map(_hopeful, batches):
         rows = []
         for doc, source, start, source_start, own, other, a, b in zip(*(c.to_pylist() for c in batch.columns)):
             first, end, from_first, from_end, equal = align(a, b, own, other)
