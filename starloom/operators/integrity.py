@@ -25,21 +25,12 @@ def limit_reasons(spec: TableSpec, source_columns: dict[str, str] | None = None,
         src = source_columns.get(col_name, col_name)
         if present is not None and src not in present:
             continue
-        checks.append(F.when(F.length(F.col(src)) > limit, F.lit(_snake(col_name) + suffix)))
+        checks.append(F.when(F.length(F.col(src)) > limit, F.lit(col_name + suffix)))
     if not checks:
         return F.array().cast("array<string>")
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
-def _snake(name: str) -> str:
-    out = []
-    for i, ch in enumerate(name):
-        if ch.isupper() and i and not name[i - 1].isupper():
-            out.append("_")
-        out.append(ch.lower())
-    return "".join(out)
-
-
 def declared_limit_violations(table: DataFrame, spec: TableSpec) -> DataFrame:
     """``(table_name, row_id, column_name, problem, length)`` for over-long text and missing required values."""
     checks = []

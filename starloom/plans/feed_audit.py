@@ -135,11 +135,19 @@ def feed_quality_profile(feed: DataFrame) -> DataFrame:
     pairs = feed.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
     per_value = pairs.groupBy("column_name", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
     blank = F.col("is_text") & (strip_spaces("value") == "")
-    return per_value.groupBy("column_name").agg(
+    profile = per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_count"),
         F.sum(F.when(blank, F.col("n")).otherwise(0)).cast("bigint").alias("empty_count"),
         F.count("value").alias("distinct_count"))
+    return _one_row_each(profile, [name for name, _ in FEED_FIELDS])
+
+
+def _one_row_each(counts: DataFrame, names: list[str]) -> DataFrame:
+    """``counts`` with a row for every name in its first column, zeros for a name that has none."""
+    key = counts.columns[0]
+    every = counts.sparkSession.createDataFrame([(n,) for n in names], f"{key} string")
+    return every.join(counts, key, "left").na.fill(0)
 
 
 def sales_before_store_opening(feed: DataFrame) -> DataFrame:
@@ -259,10 +267,11 @@ def unmatched_feed_keys(feed: DataFrame, dims: dict[str, DataFrame]) -> DataFram
         known = k if known is None else known.unionByName(k)
     marked = counted.join(known.withColumn("known", F.lit(True)), ["dimension", "value"], "left")
     new = F.col("value").isNotNull() & F.col("known").isNull()
-    return marked.groupBy("dimension").agg(
+    counts = marked.groupBy("dimension").agg(
         F.sum(F.when(new, 1).otherwise(0)).cast("bigint").alias("new_keys"),
         F.sum(F.when(new, F.col("n")).otherwise(0)).cast("bigint").alias("new_key_lines"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_lines"))
+    return _one_row_each(counts, [dim for dim, *_ in FEED_KEYS])
 
 
 def payment_provider_conflicts(feed: DataFrame, payment_dim: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The model is a seasonal mean: the forecast for a future day is the store's
 mean net sales on the same weekday over the last ``weeks`` weeks of history
-(days without sales count as zero). It is robust for short, noisy per-store
+(days without sales count as zero; a newer store's mean is over the weeks since its first sale). It is robust for short, noisy per-store
 series and needs only aggregations: history is reduced to one row per
 (store, weekday) before the future dates are generated, so the work after the
 first aggregation is bounded by stores times days forecast.
@@ -26,14 +26,15 @@ def daily_net_sales_forecast(fact: DataFrame, store_dim: DataFrame, date_dim: Da
     as_of = daily.agg(F.max("Date")).scalar()
     recent = daily.where(F.col("Date") > F.date_sub(as_of, 7 * weeks))
     profile = recent.groupBy("StoreName", F.dayofweek("Date").alias("dow")).agg(
-        (F.sum("net") / F.lit(weeks)).alias("mean_net"), F.sum("sales").alias("history_sales"))
-    stores = daily.select("StoreName").distinct()
-    future = stores.select("StoreName", F.explode(F.sequence(F.date_add(as_of, 1), F.date_add(as_of, horizon)))
+        F.sum("net").alias("net"), F.sum("sales").alias("history_sales"))
+    stores = daily.groupBy("StoreName").agg(F.min("Date").alias("first"))
+    known_weeks = F.least(F.lit(weeks), F.ceil((F.datediff(as_of, "first") + 1) / 7))
+    future = stores.select("StoreName", known_weeks.alias("weeks"), F.explode(F.sequence(F.date_add(as_of, 1), F.date_add(as_of, horizon)))
                            .alias("forecast_date"))
     return (future.withColumn("dow", F.dayofweek("forecast_date"))
             .join(profile, ["StoreName", "dow"], "left")
             .select("StoreName", "forecast_date", F.date_format("forecast_date", "EEEE").alias("DayOfWeek"),
-                    F.coalesce(F.col("mean_net"), F.lit(0)).cast("decimal(20,2)").alias("forecast_net"),
+                    F.coalesce(F.col("net") / F.col("weeks"), F.lit(0)).cast("decimal(20,2)").alias("forecast_net"),
                     F.coalesce(F.col("history_sales"), F.lit(0)).cast("bigint").alias("history_sales")))
 
 

@@ -160,7 +160,7 @@ def fact_candidates(batch: DataFrame, dims: dict[str, DataFrame],
 
     ``dims`` are the dimensions as they stood before the batch and
     ``new_dim_rows`` the rows the batch added to them (with ``batch_day``).
-    Adds ``overflow``: true when a measure does not fit decimal(10,2).
+    Adds ``out_of_range``: the reasons ``<measure>_out_of_range`` of measures that do not fit decimal(10,2).
     """
     new_dim_rows = new_dim_rows or {}
     lines = batch.select(
@@ -173,21 +173,22 @@ def fact_candidates(batch: DataFrame, dims: dict[str, DataFrame],
                            *[F.col(c).alias(f"dim_{c}") for c in extra], "_since")
         if spec.name in BOUNDED_DIMENSIONS:
             side = F.broadcast(side)
-        cond = (lines[feed_col] == side["_lk"]) & (
+        value = lines[feed_col]
+        if spec.name not in BOUNDED_DIMENSIONS:
+            # Lines without a key match nothing; a stand-in value spreads them over all tasks of the join.
+            value = F.coalesce(value, F.xxhash64("SourceFile", "LineNo").cast("string"))
+        cond = (value == side["_lk"]) & lines[feed_col].isNotNull() & (
             side["_since"].isNull() | (side["_since"] <= lines[DAY]))
         lines = lines.join(side, cond, "left").drop("_lk", "_since")
     price, pct, qty = F.col("dim_Price"), F.col("dim_DiscountPercentage"), F.col("QuantitySold")
-    raw_total = gross_sales(price, qty)
-    raw_discount = discount_amount(price, pct, qty, basis)
-    raw_net = net_sales(price, qty, pct, basis)
-    out = lines.select(
+    measures = {"TotalSales": gross_sales(price, qty), "DiscountAmount": discount_amount(price, pct, qty, basis),
+                "NetSales": net_sales(price, qty, pct, basis)}
+    reasons = [F.when(raw.isNotNull() & to_money(raw).isNull(), F.lit(f"{name}_out_of_range"))
+               for name, raw in measures.items()]
+    return lines.select(
         "SourceFile", "LineNo", DAY, *FACT_KEY_COLUMNS, "QuantitySold",
-        to_money(raw_total).alias("TotalSales"), to_money(raw_discount).alias("DiscountAmount"),
-        to_money(raw_net).alias("NetSales"),
-        ((raw_total.isNotNull() & to_money(raw_total).isNull())
-         | (raw_discount.isNotNull() & to_money(raw_discount).isNull())
-         | (raw_net.isNotNull() & to_money(raw_net).isNull())).alias("overflow"))
-    return out
+        *[to_money(raw).alias(name) for name, raw in measures.items()],
+        F.filter(F.array(*reasons), lambda r: r.isNotNull()).alias("out_of_range"))
 
 
 def load_facts(candidates: DataFrame, existing: DataFrame, multi_day: bool = True,
@@ -205,14 +206,11 @@ def load_facts(candidates: DataFrame, existing: DataFrame, multi_day: bool = Tru
     list bounded by the calendar span of the batch; Parquet statistics then
     skip the row groups of other dates.
     """
-    fits = candidates.where(~F.col("overflow"))
-    rejects = (candidates.where(F.col("overflow"))
-               .select(F.lit(SALES_FACT.name).alias("table_name"), F.lit("measure_overflow").alias("reason"),
-                       "SourceFile", "LineNo", F.lit(None).cast("string").alias("key_value"), DAY))
+    fits = F.size("out_of_range") == 0
     all_known = F.lit(True)
     for k in FACT_KEY_COLUMNS:
         all_known = all_known & F.col(k).isNotNull()
-    known = fits if null_safe else fits.where(all_known)
+    known = candidates if null_safe else candidates.where(all_known)
     time_ids = [r[0] for r in known.select("TimeID").distinct().collect()]
     dated = F.col("TimeID").isin([t for t in time_ids if t is not None])
     if null_safe and None in time_ids:
@@ -226,18 +224,20 @@ def load_facts(candidates: DataFrame, existing: DataFrame, multi_day: bool = Tru
         cond = cond & c
     kept = known.join(existing_keys, cond, "left_anti")
     if multi_day:
-        first_day = kept.groupBy(*FACT_KEY_COLUMNS).agg(F.min(DAY).alias("_first")).select(
+        first_day = kept.where(fits).groupBy(*FACT_KEY_COLUMNS).agg(F.min(DAY).alias("_first")).select(
             *[F.col(k).alias(f"_e_{k}") for k in FACT_KEY_COLUMNS], "_first")
-        kept = (kept.join(first_day, [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in FACT_KEY_COLUMNS])
-                .where(F.col(DAY).eqNullSafe(F.col("_first")))
+        kept = (kept.join(first_day, [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in FACT_KEY_COLUMNS], "left")
+                .where(F.col("_first").isNull() | (F.col(DAY) <= F.col("_first")))
                 .drop("_first", *[f"_e_{k}" for k in FACT_KEY_COLUMNS]))
     line = ["SourceFile", "LineNo", DAY]
     kept_lines = kept.select(*[F.col(c).alias(f"_l_{c}") for c in line]).distinct()
     skipped = known.join(kept_lines, [F.col(c).eqNullSafe(F.col(f"_l_{c}")) for c in line], "left_anti")
-    to_add = kept if null_safe else kept.unionByName(fits.where(~all_known))
+    due = kept if null_safe else kept.unionByName(candidates.where(~all_known))
+    rejects = due.select(F.lit(SALES_FACT.name).alias("table_name"), F.explode("out_of_range").alias("reason"),
+                         "SourceFile", "LineNo", F.lit(None).cast("string").alias("key_value"), DAY)
     order = [DAY, *FACT_KEY_COLUMNS, "QuantitySold", "TotalSales", "DiscountAmount", "NetSales",
              "SourceFile", "LineNo"]
-    numbered = assign_surrogate_keys(to_add, SALES_FACT.surrogate_key, order,
+    numbered = assign_surrogate_keys(due.where(fits), SALES_FACT.surrogate_key, order,
                                      max_key_of(existing, SALES_FACT.surrogate_key))
     new_rows = numbered.select(*SALES_FACT.column_names, DAY)
     return LoadResult(SALES_FACT.name, new_rows, rejects, skipped)

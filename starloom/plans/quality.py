@@ -13,6 +13,7 @@ from starloom.operators.integrity import declared_limit_violations as table_limi
 from starloom.operators.integrity import key_violations, orphan_keys
 from starloom.schema import DIMENSIONS, SALES_FACT
 from starloom.session import run_folder
+from starloom.sources import fs
 from starloom.sources.tables import TableSet
 
 
@@ -44,24 +45,26 @@ def export_fact_partitioned(fact: DataFrame, date_dim: DataFrame, target: str) -
     Facts with a NULL or unmatched TimeID go to the partition with NULL year and
     month. Rows are range-partitioned by (year, month, SalesID) first, so a busy
     month is split over several writers instead of landing in one task, and
-    each partition folder gets few, large files. Partitions present in this
-    export are replaced as a whole (dynamic partition overwrite); others stay.
+    each partition folder gets few, large files. Every export is a new version
+    beside the last; readers switch to it once Spark has committed all of it.
     """
     dated = fact.join(F.broadcast(date_dim.select("TimeID", "Date")), "TimeID", "left")
     rows = dated.select(*SALES_FACT.column_names, F.year("Date").alias("year"), F.month("Date").alias("month"))
-    spark = fact.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (rows.repartitionByRange("year", "month", "SalesID")
-         .write.mode("overwrite").partitionBy("year", "month").parquet(target))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    versions = fs.list_dirs(fact.sparkSession, target)
+    number = max((int(v.split("-")[1]) for v in versions), default=0) + 1
+    (rows.repartitionByRange("year", "month", "SalesID")
+     .write.partitionBy("year", "month").parquet(f"{target}/version-{number:06d}"))
+
+
+def read_fact_export(spark, target: str) -> DataFrame:
+    """The newest complete export under ``target``."""
+    newest = max(fs.glob(spark, f"{target}/version-*/_SUCCESS"))
+    return spark.read.parquet(newest.removesuffix("/_SUCCESS"))
 
 
 def partition_summary(spark, target: str) -> DataFrame:
     """Rows and net sales per (year, month) partition of an exported fact."""
-    exported = spark.read.parquet(target)
+    exported = read_fact_export(spark, target)
     return exported.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("NetSales").cast("decimal(20,2)").alias("net_sales"))
 

@@ -33,8 +33,10 @@ from pyspark.sql import types as T
 from starloom.functions import business_day
 from starloom.plans.loads import (
     DAY, REJECTS_SCHEMA, REJECTS_TABLE, LoadResult, fact_candidates, load_dimension, load_facts,
+    with_batch_day,
 )
-from starloom.schema import DIMENSIONS, SALES_FACT, STAGING_SCHEMA, STAGING_TABLE
+from starloom.schema import DIMENSIONS, FACT_KEYS, SALES_FACT, STAGING_SCHEMA, STAGING_TABLE
+from starloom.sources.csv import counted, read_landed_csv
 from starloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -181,7 +183,7 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, segment: str, days: list[
         results = dict(zip([s.name for s in DIMENSIONS], pool.map(load_one, DIMENSIONS)))
     candidates = fact_candidates(batch, before, {n: r.new_rows for n, r in results.items()}, basis)
     candidates = candidates.checkpoint(eager=True)
-    fact = load_facts(candidates, warehouse.read(SALES_FACT.name, exclude_segment=segment), len(days) != 1,
+    fact = load_facts(candidates, warehouse.read(SALES_FACT.name, exclude_segment=segment), len(days) > 1,
                       null_safe=null_safe)
     _write_result(warehouse, fact, segment, days)
     results[SALES_FACT.name] = fact
@@ -217,6 +219,29 @@ def daily_refresh(warehouse: Warehouse, feed: DataFrame, day: dt.date | None = N
         "table_name", F.coalesce("rows_inserted", F.lit(0)).cast("long").alias("rows_inserted"))
 
 
+def load_csv_folder(warehouse: Warehouse, folder: str, segment: str = "csv-folder") -> int:
+    """Stage all CSV sales files under ``folder`` and load them as one batch; returns the staged row count.
+
+    Missing warehouse tables are created first, so this also sets up a new installation.
+    """
+    warehouse.create_tables()
+    if warehouse.find_segment(STAGING_TABLE, segment) is None:
+        warehouse.replace(STAGING_TABLE, read_landed_csv(warehouse.spark, folder), segment)
+    batch = warehouse.find_segment(STAGING_TABLE, segment)
+    staged = counted(batch, f"lines staged from {folder}")
+    load_batch(warehouse, with_batch_day(batch), segment, [])
+    return staged
+
+
+def facts_by_natural_key(warehouse: Warehouse) -> DataFrame:
+    """The loaded facts with each surrogate key replaced by its dimension's natural key."""
+    facts = warehouse.read(SALES_FACT.name)
+    for key, spec, feed_column in FACT_KEYS:
+        names = warehouse.read(spec.name).select(key, F.col(spec.natural_key[0]).alias(feed_column))
+        facts = facts.join(names, key, "left")
+    return facts.select(*[c for _, _, c in FACT_KEYS], "QuantitySold", "TotalSales", "DiscountAmount", "NetSales")
+
+
 def _steps(warehouse: Warehouse, table: str) -> dict[str, list[dt.date]]:
     """The business days of each step in the plan or among the completed steps."""
     steps: dict[str, list[dt.date]] = {}

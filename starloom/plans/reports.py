@@ -58,6 +58,19 @@ def monthly_sales_by_store(fact: DataFrame, store_dim: DataFrame, date_dim: Data
         _sum_money("NetSales").alias("net_sales"))
 
 
+def like_for_like_sales(fact: DataFrame, store_dim: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """Each month's net sales against the year before, over stores that sold in both months."""
+    monthly = (fact.join(store_dim.select("StoreID"), "StoreID", "left_semi").join(_dates(date_dim, "Date"), "TimeID")
+               .groupBy("StoreID", F.year("Date").alias("year"), F.month("Date").alias("month"))
+               .agg(_sum_money("NetSales").alias("net")))
+    year_before = monthly.select("StoreID", (F.col("year") + 1).alias("year"), "month", F.col("net").alias("previous"))
+    growth = (F.col("net_sales") - F.col("previous_net_sales")).cast("double")
+    return (monthly.join(year_before, ["StoreID", "year", "month"]).groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("stores"), _sum_money("net").alias("net_sales"),
+        _sum_money("previous").alias("previous_net_sales"))
+        .withColumn("growth", F.try_divide(growth, F.col("previous_net_sales").cast("double"))))
+
+
 def sales_by_payment_type_year(fact: DataFrame, payment_dim: DataFrame, date_dim: DataFrame) -> DataFrame:
     """Sales per payment type and year, with each row's share of its year's sales."""
     joined = (fact.join(F.broadcast(payment_dim.select("PaymentMethodID", "PaymentType")), "PaymentMethodID", "left")
@@ -222,6 +235,11 @@ def net_sales_by_category_year_job(spark, tables_dir):
     return net_sales_by_category_year(t["sales_fact"], t["product_dim"], t["date_dim"])
 
 
+def like_for_like_sales_job(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return like_for_like_sales(t["sales_fact"], t["store_dim"], t["date_dim"])
+
+
 def monthly_sales_by_store_job(spark, tables_dir):
     t = _t(spark, tables_dir)
     return monthly_sales_by_store(t["sales_fact"], t["store_dim"], t["date_dim"])

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.loads import load_dimension, with_batch_day
-from starloom.plans.merge import upsert_customers, upsert_products
+from starloom.plans.merge import merge_duplicate_customers, upsert_customers, upsert_products
 from starloom.plans.refresh import (
     _write_result, backfill, daily_refresh, latest_day, load_batch, open_warehouse, stage_batch,
 )
@@ -82,6 +82,13 @@ def load_sales_fact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read_segment(SALES_FACT.name, "whole-feed")
 
 
+def merge_duplicate_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the whole feed, then merge customers whose Emails differ only in case or surrounding spaces."""
+    wh = scratch_warehouse(spark, tables_dir, "merge-duplicate-customers")
+    load_batch(wh, _whole_feed_batch(spark, tables_dir), "whole-feed", [])
+    return merge_duplicate_customers(wh)
+
+
 def stage_feed_batch_job(spark: SparkSession, tables_dir: str, day: dt.date | None = None) -> DataFrame:
     """Stage one business day (default: the latest) into an emptied staging table."""
     wh = scratch_warehouse(spark, tables_dir, "stage-feed-batch")

@@ -76,7 +76,7 @@ PERCENT = T.DecimalType(5, 2)
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table: columns, keys and the limits a relational target enforces."""
+    """A warehouse table: columns, keys, limits, and the values of omitted columns."""
 
     name: str
     columns: list[tuple[str, T.DataType]]
@@ -84,6 +84,7 @@ class TableSpec:
     natural_key: list[str] = field(default_factory=list)
     max_length: dict[str, int] = field(default_factory=dict)
     required: list[str] = field(default_factory=list)
+    defaults: dict[str, object] = field(default_factory=dict)
 
     @property
     def schema(self) -> T.StructType:
@@ -130,6 +131,7 @@ DATE_DIM = TableSpec(
     natural_key=["Date"],
     max_length={"DayOfWeek": 15, "Month": 9, "Quarter": 2},
     required=["Date"],
+    defaults={"IsHoliday": False},
 )
 STORE_DIM = TableSpec(
     "store_dim",
@@ -156,6 +158,7 @@ PROMOTION_DIM = TableSpec(
     natural_key=["PromotionName"],
     max_length={"PromotionName": 100, "PromotionType": 50},
     required=["PromotionName"],
+    defaults={"IsActivePromotion": True},
 )
 SALES_FACT = TableSpec(
     "sales_fact",

@@ -13,8 +13,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.schema import FEED_COLUMNS, FEED_SCHEMA
+from starloom.schema import FEED_COLUMNS, FEED_SCHEMA, LANDED_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +44,26 @@ def read_feed_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).options(**opts).csv(path)
 
 
+def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV feed files under ``path`` as landed lines, ready for staging and loading.
+
+    ``SourceFile`` is the file's name (or its folder's, if Spark wrote the file
+    as a folder of parts), ``LineNo`` counts the lines of a file from 1, and
+    ``IngestedAt`` is the file's modification time in UTC.
+    """
+    # A file with quoted line breaks is read by one task, so its lines have consecutive ids.
+    name = F.regexp_extract(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))),
+                            r"([^/=]+)(?:/part-[^/]*)?$", 1)
+    seconds = F.unix_micros("_metadata.file_modification_time") / 1_000_000
+    landed = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    lines = read_feed_csv(spark, path).select(
+        "*", name.alias("SourceFile"), F.col("_metadata.file_path").alias("_path"), landed.alias("IngestedAt"),
+        F.monotonically_increasing_id().alias("_id"))
+    first = lines.groupBy("_path").agg(F.min("_id").alias("_first"))
+    return (lines.join(first, "_path").withColumn("LineNo", (F.col("_id") - F.col("_first") + 1).cast("int"))
+            .select(*LANDED_COLUMNS))
+
+
 def write_feed_csv(feed: DataFrame, folder: str, by: str = "SourceFile", **options: str) -> None:
     """Write the 30 source fields as one headed CSV file per ``by`` value, in ``folder/<by>=<value>/``."""
     opts = {**CSV_OPTIONS, **WRITE_OPTIONS, **options}
@@ -57,4 +78,4 @@ def counted(df: DataFrame, what: str) -> int:
     return n
 
 
-__all__ = ["read_feed_csv", "write_feed_csv", "counted", "CSV_OPTIONS"]
+__all__ = ["read_feed_csv", "read_landed_csv", "write_feed_csv", "counted", "CSV_OPTIONS"]

@@ -27,6 +27,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.schema import TABLES
@@ -93,6 +94,13 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_seed(self, name: str) -> DataFrame:
+        """The table as the warehouse started with it; empty without a seed."""
+        path = f"{self.seed}/{name}.parquet"
+        if not self.seed or not fs.exists(self.spark, path):
+            return self.spark.createDataFrame([], self.schema(name))
+        return self.spark.read.schema(self.schema(name)).parquet(path)
+
     def has_segment(self, name: str, segment: str) -> bool:
         """Whether a segment was ever committed, also before the table was compacted or replaced."""
         return any(segment in self._committed_segments(name, gen) for gen in self._generations(name))
@@ -120,8 +128,14 @@ class Warehouse:
         return f"{self._table_dir(name)}/gen-{gen:05d}/seg-{segment}~{uuid.uuid4().hex[:12]}"
 
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
-        schema = self.schema(name)
-        return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        """``df`` in the table's shape; an omitted column takes its declared default, or NULL if it may be NULL."""
+        spec = TABLES.get(name)
+        omitted = [f for f in self.schema(name).fields if f.name not in df.columns] if spec else []
+        missing = {spec.surrogate_key, *spec.required} & {f.name for f in omitted} if spec else None
+        if missing:
+            raise ValueError(f"{name} needs a value for {sorted(missing)}")
+        df = df.withColumns({f.name: F.lit(spec.defaults.get(f.name)) for f in omitted})
+        return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in self.schema(name).fields])
 
     def append(self, name: str, df: DataFrame, segment: str | None = None) -> bool:
         """Add ``df`` to the table as one segment; returns False when it was already committed."""

@@ -129,7 +129,7 @@ def test_edge_lines(spark):
     assert (cand[2].TotalSales, cand[2].DiscountAmount, cand[2].NetSales) == (
         Decimal("6172.50"), Decimal("373.31"), Decimal("5799.19"))
     assert (cand[3].TotalSales, cand[3].DiscountAmount, cand[3].NetSales) == (None, None, None)
-    assert cand[4].overflow
+    assert cand[4].out_of_range == ["TotalSales_out_of_range", "NetSales_out_of_range"]
     assert (cand[5].QuantitySold, cand[5].TotalSales, cand[5].DiscountAmount, cand[5].NetSales) == (
         None, None, Decimal("154.52"), None)
     assert (cand[6].PromotionID, cand[6].DiscountAmount, cand[6].NetSales) == (None, None, None)
@@ -139,8 +139,8 @@ def test_edge_lines(spark):
     stores = [r.StoreName for r in wh.read("store_dim").collect()]
     assert "S" * 51 not in stores
     rejects = {(r.table_name, r.reason, r.LineNo) for r in wh.read("load_rejects").collect()}
-    assert ("store_dim", "store_name_too_long", 7) in rejects
-    assert ("sales_fact", "measure_overflow", 4) in rejects
+    assert ("store_dim", "StoreName_too_long", 7) in rejects
+    assert ("sales_fact", "TotalSales_out_of_range", 4) in rejects
     assert wh.read("sales_fact").count() == 7
 
 

@@ -8,7 +8,8 @@ from starloom.plans.sql import available, result_sql
 from tests.compare import assert_same, duck
 
 MODULES = ["starloom.plans.reports", "starloom.plans.customers", "starloom.plans.feed_audit",
-           "starloom.plans.quality", "starloom.plans.approx", "starloom.plans.warehouse_jobs"]
+           "starloom.plans.quality", "starloom.plans.approx", "starloom.plans.monitoring",
+           "starloom.plans.warehouse_jobs"]
 
 
 def job_for(name):
