@@ -79,7 +79,7 @@ def load_sales_fact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the six dimensions from the whole feed, then append its facts; returns the appended facts."""
     wh = scratch_warehouse(spark, tables_dir, "load-sales-fact")
     load_batch(wh, _whole_feed_batch(spark, tables_dir), "whole-feed", [])
-    return wh.read_segment(SALES_FACT.name, "whole-feed")
+    return wh.find_segment(SALES_FACT.name, "whole-feed")
 
 
 def merge_duplicate_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
