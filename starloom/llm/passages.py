@@ -188,10 +188,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     up in the same text. NULL, empty and short texts have no passages.
     """
     every = saved(seeds(docs), "seeds")
-    first = every.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
+    # Written, so that both sides of the join come straight from a shuffle and Spark can split a very common seed.
+    first = saved(every.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
+                  .where("n > 1").drop("n"), "repeated-seeds")
     # Within one text, matches closer than a passage are stutter, not a passage repeated.
     later = (F.col("doc_id") > F.col("first.doc_id")) | (F.col("at") >= F.col("first.at") + LEAST_WORDS)
-    matches = every.join(first.where("n > 1"), "seed").where(later).select(
+    matches = every.join(first, "seed").where(later).select(
         "doc_id", F.col("first.doc_id").alias("source_id"), "at", F.col("first.at").alias("from"))
     found = saved(matches.groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("at", "from")).alias("matches"))
                   .mapInArrow(_chain_rows, "doc_id long, source_id long, start int, size int, source_start int, "
