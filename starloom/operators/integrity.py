@@ -6,10 +6,16 @@ each rule is a query: an empty result means the table is clean.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.schema import FACT_KEYS, TableSpec
+from starloom.session import ensure_checkpoint_dir
+
+#: Most missing ids sent to every task; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def limit_reasons(spec: TableSpec, source_columns: dict[str, str] | None = None,
@@ -70,15 +76,23 @@ def key_violations(table: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def orphan_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """``(SalesID, column_name, missing_id)`` for non-NULL fact keys absent from their dimension."""
-    out = None
-    for key, spec, _ in FACT_KEYS:
-        ids = dims[spec.name].select(F.col(spec.surrogate_key).alias("_id"))
-        orphans = (fact.where(F.col(key).isNotNull())
-                   .join(ids, F.col(key) == F.col("_id"), "left_anti")
-                   .select("SalesID", F.lit(key).alias("column_name"), F.col(key).alias("missing_id")))
-        out = orphans if out is None else out.unionByName(orphans)
-    return out
+    """``(SalesID, column_name, missing_id)`` for non-NULL fact keys absent from their dimension.
+
+    The distinct keys of all columns come from one scan of the fact and are
+    compared with the dimensions; a second scan finds the sales of missing ones.
+    """
+    ids = ["column_name", "missing_id"]
+    keys = fact.select("SalesID", F.inline(F.array(*[
+        F.struct(F.lit(key).alias("column_name"), F.col(key).alias("missing_id")) for key, _, _ in FACT_KEYS])))
+    keys = keys.where(F.col("missing_id").isNotNull())
+    known = reduce(DataFrame.unionByName, [
+        dims[spec.name].select(F.lit(key).alias("column_name"), F.col(spec.surrogate_key).alias("missing_id"))
+        for key, spec, _ in FACT_KEYS])
+    ensure_checkpoint_dir(fact.sparkSession)
+    missing = keys.select(*ids).distinct().join(known, ids, "left_anti").checkpoint()
+    if missing.count() <= BROADCAST_IDS:
+        missing = F.broadcast(missing)
+    return keys.join(missing, ids).select("SalesID", *ids)
 
 
 def provider_conflicts(lines: DataFrame, payment_dim: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from starloom.operators.integrity import limit_reasons
 from starloom.operators.keys import assign_surrogate_keys, max_key_of
 from starloom.plans.loads import REJECTS_TABLE
 from starloom.schema import CUSTOMER_DIM, PRODUCT_DIM, PROMOTION_DIM, SALES_FACT, TableSpec
+from starloom.session import ensure_checkpoint_dir
 from starloom.sources.warehouse import Warehouse
 
 RECENCY = ["PurchaseDate", "IngestedAt", "SourceFile", "LineNo"]
@@ -29,6 +30,8 @@ RECENCY = ["PurchaseDate", "IngestedAt", "SourceFile", "LineNo"]
 
 def _merge(latest: DataFrame, existing: DataFrame, spec: TableSpec) -> DataFrame:
     key, sid = spec.natural_key[0], spec.surrogate_key
+    ensure_checkpoint_dir(existing.sparkSession)
+    latest = latest.checkpoint()  # read three times below; the feed is aggregated once
     matched = (existing.select(sid, key)
                .join(latest, key, "inner")
                .select(*spec.column_names))

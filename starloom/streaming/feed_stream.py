@@ -11,14 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starloom.functions import money, quantity
 from starloom.plans.loads import with_batch_day
@@ -79,57 +76,65 @@ def read_staging_log(spark: SparkSession, log_dir: str) -> DataFrame:
 
 # -- deduplication -----------------------------------------------------------------------
 
-DEDUP_STATE = T.StructType([T.StructField("first_landed", T.TimestampNTZType())])
+DEDUPED_TABLE = "deduped_feed_lines"
 
 
-def _dedup_lines(window: dt.timedelta):
-    def keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        first = state.get[0] if state.exists else None
-        frames = list(batches)
-        rows = pd.concat(frames, ignore_index=True).sort_values("IngestedAt", kind="stable")
-        keep = []
-        for i, landed in enumerate(rows["IngestedAt"]):
-            landed = landed.to_pydatetime() if hasattr(landed, "to_pydatetime") else landed
-            if first is None or landed > first + window:
-                first = landed
-                keep.append(i)
-        state.update((first,))
-        expire_ms = int((pd.Timestamp(first) + window).value // 1_000_000) + 1
-        state.setTimeoutTimestamp(expire_ms)
-        if keep:
-            yield rows.iloc[keep][LANDED_COLUMNS]
-    return keep_first
-
-
-def run_dedup_feed_lines(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                         window_days: int = 14, max_files_per_trigger: int | None = None) -> None:
+def run_dedup_feed_lines(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
+                         window_days: int = 14, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the first landing of each file line; drop copies landing within ``window_days`` of it.
 
-    A copy landing later than that is kept as a new first landing. Lines may
-    arrive out of order by as much as ``window_days``. The state per line is one
-    timestamp, removed once no copy of it can count any more.
+    A copy landing later than that is kept as a new first landing. Each
+    micro-batch is compared with the lines kept up to ``window_days`` around it
+    and appended to the warehouse at ``root``; no line is too late to be kept.
+    Returns all lines kept so far.
     """
-    _run(_dedup_writer(spark, landing_dir, out_dir, checkpoint_dir, window_days, max_files_per_trigger))
+    wh, writer = _dedup_writer(spark, landing_dir, root, checkpoint_dir, window_days, max_files_per_trigger)
+    _run(writer)
+    return wh.read(DEDUPED_TABLE)
 
 
-def start_dedup_feed_lines(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+def start_dedup_feed_lines(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
                            window_days: int = 14, every: str = "1 minute") -> StreamingQuery:
     """:func:`run_dedup_feed_lines`, running continuously."""
-    return _start(_dedup_writer(spark, landing_dir, out_dir, checkpoint_dir, window_days), every)
+    return _start(_dedup_writer(spark, landing_dir, root, checkpoint_dir, window_days)[1], every)
+
+
+def first_landings(lines: DataFrame, kept: DataFrame, window_days: int) -> DataFrame:
+    """The rows of ``lines`` that are no copy of a kept line, or of each other, within ``window_days``."""
+    line, window = ["SourceFile", "LineNo"], F.make_dt_interval(F.lit(window_days))
+    rest = [c for c in LANDED_COLUMNS if c not in (*line, "IngestedAt")]
+    landings = (lines.groupBy(*line, "IngestedAt").agg(F.min(F.struct(*rest)).alias("row"))
+                .groupBy(*line).agg(F.array_sort(F.collect_list(F.struct("IngestedAt", "row"))).alias("landings")))
+    before = kept.groupBy(*line).agg(F.collect_set("IngestedAt").alias("before"))
+    known = F.coalesce("before", F.array().cast("array<timestamp_ntz>"))
+
+    def keep(times, landing):
+        at = landing["IngestedAt"]
+        copy = F.exists(times, lambda t: (at <= t + window) & (t <= at + window))
+        return F.when(copy, times).otherwise(F.array_append(times, at))
+
+    fresh = F.array_except(F.aggregate("landings", known, keep), known)
+    return (landings.join(before, line, "left").withColumn("fresh", fresh)
+            .select(*line, F.inline(F.filter("landings", lambda x: F.array_contains("fresh", x["IngestedAt"]))))
+            .select(*line, "IngestedAt", "row.*").select(*LANDED_COLUMNS))
 
 
-def _dedup_writer(spark, landing_dir, out_dir, checkpoint_dir, window_days, max_files_per_trigger=None):
+def _dedup_writer(spark, landing_dir, root, checkpoint_dir, window_days, max_files_per_trigger=None):
+    wh = Warehouse(spark, root, schemas={DEDUPED_TABLE: LANDED_SCHEMA})
     window = dt.timedelta(days=window_days)
-    stream = (read_landed(spark, landing_dir, max_files_per_trigger).select(*LANDED_COLUMNS)
-              .withColumn("_event", F.col("IngestedAt").cast("timestamp"))
-              .withWatermark("_event", f"{window_days} days"))
-    kept = stream.groupBy("SourceFile", "LineNo").applyInPandasWithState(
-        _dedup_lines(window), LANDED_SCHEMA, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return (kept.writeStream.format("parquet").option("path", out_dir)
-            .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+
+    def keep_first(batch: DataFrame, batch_id: int) -> None:
+        segment = f"{_stream_id(checkpoint_dir)}-{batch_id}"
+        earliest, latest = batch.agg(F.min("IngestedAt"), F.max("IngestedAt")).first()
+        if earliest is None:
+            return
+        near = wh.read(DEDUPED_TABLE, exclude_segment=segment).where(
+            F.col("IngestedAt").between(F.lit(str(earliest - window)).cast("timestamp_ntz"),
+                                        F.lit(str(latest + window)).cast("timestamp_ntz")))
+        wh.append(DEDUPED_TABLE, first_landings(batch, near, window_days), segment=segment)
+
+    stream = read_landed(spark, landing_dir, max_files_per_trigger)
+    return wh, stream.writeStream.foreachBatch(keep_first).option("checkpointLocation", checkpoint_dir)
 
 
 # -- running aggregates into versioned updates ---------------------------------------------
@@ -292,7 +297,7 @@ def _facts_writer(spark, landing_dir, warehouse, checkpoint_dir, max_files_per_t
 
 
 __all__ = [
-    "read_landed", "read_staging_log", "latest_versions", "open_warehouse",
+    "read_landed", "read_staging_log", "first_landings", "latest_versions", "open_warehouse",
     "run_feed_to_staging", "run_dedup_feed_lines", "run_daily_net_sales", "run_hourly_landing_counts",
     "run_new_customers", "run_fact_load",
     "start_feed_to_staging", "start_dedup_feed_lines", "start_daily_net_sales", "start_hourly_landing_counts",

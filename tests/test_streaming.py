@@ -31,12 +31,43 @@ def test_dedup_window_and_restart(spark):
     fs.run_dedup_feed_lines(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", max_files_per_trigger=1)
     landed(spark, again).coalesce(1).write.parquet(f"{root}/landing/w2")
     landed(spark, late).coalesce(1).write.parquet(f"{root}/landing/w3")
-    fs.run_dedup_feed_lines(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", max_files_per_trigger=1)
-    kept = sorted((r.SourceFile, r.LineNo, r.IngestedAt) for r in fs.read_staging_log(spark, f"{root}/out").collect())
+    out = fs.run_dedup_feed_lines(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt", max_files_per_trigger=1)
+    kept = sorted((r.SourceFile, r.LineNo, r.IngestedAt) for r in out.collect())
     assert kept == [("f1.csv", 1, t0), ("f1.csv", 1, t0 + dt.timedelta(days=20)), ("f1.csv", 2, t0),
                     ("f2.csv", 1, t0 + dt.timedelta(days=20))]
 
 
+def test_dedup_keeps_lines_landing_out_of_order(spark):
+    root = tempfile.mkdtemp(prefix="starloom-stream-")
+    t0, day = dt.datetime(2025, 11, 30, 3, 0), dt.date(2025, 11, 1)
+    landings = [[("b.csv", 1, t0)],
+                [("a.csv", 1, t0 - dt.timedelta(days=40)), ("b.csv", 1, t0 - dt.timedelta(days=2))],
+                [("a.csv", 1, t0 - dt.timedelta(days=40 - n)) for n in (0, 0, 14, 15, 20)]]
+    for i, lines in enumerate(landings):
+        landed(spark, [(*line, day, "$1", "1 unit") for line in lines]).write.parquet(f"{root}/landing/w{i}")
+        out = fs.run_dedup_feed_lines(spark, f"{root}/landing", f"{root}/out", f"{root}/ckpt")
+    assert sorted((r.SourceFile, r.IngestedAt) for r in out.collect()) == [
+        ("a.csv", t0 - dt.timedelta(days=40)), ("a.csv", t0 - dt.timedelta(days=25)), ("b.csv", t0)]
+
+
+def test_facts_load_once_with_their_own_customers(spark):
+    root = tempfile.mkdtemp(prefix="starloom-stream-")
+    t0, day = dt.datetime(2025, 11, 2, 3, 0), dt.date(2025, 11, 1)
+    warehouse = fs.open_warehouse(spark, f"{root}/warehouse")
+    for i, numbers in enumerate([(1, 2, 3), (3, 4), ()]):
+        if numbers:
+            lines = landed(spark, [("sales_20251101_r01.csv", n, t0, day, "$1", f"{n} units") for n in numbers])
+            lines = lines.withColumns({c: F.lit(v) for c, v in [
+                ("ProductName", "Lamp"), ("Price", "$2.50"), ("PaymentType", "Cash"), ("PromotionName", "Spring"),
+                ("DiscountPercentage", "10")]})
+            lines.select(*LANDED_SCHEMA.fieldNames()).write.parquet(f"{root}/landing/w{i}")
+        facts = fs.run_fact_load(spark, f"{root}/landing", warehouse, f"{root}/ckpt")
+    sales = facts.join(warehouse.read("customer_dim"), "CustomerID").select("Email", "QuantitySold", "TotalSales")
+    assert sorted((r.Email, r.QuantitySold, float(r.TotalSales)) for r in sales.collect()) == [
+        (f"{n}@x.com", n, 2.5 * n) for n in (1, 2, 3, 4)]
+    assert facts.count() == facts.select("SalesID").distinct().count() == 4
+
+
 def test_daily_net_sales_drops_lines_over_thirty_days_late(spark):
     root = tempfile.mkdtemp(prefix="starloom-stream-")
     t0 = dt.datetime(2025, 12, 1, 3, 0)
