@@ -1,15 +1,15 @@
 """N-gram Jaccard join: documents whose sets of five-word shingles are at least 80 % alike.
 
-Documents with the same shingles are copies; one stands for all. Each remaining
+Documents with the same shingles are copies; one text stands for all. Each
 text gets a MinHash signature, and texts that agree on one of its bands share a
-bucket. Comparing all pairs of a bucket would grow with its square. Instead the
-bucket's most central text is compared with the others. Buckets whose texts do
-not all belong together by then go on with their next central text, until a
-round links nothing new.
-
-A candidate pair is judged step by step on more and more signature values. It is
-dropped once the chance that its similarity reaches the threshold, given the
-matches so far, falls below a tolerance. The rest is verified on the exact sets.
+bucket. All texts of a bucket are compared, except with those they already
+belong together with, so whether two texts meet never depends on a third.
+Large buckets are dealt into blocks, in which every two of their texts meet.
+
+This first comparison is judged step by step on more and more signature values.
+A pair is dropped once the chance that its similarity reaches the threshold,
+given the matches so far, falls below a tolerance. Texts that belong together by
+then are compared again, each with each, on their exact sets.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.texts import ASCII_SPACE, bounded_broadcast, mixed, saved, slices, split, windows
@@ -33,6 +33,10 @@ BANDS, ROWS = 40, 6
 #: Signature values compared per step, and the chance below which a pair is dropped.
 STEP, TOLERANCE = 40, 1e-6
 BROADCAST_IDS = 4_000_000
+#: Texts in a part of a group that is compared in blocks: about the first number, and never many more than the second.
+PART_TEXTS = 100, 1000
+#: Shingles in such a part, about.
+PART_SHINGLES = 2_000_000
 
 _SEEDS = np.random.default_rng(23).integers(1 << 62, size=(2, BANDS * ROWS), dtype=np.uint64) | np.uint64(1)
 
@@ -60,6 +64,11 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return mixed(best)
 
 
+def digest(shingles: np.ndarray) -> int:
+    """One number that stands for a set of shingles; 0 for none."""
+    return int(mixed(np.cumsum(mixed(shingles))[-1:] + np.uint64(len(shingles))).view(np.int64)[0]) if len(shingles) else 0
+
+
 def sketches(docs: DataFrame) -> DataFrame:
     """``doc_id``, a ``digest`` of its shingles, its ``bands`` and the 16-bit ``signature`` values."""
     def run(batches):
@@ -72,9 +81,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                     if key not in seen:
                         values = signature(shingles)
                         bands = mixed((values.reshape(BANDS, ROWS) * odd).sum(1) + np.arange(BANDS, dtype=np.uint64))
-                        digest = mixed(np.cumsum(mixed(shingles))[-1:] + np.uint64(len(shingles)))
-                        seen[key] = (int(digest.view(np.int64)[0]) if len(digest) else 0, bands.view(np.int64),
-                                     values.astype(np.uint16).tobytes())
+                        seen[key] = digest(shingles), bands.view(np.int64), values.astype(np.uint16).tobytes()
                     rows.append(seen[key])
                 digests, bands, values = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
@@ -101,49 +108,142 @@ def least_matches(compared: int, threshold: float, tolerance: float) -> int:
     return compared
 
 
-def likely_pairs(pairs: DataFrame, texts: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    """The pairs (``a``, ``b``) that survive the step-by-step comparison of their signatures."""
-    def run(batches):
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(len(batch), -1)
-                           for i in (2, 3))
-            alive, matches = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-            for end in range(STEP, BANDS * ROWS + 1, STEP):
-                matches[alive] += (left[alive, end - STEP:end] == right[alive, end - STEP:end]).sum(1)
-                alive = alive[matches[alive] >= least_matches(end, threshold, tolerance)]
-            yield batch.select([0, 1]).take(pa.array(alive))
+def spanning_links(n: int, alike) -> np.ndarray:
+    """For each of ``n`` texts one that it is linked to, or itself; together they connect all that are connected.
+
+    ``alike(i, others)`` selects those of ``others`` that are similar to ``i``.
+    """
+    parent, left = np.arange(n), np.ones(n, bool)
+    for start in range(n):
+        queue = [start] if left[start] else []
+        left[start] = False
+        while queue:
+            i, others = queue.pop(), np.flatnonzero(left)
+            if not len(others):
+                return parent
+            new = alike(i, others)
+            left[new], parent[new] = False, i
+            queue.extend(new)
+    return parent
+
+
+def dealt(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` (of a ``group`` and a ``node``) in blocks ``low``, ``high`` in which every two of a group meet.
+
+    ``groups`` has the number of ``parts`` each group is dealt into; a block holds two parts, or one alone.
+    """
+    part = F.pmod(F.xxhash64("node", F.lit("part")), "parts").cast("int")
+    return (rows.join(groups, "group").withColumn("part", part)
+            .withColumn("_beside", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumns({"low": F.least("part", "_beside"), "high": F.greatest("part", "_beside")})
+            .drop("parts", "_beside"))
 
-    side = lambda end: texts.select(F.col("doc_id").alias(end), F.col("signature").alias(f"signature_{end}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "signature_a", "signature_b").mapInArrow(
-        run, "a long, b long")
 
+def parts(n) -> Column:
+    """Parts for a group of ``n`` texts: small ones that share out the work, few enough not to repeat texts too often."""
+    return F.greatest(F.least(F.ceil(n / PART_TEXTS[0]), F.lit(8)), F.ceil(n / PART_TEXTS[1])).cast("int")
 
-def verified(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose exact shingle sets are alike enough."""
+
+def likely_links(texts: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """Links (``a``, ``b``) that connect all texts whose signatures are alike enough in a common bucket."""
     def run(batches):
+        least = {end: least_matches(end, threshold, tolerance) for end in range(STEP, BANDS * ROWS + 1, STEP)}
         for batch in batches:
-            for part, texts in slices(batch):
+            a, b = [], []
+            for members in batch.column(0):
+                nodes = members.values.field("node").to_numpy()
+                values = np.frombuffer(b"".join(members.values.field("signature").to_pylist()), np.uint16).reshape(
+                    len(nodes), -1)
+
+                def alike(i, others):
+                    matches = np.zeros(len(others), np.int64)
+                    for end, enough in least.items():
+                        matches += (values[others, end - STEP:end] == values[i, end - STEP:end]).sum(1)
+                        others, matches = others[matches >= enough], matches[matches >= enough]
+                    return others
+
+                parent = spanning_links(len(nodes), alike)
+                linked = np.flatnonzero(parent != np.arange(len(nodes)))
+                a.append(nodes[linked])
+                b.append(nodes[parent[linked]])
+            if a:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (a, b)], names=["a", "b"])
+
+    rows = texts.select(F.col("digest").alias("node"), F.explode("bands").alias("group"))
+    shared = rows.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group", parts(F.col("n")).alias("parts"))
+    # Similar texts share many buckets; those with the same texts are compared once.
+    blocks = (dealt(rows, shared).groupBy("group", "low", "high").agg(F.array_sort(F.collect_list("node")).alias("nodes"))
+              .where(F.size("nodes") > 1).select("nodes").distinct())
+    members = saved(blocks.select(F.xxhash64("nodes").alias("block"), F.explode("nodes").alias("node")), "shared-buckets")
+    return (members.join(texts.select(F.col("digest").alias("node"), "signature"), "node").groupBy("block")
+            .agg(F.collect_list(F.struct("node", "signature")).alias("members")).select("members")
+            .mapInArrow(run, "a long, b long").distinct())
+
+
+def common(sets: list[np.ndarray]) -> np.ndarray:
+    """The number of shingles that each two of the sets have in common."""
+    values, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    often = n > 1
+    shared = often[column]
+    owner, column = owner[shared], (np.cumsum(often) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(sets), len(sets)), np.float64)
+    for at in range(0, int(often.sum()), 4096):
+        a, b = np.searchsorted(column, [at, at + 4096])
+        has = np.zeros((len(sets), min(4096, int(often.sum()) - at)), np.float32)
+        has[owner[a:b], column[a:b] - at] = 1
+        both += has @ has.T
+    return both
+
+
+def verified(classes: DataFrame, texts: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """Compare each two texts of a class exactly: ``a`` and one ``b`` it is linked to, connecting all that are connected."""
+    def sets(batches):
+        for batch in batches:
+            for part, column in slices(batch):
+                found = shingle_sets(column)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).cast(pa.int64()),
-                     pa.array([s.view(np.int64) for s in shingle_sets(texts)], pa.list_(pa.int64()))],
-                    names=["doc_id", "shingles"])
+                    [pa.array([digest(s) for s in found], pa.int64()),
+                     pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], names=["node", "shingles"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(bounded_broadcast(wanted, BROADCAST_IDS), "doc_id", "left_semi")
-    sets = saved(texts.mapInArrow(run, "doc_id long, shingles array<long>"), "shingle-sets")
-    side = lambda end: sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"shingles_{end}"))
-    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(both >= threshold * (F.size("shingles_a") + F.size("shingles_b") - both)).select("a", "b"))
+    def run(batches):
+        for batch in batches:
+            out = []
+            for members in batch.column(0):
+                nodes, first = np.unique(members.values.field("node").to_numpy(), return_index=True)
+                part = members.values.field("part").to_numpy()[first]
+                shingles = members.values.field("shingles")
+                shingles = [shingles[int(i)].values.to_numpy() for i in first]
+                size, both = np.array([len(s) for s in shingles]), common(shingles)
+                alike = both >= threshold * (size[:, None] + size - both)
+                # Texts of one part meet in a block of their own.
+                alike &= (part[:, None] != part) if part.min() < part.max() else ~np.eye(len(part), dtype=bool)
+                parent = spanning_links(len(nodes), lambda i, others: others[alike[i, others]])
+                linked = np.flatnonzero(parent != np.arange(len(nodes)))
+                out.append((nodes[linked], nodes[parent[linked]]))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in zip(*out)], names=["a", "b"])
+
+    wanted = texts.join(classes, F.col("digest") == F.col("node")).select("doc_id")
+    whole = docs.select("doc_id", "text").join(bounded_broadcast(wanted, BROADCAST_IDS), "doc_id", "left_semi")
+    found = saved(whole.select("text").mapInArrow(sets, "node long, shingles array<long>"), "shingle-sets")
+    rows = found.join(classes.withColumnRenamed("component", "group"), "node")
+    groups = rows.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("shingles")).alias("size")).select(
+        "group", F.greatest(parts(F.col("n")), F.ceil(F.col("size") / PART_SHINGLES).cast("int")).alias("parts"))
+    return (dealt(rows, groups).groupBy("group", "low", "high")
+            .agg(F.collect_list(F.struct("node", "part", "shingles")).alias("members")).select("members")
+            .where(F.size("members") > 1).mapInArrow(run, "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
     """Every document's ``class_id`` (the least ``doc_id`` it is linked to, directly or through others),
     its class's ``class_size`` and its number of ``links``.
 
-    Links are the copies of a document and the similar texts it was compared
-    with; texts already known to belong together are not compared again. NULL,
-    empty and blank texts have no shingles and count as copies of each other.
+    Links are the copies of a document and the similar texts that connect it to
+    its class. NULL, empty and blank texts have no shingles and count as copies
+    of each other.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     everyone = saved(sketches(docs), "sketches")
@@ -151,43 +251,20 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance:
         F.min(F.struct("doc_id", "bands", "signature")).alias("first"), F.count(F.lit(1)).alias("copies")).select(
         "digest", "copies", "first.*"), "distinct-texts")
 
-    rows = texts.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    rows = saved(rows.join(shared, "bucket"), "shared-buckets")
-    central = rows.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    rows = rows.join(central, "doc_id").select("bucket", F.struct("weight", "doc_id").alias("text"),
-                                               F.col("doc_id").alias("component"))
-    links = None
-    while True:
-        hubs = rows.groupBy("bucket").agg(
-            F.max(F.struct("text", "component")).alias("hub"), F.min("component").alias("least"),
-            F.max("component").alias("most")).where("least < most").select("bucket", "hub")
-        rows = saved(rows.join(hubs, "bucket").where(F.col("text") < F.col("hub.text")), "open-buckets")
-        pairs = rows.where("component <> hub.component").select(
-            F.least("text.doc_id", "hub.text.doc_id").alias("a"), F.greatest("text.doc_id", "hub.text.doc_id").alias("b"))
-        likely = saved(likely_pairs(pairs.distinct(), texts, threshold, tolerance), "likely-pairs")
-        new = saved(verified(likely, docs, threshold), "links")
-        if new.isEmpty():
-            break
-        links = new if links is None else links.unionByName(new)
-        classes = saved(connected_components(links, "a", "b"), "components")
-        rows = rows.select("bucket", "text").join(
-            classes, F.col("text.doc_id") == F.col("node"), "left").select(
-            "bucket", "text", F.coalesce("component", "text.doc_id").alias("component"))
-    if links is None:
-        links, classes = new, new.select(F.col("a").alias("node"), F.col("b").alias("component"))
-
-    copies = texts.select("doc_id", "copies")
-    ends = links.select(F.col("a").alias("of"), F.col("b").alias("doc_id")).unionByName(
-        links.select(F.col("b").alias("of"), F.col("a").alias("doc_id")))
-    linked = ends.join(copies, "doc_id").groupBy("of").agg(F.sum("copies").alias("similar"))
+    likely = saved(likely_links(texts, threshold, tolerance), "likely-links")
+    links = saved(verified(saved(connected_components(likely, "a", "b"), "likely-classes"), texts, docs, threshold), "links")
+    classes = saved(connected_components(links, "a", "b"), "components")
+
+    ends = links.select(F.col("a").alias("of"), F.col("b").alias("digest")).unionByName(
+        links.select(F.col("b").alias("of"), F.col("a").alias("digest"))).distinct()
+    linked = ends.join(texts.select("digest", "copies"), "digest").groupBy("of").agg(F.sum("copies").alias("similar"))
     texts = (texts.select("digest", "copies", "doc_id")
-             .join(classes, F.col("doc_id") == F.col("node"), "left").join(linked, F.col("doc_id") == F.col("of"), "left")
-             .select("digest", F.coalesce("component", "doc_id").alias("class_id"), "copies",
+             .join(classes, F.col("digest") == F.col("node"), "left").join(linked, F.col("digest") == F.col("of"), "left")
+             .select("digest", F.coalesce("component", "digest").alias("component"), "copies", "doc_id",
                      (F.col("copies") - 1 + F.coalesce("similar", F.lit(0))).alias("links")))
-    sizes = texts.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
-    return everyone.select("doc_id", "digest").join(texts.join(sizes, "class_id"), "digest").select(
-        "doc_id", "class_id", "class_size", "links")
+    sizes = texts.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
+    return everyone.select("doc_id", "digest").join(
+        texts.drop("doc_id").join(sizes, "component"), "digest").select("doc_id", "class_id", "class_size", "links")
 
 
 def one_per_class(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
