@@ -199,7 +199,11 @@ def common(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def verified(classes: DataFrame, texts: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """Compare each two texts of a class exactly: ``a`` and one ``b`` it is linked to, connecting all that are connected."""
+    """Compare each two texts of a class exactly.
+
+    A row has a text ``a``, one ``b`` it is linked to (or itself), which together connect all that are connected, and
+    the number of documents ``similar`` to it in its block; each two texts count in one block only.
+    """
     def sets(batches):
         for batch in batches:
             for part, column in slices(batch):
@@ -221,29 +225,31 @@ def verified(classes: DataFrame, texts: DataFrame, docs: DataFrame, threshold: f
                 # Texts of one part meet in a block of their own.
                 alike &= (part[:, None] != part) if part.min() < part.max() else ~np.eye(len(part), dtype=bool)
                 parent = spanning_links(len(nodes), lambda i, others: others[alike[i, others]])
-                linked = np.flatnonzero(parent != np.arange(len(nodes)))
-                out.append((nodes[linked], nodes[parent[linked]]))
+                similar = alike @ members.values.field("copies").to_numpy()[first]
+                linked = np.flatnonzero(similar)
+                out.append((nodes[linked], nodes[parent[linked]], similar[linked]))
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in zip(*out)], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in zip(*out)],
+                                                 names=["a", "b", "similar"])
 
     wanted = texts.join(classes, F.col("digest") == F.col("node")).select("doc_id")
     whole = docs.select("doc_id", "text").join(bounded_broadcast(wanted, BROADCAST_IDS), "doc_id", "left_semi")
     found = saved(whole.select("text").mapInArrow(sets, "node long, shingles array<long>"), "shingle-sets")
-    rows = found.join(classes.withColumnRenamed("component", "group"), "node")
+    known = texts.select(F.col("digest").alias("node"), "copies").join(classes.withColumnRenamed("component", "group"), "node")
+    rows = found.join(known, "node")
     groups = rows.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("shingles")).alias("size")).select(
         "group", F.greatest(parts(F.col("n")), F.ceil(F.col("size") / PART_SHINGLES).cast("int")).alias("parts"))
     return (dealt(rows, groups).groupBy("group", "low", "high")
-            .agg(F.collect_list(F.struct("node", "part", "shingles")).alias("members")).select("members")
-            .where(F.size("members") > 1).mapInArrow(run, "a long, b long"))
+            .agg(F.collect_list(F.struct("node", "part", "copies", "shingles")).alias("members")).select("members")
+            .where(F.size("members") > 1).mapInArrow(run, "a long, b long, similar long"))
 
 
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
     """Every document's ``class_id`` (the least ``doc_id`` it is linked to, directly or through others),
     its class's ``class_size`` and its number of ``links``.
 
-    Links are the copies of a document and the similar texts that connect it to
-    its class. NULL, empty and blank texts have no shingles and count as copies
-    of each other.
+    Links are the copies of a document and all documents with similar texts.
+    NULL, empty and blank texts have no shingles and count as copies of each other.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     everyone = saved(sketches(docs), "sketches")
@@ -255,9 +261,7 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance:
     links = saved(verified(saved(connected_components(likely, "a", "b"), "likely-classes"), texts, docs, threshold), "links")
     classes = saved(connected_components(links, "a", "b"), "components")
 
-    ends = links.select(F.col("a").alias("of"), F.col("b").alias("digest")).unionByName(
-        links.select(F.col("b").alias("of"), F.col("a").alias("digest"))).distinct()
-    linked = ends.join(texts.select("digest", "copies"), "digest").groupBy("of").agg(F.sum("copies").alias("similar"))
+    linked = links.groupBy(F.col("a").alias("of")).agg(F.sum("similar").alias("similar"))
     texts = (texts.select("digest", "copies", "doc_id")
              .join(classes, F.col("digest") == F.col("node"), "left").join(linked, F.col("digest") == F.col("of"), "left")
              .select("digest", F.coalesce("component", "digest").alias("component"), "copies", "doc_id",

@@ -14,3 +14,9 @@ def test_similar_texts_meet_among_central_texts_that_resemble_neither(spark):
     docs = spark.createDataFrame(family + pair, "doc_id long, text string")
     found = {r.doc_id: r.class_id for r in ngram_join.similar_documents(docs).collect()}
     assert found == {i: i for i in range(300)} | {500: 500, 501: 500}
+
+
+def test_links_count_all_similar_texts(spark):
+    near = [(i, text(("core", 1000), (f"own{i}x", 60))) for i in range(250)]  # 88 % alike
+    docs = spark.createDataFrame(near + [(250, near[0][1])], "doc_id long, text string")
+    assert {(r.class_id, r.class_size, r.links) for r in ngram_join.similar_documents(docs).collect()} == {(0, 251, 250)}
