@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starloom.llm.texts import ASCII_SPACE, bounded_broadcast, mixed, saved, slices, split, windows
 from starloom.operators.components import connected_components
@@ -234,7 +235,9 @@ def verified(classes: DataFrame, texts: DataFrame, docs: DataFrame, threshold: f
 
     wanted = texts.join(classes, F.col("digest") == F.col("node")).select("doc_id")
     whole = docs.select("doc_id", "text").join(bounded_broadcast(wanted, BROADCAST_IDS), "doc_id", "left_semi")
-    found = saved(whole.select("text").mapInArrow(sets, "node long, shingles array<long>"), "shingle-sets")
+    # Texts that only stand in documents without an id cannot be selected by it.
+    whole = whole.select("text").unionByName(docs.where("doc_id is null").select("text").distinct())
+    found = saved(whole.mapInArrow(sets, "node long, shingles array<long>"), "shingle-sets")
     known = texts.select(F.col("digest").alias("node"), "copies").join(classes.withColumnRenamed("component", "group"), "node")
     rows = found.join(known, "node")
     groups = rows.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("shingles")).alias("size")).select(
@@ -244,18 +247,13 @@ def verified(classes: DataFrame, texts: DataFrame, docs: DataFrame, threshold: f
             .where(F.size("members") > 1).mapInArrow(run, "a long, b long, similar long"))
 
 
-def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
-    """Every document's ``class_id`` (the least ``doc_id`` it is linked to, directly or through others),
-    its class's ``class_size`` and its number of ``links``.
-
-    Links are the copies of a document and all documents with similar texts.
-    NULL, empty and blank texts have no shingles and count as copies of each other.
-    """
+def _classified(docs: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """The columns of ``similar_documents``, each text's ``digest``, and whether its class is ``nameless``: without any id."""
     ensure_checkpoint_dir(docs.sparkSession)
     everyone = saved(sketches(docs), "sketches")
     texts = saved(everyone.groupBy("digest").agg(
-        F.min(F.struct("doc_id", "bands", "signature")).alias("first"), F.count(F.lit(1)).alias("copies")).select(
-        "digest", "copies", "first.*"), "distinct-texts")
+        F.min("doc_id").alias("doc_id"), F.min(F.struct("bands", "signature")).alias("sketch"),
+        F.count(F.lit(1)).alias("copies")).select("digest", "copies", "doc_id", "sketch.*"), "distinct-texts")
 
     likely = saved(likely_links(texts, threshold, tolerance), "likely-links")
     links = saved(verified(saved(connected_components(likely, "a", "b"), "likely-classes"), texts, docs, threshold), "links")
@@ -266,16 +264,49 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance:
              .join(classes, F.col("digest") == F.col("node"), "left").join(linked, F.col("digest") == F.col("of"), "left")
              .select("digest", F.coalesce("component", "digest").alias("component"), "copies", "doc_id",
                      (F.col("copies") - 1 + F.coalesce("similar", F.lit(0))).alias("links")))
-    sizes = texts.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
+    sizes = texts.groupBy("component").agg(F.coalesce(F.min("doc_id"), "component").alias("class_id"),
+                                             F.min("doc_id").isNull().alias("nameless"),
+                                             F.sum("copies").alias("class_size"))
     return everyone.select("doc_id", "digest").join(
-        texts.drop("doc_id").join(sizes, "component"), "digest").select("doc_id", "class_id", "class_size", "links")
+        texts.drop("doc_id").join(sizes, "component"), "digest")
+
+
+def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> DataFrame:
+    """Every document's ``class_id`` (the least ``doc_id`` it is linked to, directly or through others),
+    its class's ``class_size`` and its number of ``links``.
+
+    Links are the copies of a document and all documents with similar texts.
+    NULL, empty and blank texts have no shingles and count as copies of each other.
+    A class in which no document has an id gets a number made from one of its texts.
+    """
+    return _classified(docs, threshold, tolerance).select("doc_id", "class_id", "class_size", "links")
+
+
+def _with_digest(docs: DataFrame) -> DataFrame:
+    def run(batches):
+        for batch in batches:
+            for part, texts in slices(batch):
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array([digest(s) for s in shingle_sets(texts)], pa.int64())],
+                    names=[*part.schema.names, "_digest"])
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("_digest", LongType())]))
 
 
 def one_per_class(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with only one document, the one with the least id, of each class of similar ones."""
-    spare = similar_documents(docs, threshold).where("doc_id <> class_id").select("doc_id")
-    return docs.join(bounded_broadcast(saved(spare, "similar-documents"), BROADCAST_IDS), "doc_id", "left_anti").select(
-        *docs.columns)
+    """``docs`` with only one document, the one with the least id, of each class of similar ones.
+
+    Of a class in which no document has an id, any one stays.
+    """
+    spare = _classified(docs, threshold, TOLERANCE).where("doc_id is null or doc_id <> class_id").select(
+        "doc_id", "digest", "class_id", "nameless")
+    spare = saved(spare, "similar-documents")
+    named = docs.where("doc_id is not null").join(bounded_broadcast(
+        spare.where("doc_id is not null").select("doc_id"), BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
+    classes = spare.where("doc_id is null and nameless").select(
+        F.col("digest").alias("_digest"), F.col("class_id").alias("_class")).distinct()
+    nameless = _with_digest(docs.where("doc_id is null")).join(bounded_broadcast(classes, BROADCAST_IDS), "_digest")
+    return named.unionByName(nameless.dropDuplicates(["_class"]).select(*docs.columns))
 
 
 def ngram_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
