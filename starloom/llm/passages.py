@@ -1,8 +1,8 @@
 """Fuzzy passage search: long stretches of text that stand, with small edits, earlier in the corpus.
 
 Winnowed six-word seeds of each text are joined with the seed's first occurrence
-in the corpus. The matches between two texts are chained: a Fenwick tree finds,
-for each match, the best chain it can continue in both texts, where every word
+in the corpus. The matches between two texts are chained: each match continues
+the best chain that ends a few words before it in both texts, where every word
 skipped costs something. Each chain is then aligned word by word, between its
 seeds and beyond its ends, and reported if it is long and similar enough.
 """
@@ -58,28 +58,21 @@ def chains(own: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
     """Chains of matches that advance in both texts, as indexes; ``own`` ascends."""
     if len(own) == 1:
         return [np.zeros(1, np.int64)]
-    n, rank = len(own), np.unique(other, return_inverse=True)[1] + 1
-    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (n + 2)  # best (chain value, match) by position in the other text
-    value, before = np.zeros(n), np.full(n, -1)
-    done = 0
+    n, here, there = len(own), own.tolist(), other.tolist()
+    worth, before, near = [SEED_WORTH] * n, [-1] * n, 0
     for i in range(n):
-        while own[done] < own[i]:  # matches at the same word cannot continue each other
-            entry, at = (value[done] + GAP_COST * (own[done] + other[done]), done), rank[done]
-            while at <= n:
-                tree[at] = max(tree[at], entry)
-                at += at & -at
-            done += 1
-        best, at = (-np.inf, -1), rank[i] - 1
-        while at > 0:
-            best = max(best, tree[at])
-            at -= at & -at
-        gain, j = best[0] - GAP_COST * (own[i] + other[i]), best[1]
-        value[i] = SEED_WORTH
-        if gain > 0 and max(own[i] - own[j], other[i] - other[j]) <= GAP_WORDS:
-            value[i] += gain
-            before[i] = j
+        while here[i] - here[near] > GAP_WORDS:
+            near += 1
+        best = 0.0
+        for j in range(i - 1, near - 1, -1):
+            skipped = there[i] - there[j]
+            if 0 < skipped <= GAP_WORDS and here[j] < here[i]:
+                gain = worth[j] - GAP_COST * (here[i] - here[j] + skipped)
+                if gain > best:
+                    best, before[i] = gain, j
+        worth[i] += best
     found, used = [], np.zeros(n, bool)
-    for end in np.argsort(-value, kind="stable"):
+    for end in np.argsort(-np.array(worth), kind="stable"):
         chain = []
         while end >= 0 and not used[end]:
             used[end] = True
