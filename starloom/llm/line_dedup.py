@@ -1,11 +1,11 @@
 """Line deduplication: delete runs of lines that already stand earlier in the corpus.
 
-Each text becomes a sequence of line hashes. Winnowing picks the smallest hash
-of every two neighbouring lines, and every line long enough to count alone, as
-fingerprints; so any repeated run that matters holds at least one. Each
-fingerprint, alone and with the line before or after it, is joined with its first
-occurrence only, however often it repeats. From there the match grows up and down as long as the lines agree, and a run
-with enough words is deleted from the later text.
+Each text becomes a sequence of line hashes. From every line, the shortest run
+down and the shortest run up that have enough words to be deleted are its keys.
+So each line of a repeated run lies in a key's run that repeats too. Each key is
+joined with its first occurrence only, however often it repeats. From there the
+match grows up and down as long as the lines agree, and the run is deleted from
+the later text.
 
 The first occurrence of a line is never deleted.
 """
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.texts import ASCII_SPACE, mixed, saved, slices, split
+from starloom.llm.texts import ASCII_SPACE, run_hashes, saved, slices, split
 from starloom.sources.tables import TableSet
 
 #: Words that a repeated run needs to be deleted.
@@ -35,31 +35,26 @@ def _line_arrays(texts: pa.Array):
         yield lines.hashes[solid].view(np.int64), count[solid], number[solid]
 
 
-def _fingerprints(hashes: np.ndarray, words: np.ndarray, run_words: int) -> np.ndarray:
-    """Indexes of the lines that stand for a text: minima of neighbours, and lines long enough alone."""
-    order = mixed(hashes.view(np.uint64))
-    left = np.arange(len(order) - 1)
-    return np.union1d(left + (order[1:] < order[:-1]), np.flatnonzero(words >= run_words))
-
-
-def _keys(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """Three join keys per fingerprint: its line, and that line joined with each neighbour."""
-    h = hashes.view(np.uint64)
-    before, after = np.concatenate([[np.uint64(0)], h[:-1]]), np.concatenate([h[1:], [np.uint64(0)]])
-    pair = lambda a, b: mixed(a * np.uint64(0x9E3779B97F4A7C15) + b)
-    return np.stack([h, pair(before, h), pair(h, after)], 1)[marks].view(np.int64).ravel()
+def _keys(hashes: np.ndarray, words: np.ndarray, run_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line and hash of the shortest runs with ``run_words`` words, down from each line and up from each."""
+    total = np.concatenate([[0], np.cumsum(words)])
+    ends = np.searchsorted(total, total[:-1] + run_words)
+    starts = np.searchsorted(total, total[1:] - run_words, "right") - 1
+    down, up = np.flatnonzero(ends < len(total)), np.flatnonzero(starts >= 0)
+    up = up[ends[starts[up]] != up + 1]  # the others are the same runs
+    first, end = np.concatenate([down, starts[up]]), np.concatenate([ends[down], up + 1])
+    return first, run_hashes(hashes.view(np.uint64), first, end).view(np.int64)
 
 
 def line_table(docs: DataFrame, run_words: int) -> DataFrame:
-    """One row per text with a word: line ``hashes``, ``words`` and ``numbers``, and the fingerprints' ``marks`` and ``keys``."""
+    """One row per text with a word: line ``hashes``, ``words`` and ``numbers``, and the ``keys`` with their first lines, ``marks``."""
     def run(batches):
         for batch in batches:
             for part, texts in slices(batch):
                 rows = []
                 for i, (hashes, words, numbers) in zip(part.column(0).to_pylist(), _line_arrays(texts)):
                     if len(hashes):
-                        marks = _fingerprints(hashes, words, run_words)
-                        rows.append((i, hashes, words, numbers, np.repeat(marks, 3), _keys(hashes, marks)))
+                        rows.append((i, hashes, words, numbers, *_keys(hashes, words, run_words)))
                 ids, *columns = zip(*rows) if rows else [[]] * 6
                 kinds = [pa.int64(), *[pa.int32()] * 3, pa.int64()]
                 yield pa.RecordBatch.from_arrays(

@@ -127,6 +127,14 @@ def windows(pieces: Pieces, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed(out[at]), at
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of runs of consecutive pieces, from ``starts`` to before ``ends``."""
+    power, inverse = _power_tables(len(hashes) + 1)
+    running = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * power[:len(hashes)], out=running[1:])
+    return mixed((running[ends] - running[starts]) * inverse[starts])
+
+
 def per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sums of a per-byte (or per-piece) array over each text."""
     running = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
