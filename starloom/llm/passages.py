@@ -20,13 +20,14 @@ from starloom.llm.texts import ASCII_SPACE, bounded_broadcast, saved, slices, sp
 from starloom.sources.tables import TableSet
 
 SEED_WORDS = 6
-#: One seed in any this many neighbouring six-word windows: equal stretches of 21 words always share one.
-SEED_WINDOW = 16
+#: One seed in any this many neighbouring six-word windows: equal stretches of 13 words always share one.
+SEED_WINDOW = 8
 #: Skipped words that end a chain, the cost of one, and the worth of a seed.
 GAP_WORDS, GAP_COST, SEED_WORTH = 50, 0.1, 6.0
 #: Least words of a passage (somewhat under 50, as edited ends can be lost), and its least share of equal words.
 LEAST_WORDS, LEAST_ALIKE = 42, 0.8
-MARGIN = SEED_WINDOW + SEED_WORDS + 10
+#: Words compared before and after a chain.
+MARGIN = 32
 BROADCAST_IDS = 4_000_000
 
 

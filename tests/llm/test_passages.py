@@ -9,3 +9,14 @@ def test_a_second_passage_is_chained_after_a_much_longer_one():
     own = np.concatenate([np.arange(0, 500, 5), np.arange(700, 760, 10)])
     other = np.concatenate([np.arange(0, 500, 5), np.arange(900, 966, 11)])
     assert [len(c) for c in passages.chains(own, other)] == [100, 6]
+
+
+def test_passages_with_every_fourteenth_word_replaced_are_found(spark):
+    rows = []
+    for i in range(200):
+        passage = [f"p{i}w{j}" for j in range(55)]
+        edited = [f"new{i}w{j}" if j % 14 == 13 else word for j, word in enumerate(passage)]
+        for doc, stretch in ((i, passage), (1000 + i, edited)):
+            rows.append((doc, " ".join([f"a{doc}w{j}" for j in range(60)] + stretch + [f"b{doc}w{j}" for j in range(60)])))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id) for r in found} == {(1000 + i, i) for i in range(200)}
