@@ -8,7 +8,7 @@ out of its other cells frees further ones, until all differing paragraphs are
 recovered.
 
 A small table recovers few differences. Where it fails, the digests are spread
-over four new tables by more of their bits, and so on for each that fails again,
+over eight new tables by more of their bits, and so on for each that fails again,
 until everything is recovered. Close versions need their fingerprints only.
 
 Everything is a column expression; no Python runs in the tasks.
@@ -26,7 +26,8 @@ CELLS = 1 << CELL_BITS
 PASSES = 6
 #: Bits that spread the digests of a failed table over new ones, and how often that is done at most. By then all bits
 #: but those of the cells were used, so that no two digests are left together.
-SPLIT_BITS, LEVELS = 2, 28
+SPLIT_BITS, LEVELS = 3, 19
+PARTS = 1 << SPLIT_BITS
 #: Paragraphs end with a line; long ones also with a sentence.
 PARAGRAPH_END = r"\n|(?<=[.!?])\s"
 
@@ -40,23 +41,18 @@ def paragraphs(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
-def _bits(digest: Column, shift: Column, bits: int) -> Column:
-    return F.call_function("shiftrightunsigned", digest, shift).bitwiseAND(F.lit((1 << bits) - 1).cast("long"))
-
-
-def _holds(digest: Column, cell: Column) -> Column:
-    """Whether a digest lies in the cell of this number."""
-    part = F.call_function("div", cell, F.lit(CELLS)).cast("int")
-    return _bits(digest, part * CELL_BITS, CELL_BITS) == cell % CELLS
+def _cells() -> Column:
+    """Each cell's place: the bits of a digest that decide on it, and the value they must have there."""
+    return F.array(*(F.struct(F.lit((CELLS - 1) << CELL_BITS * part).cast("long").alias("bits"),
+                              F.lit(i << CELL_BITS * part).cast("long").alias("value"))
+                     for part in range(3) for i in range(CELLS)))
 
 
 def table(digests: Column) -> Column:
     """The cells of a table with these digests: their number ``n``, and the sums ``digest`` and ``check``."""
-    def cell(i):
-        empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("digest"), F.lit(0).alias("check"))
-        return F.aggregate(F.filter(digests, lambda d: _holds(d, i)), empty, lambda c, d: _changed(c, d, F.lit(1)))
-
-    return F.transform(F.sequence(F.lit(0), F.lit(3 * CELLS - 1)), cell)
+    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("digest"), F.lit(0).alias("check"))
+    return F.transform(_cells(), lambda cell: F.aggregate(
+        F.filter(digests, lambda d: d.bitwiseAND(cell["bits"]) == cell["value"]), empty, lambda c, d: _changed(c, d, F.lit(1))))
 
 
 def _changed(cell: Column, digest: Column, n: Column) -> Column:
@@ -73,14 +69,17 @@ def subtract(a: Column, b: Column) -> Column:
 
 def peel(cells: Column) -> Column:
     """The digests ``found`` in a table, each with its count ``n``, and the ``cells`` that are left."""
+    def without(cells, digests):
+        return F.zip_with(cells, _cells(), lambda c, cell: F.aggregate(
+            F.filter(digests, lambda d: d["digest"].bitwiseAND(cell["bits"]) == cell["value"]), c,
+            lambda x, d: _changed(x, d["digest"], -d["n"])))
+
     def one_pass(state, _):
         alone = F.array_distinct(F.transform(
             F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.hash(c["digest"]) == c["check"])),
             lambda c: F.struct(c["digest"].alias("digest"), c["n"].alias("n"))))
-        return F.transform(F.array(alone), lambda out: F.struct(
-            F.transform(state["cells"], lambda c, i: F.aggregate(
-                F.filter(out, lambda d: _holds(d["digest"], i)), c, lambda x, d: _changed(x, d["digest"], -d["n"]))).alias("cells"),
-            F.concat(state["found"], out).alias("found")))[0]
+        return F.transform(F.array(alone), lambda out: F.when(F.size(out) == 0, state).otherwise(F.struct(
+            without(state["cells"], out).alias("cells"), F.concat(state["found"], out).alias("found"))))[0]
 
     start = F.struct(cells.alias("cells"), F.array().cast(_FOUND).alias("found"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(PASSES)), start, one_pass)
@@ -95,20 +94,25 @@ def differences(a: Column, b: Column, a_table: Column, b_table: Column) -> Colum
 
     Takes the digests of both versions' paragraphs and their tables.
     """
-    def spread(pairs, level):
+    def spread(pair, level):
         shift = 64 - SPLIT_BITS * level
-        part = lambda digests, k: F.filter(digests, lambda d: _bits(d, shift, SPLIT_BITS) == k)
-        return F.flatten(F.transform(pairs, lambda p: F.transform(
-            F.sequence(F.lit(0), F.lit((1 << SPLIT_BITS) - 1)),
-            lambda k: F.struct(part(p["a"], k).alias("a"), part(p["b"], k).alias("b")))))
+        place = lambda k: F.call_function("shiftleft", k.cast("long"), shift)
+        places = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)),
+                             lambda k: F.struct(place(F.lit(PARTS - 1)).alias("bits"), place(k).alias("value")))
+        part = lambda digests, own: F.filter(digests, lambda d: d.bitwiseAND(own["bits"]) == own["value"])
+        return F.transform(places, lambda own: F.struct(part(pair["a"], own).alias("a"), part(pair["b"], own).alias("b")))
+
+    def tried(pair):
+        peeled = F.array(peel(subtract(table(pair["a"]), table(pair["b"]))))
+        return F.transform(peeled, lambda s: F.when(_solved(s), F.struct(F.array().cast(_PAIRS).alias("failed"), s["found"].alias("found")))
+                           .otherwise(F.struct(F.array(pair).cast(_PAIRS).alias("failed"), F.array().cast(_FOUND).alias("found"))))[0]
 
     def one_level(state, level):
-        tried = F.transform(spread(state["failed"], level), lambda p: F.struct(
-            p["a"].alias("a"), p["b"].alias("b"), peel(subtract(table(p["a"]), table(p["b"]))).alias("state")))
-        return F.transform(F.array(tried), lambda all_: F.struct(
-            F.transform(F.filter(all_, lambda t: ~_solved(t["state"])), lambda t: F.struct(t["a"].alias("a"), t["b"].alias("b"))).alias("failed"),
-            F.concat(state["found"], F.flatten(F.transform(
-                F.filter(all_, lambda t: _solved(t["state"])), lambda t: t["state"]["found"]))).alias("found")))[0]
+        pairs = F.flatten(F.transform(state["failed"], lambda p: spread(p, level)))
+        return F.when(F.size(state["failed"]) == 0, state).otherwise(F.transform(
+            F.array(F.transform(pairs, tried)), lambda all_: F.struct(
+                F.flatten(all_["failed"]).alias("failed"),
+                F.concat(state["found"], F.flatten(all_["found"])).alias("found")))[0])
 
     def larger(_):
         start = F.struct(F.array(F.struct(a.alias("a"), b.alias("b"))).cast(_PAIRS).alias("failed"),
