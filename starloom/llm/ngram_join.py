@@ -2,9 +2,10 @@
 
 Documents with the same shingles are copies; one text stands for all. Each
 text gets a MinHash signature, and texts that agree on one of its bands share a
-bucket. All texts of a bucket are compared, except with those they already
-belong together with, so whether two texts meet never depends on a third.
-Large buckets are dealt into blocks, in which every two of their texts meet.
+bucket. Each text is first compared with one text of each of its buckets, which
+connects most near copies however many there are. Where a bucket still holds texts
+that are not connected, each of them then meets all others there, so whether two
+texts are found never depends on a third. Large buckets are dealt into blocks.
 
 This first comparison is judged step by step on more and more signature values.
 A pair is dropped once the chance that its similarity reaches the threshold,
@@ -145,25 +146,73 @@ def parts(n) -> Column:
     return F.greatest(F.least(F.ceil(n / PART_TEXTS[0]), F.lit(8)), F.ceil(n / PART_TEXTS[1])).cast("int")
 
 
+def surviving(a: np.ndarray, b: np.ndarray, least: dict[int, int]) -> np.ndarray:
+    """The rows in which two tables of signatures agree often enough at every step."""
+    rows, matches = np.arange(len(b)), np.zeros(len(b), np.int64)
+    for end, enough in least.items():
+        matches += (a[rows, end - STEP:end] == b[rows, end - STEP:end]).sum(1)
+        rows, matches = rows[matches >= enough], matches[matches >= enough]
+    return rows
+
+
+def _signatures(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), -1)
+
+
+def _links_to_hubs(rows: DataFrame, signatures: DataFrame, least: dict[int, int]) -> DataFrame:
+    """Links of texts to the first text of each bucket they are in, where the signatures allow it."""
+    def run(batches):
+        for batch in batches:
+            if len(batch):
+                kept = pa.array(surviving(_signatures(batch.column(2)), _signatures(batch.column(3)), least))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(kept), batch.column(1).take(kept)], names=["a", "b"])
+
+    hubs = saved(rows.groupBy("group").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+                 .where("hub < last").drop("last"), "bucket-hubs")
+    pairs = rows.join(hubs, "group").where("node <> hub").select("node", "hub").distinct()
+    return (pairs.join(signatures, "node").withColumnRenamed("signature", "own")
+            .join(signatures.withColumnRenamed("node", "hub"), "hub").select("node", "hub", "own", "signature")
+            .mapInArrow(run, "a long, b long"))
+
+
+def _open_blocks(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Lists of texts that share a bucket and are not all connected yet.
+
+    The texts connected with a bucket's first one are many, if its texts are near copies, and the others few. Each other
+    text meets all texts of the bucket; those already connected need not meet each other.
+    """
+    rows = rows.join(classes, "node", "left").select("group", "node", F.coalesce("component", "node").alias("component"))
+    other = F.col("component") != F.col("main")
+    main = rows.groupBy("group").agg(F.min(F.struct("node", "component"))["component"].alias("main"),
+                                     F.min("component").alias("low"), F.max("component").alias("high"))
+    rows = saved(rows.join(main.where("low < high").select("group", "main"), "group").select(
+        "group", "node", other.alias("other")), "open-buckets")
+    blocks_of = lambda n: F.ceil(n / PART_TEXTS[1]).cast("int")
+    parts_ = saved(rows.groupBy("group").agg(blocks_of(F.count_if(~F.col("other"))).alias("mains"),
+                                             blocks_of(F.count_if("other")).alias("parts")), "open-parts")
+    others = dealt(rows.where("other").select("group", "node"), parts_.select("group", "parts")).select(
+        "group", F.lit(True).alias("among"), "low", "high", "node")
+    mine, theirs = F.when(F.col("other"), F.col("parts")).otherwise(F.col("mains")), F.when(
+        F.col("other"), F.col("mains")).otherwise(F.col("parts"))
+    beside = (rows.join(parts_, "group").withColumns({"mine": F.pmod(F.xxhash64("node", F.lit("part")), mine).cast("int"),
+                                                      "theirs": F.explode(F.sequence(F.lit(0), theirs - 1))})
+              .select("group", F.lit(False).alias("among"), F.when(F.col("other"), F.col("theirs")).otherwise(F.col("mine")).alias("low"),
+                      F.when(F.col("other"), F.col("mine")).otherwise(F.col("theirs")).alias("high"), "node"))
+    return others.unionAll(beside).groupBy("group", "among", "low", "high").agg(
+        F.array_sort(F.collect_list("node")).alias("nodes")).where(F.size("nodes") > 1).select("nodes").distinct()
+
+
 def likely_links(texts: DataFrame, threshold: float, tolerance: float) -> DataFrame:
     """Links (``a``, ``b``) that connect all texts whose signatures are alike enough in a common bucket."""
+    least = {end: least_matches(end, threshold, tolerance) for end in range(STEP, BANDS * ROWS + 1, STEP)}
+
     def run(batches):
-        least = {end: least_matches(end, threshold, tolerance) for end in range(STEP, BANDS * ROWS + 1, STEP)}
         for batch in batches:
             a, b = [], []
             for members in batch.column(0):
-                nodes = members.values.field("node").to_numpy()
-                values = np.frombuffer(b"".join(members.values.field("signature").to_pylist()), np.uint16).reshape(
-                    len(nodes), -1)
-
-                def alike(i, others):
-                    matches = np.zeros(len(others), np.int64)
-                    for end, enough in least.items():
-                        matches += (values[others, end - STEP:end] == values[i, end - STEP:end]).sum(1)
-                        others, matches = others[matches >= enough], matches[matches >= enough]
-                    return others
-
-                parent = spanning_links(len(nodes), alike)
+                nodes, values = members.values.field("node").to_numpy(), _signatures(members.values.field("signature"))
+                parent = spanning_links(len(nodes), lambda i, others: others[surviving(
+                    np.broadcast_to(values[i], (len(others), values.shape[1])), values[others], least)])
                 linked = np.flatnonzero(parent != np.arange(len(nodes)))
                 a.append(nodes[linked])
                 b.append(nodes[parent[linked]])
@@ -171,14 +220,14 @@ def likely_links(texts: DataFrame, threshold: float, tolerance: float) -> DataFr
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (a, b)], names=["a", "b"])
 
     rows = texts.select(F.col("digest").alias("node"), F.explode("bands").alias("group"))
-    shared = rows.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group", parts(F.col("n")).alias("parts"))
+    signatures = texts.select(F.col("digest").alias("node"), "signature")
+    first = saved(_links_to_hubs(rows, signatures, least), "links-to-hubs")
     # Similar texts share many buckets; those with the same texts are compared once.
-    blocks = (dealt(rows, shared).groupBy("group", "low", "high").agg(F.array_sort(F.collect_list("node")).alias("nodes"))
-              .where(F.size("nodes") > 1).select("nodes").distinct())
+    blocks = _open_blocks(rows, saved(connected_components(first, "a", "b"), "hub-classes"))
     members = saved(blocks.select(F.xxhash64("nodes").alias("block"), F.explode("nodes").alias("node")), "shared-buckets")
-    return (members.join(texts.select(F.col("digest").alias("node"), "signature"), "node").groupBy("block")
-            .agg(F.collect_list(F.struct("node", "signature")).alias("members")).select("members")
-            .mapInArrow(run, "a long, b long").distinct())
+    return first.unionAll(members.join(signatures, "node").groupBy("block")
+                          .agg(F.collect_list(F.struct("node", "signature")).alias("members")).select("members")
+                          .mapInArrow(run, "a long, b long")).distinct()
 
 
 def common(sets: list[np.ndarray]) -> np.ndarray:
