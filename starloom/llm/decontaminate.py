@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,7 @@ LOWER[65:91] += 32
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 32 << 20
-SCAN_SCHEMA = "doc_id long, n_words long, hit_words array<int>, items array<string>"
+SCAN_SCHEMA = "doc_id long, text string, n_words long, hit_words array<int>, items array<string>"
 
 
 class WindowSet:
@@ -116,13 +115,17 @@ def _each_block(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes:
 
 
 def _report(part: pa.RecordBatch, texts: pa.Array, wanted: WindowSet) -> pa.RecordBatch:
+    """The rows with the hits of one block added to those of the blocks before."""
     words, hit, items = _scan_texts(texts, wanted)
+    for i, (before, known) in enumerate(zip(part.column("hit_words").to_pylist(), part.column("items").to_pylist())):
+        hit[words.first[i] + np.array(before, np.int64)] = True
+        items[i] |= set(known)
     hits = [np.flatnonzero(hit[a:b]).astype(np.int32) for a, b in zip(words.first, words.first[1:])]
     return pa.RecordBatch.from_arrays([
-        part.column(0).cast(pa.int64()), pa.array(np.diff(words.first), pa.int64()),
+        part.column("doc_id"), part.column("text"), pa.array(np.diff(words.first), pa.int64()),
         pa.array(hits, pa.list_(pa.int32())),
         pa.array([sorted(i for i in x if i is not None) for x in items], pa.list_(pa.string())),
-    ], names=["doc_id", "n_words", "hit_words", "items"])
+    ], names=["doc_id", "text", "n_words", "hit_words", "items"])
 
 
 def _without_spans(part: pa.RecordBatch, texts: pa.Array, wanted: WindowSet) -> pa.RecordBatch:
@@ -154,14 +157,11 @@ def scan(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
     once; an item without an id marks words but is not listed. An empty
     benchmark gives no hits.
     """
-    slim = docs.select("doc_id", "text")
-    parts = [step(slim) for step in _each_block(docs, benchmark, window, block_bytes, _report, SCAN_SCHEMA)]
-    if len(parts) == 1:
-        return parts[0]
-    return reduce(DataFrame.unionAll, parts).groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.array_distinct(F.flatten(F.collect_list("hit_words"))).alias("hit_words"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.lit(0).cast("long").alias("n_words"),
+                       F.array().cast("array<int>").alias("hit_words"), F.array().cast("array<string>").alias("items"))
+    for step in _each_block(docs, benchmark, window, block_bytes, _report, SCAN_SCHEMA):
+        rows = step(rows)
+    return rows.drop("text")
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.texts import ASCII_SPACE, run_hashes, saved, slices, split
+from starloom.llm.texts import ASCII_SPACE, row_id, run_hashes, saved, slices, split
 from starloom.sources.tables import TableSet
 
 #: Words that a repeated run needs to be deleted.
@@ -62,7 +62,7 @@ def line_table(docs: DataFrame, run_words: int) -> DataFrame:
                                                   for c, k in zip(columns, kinds))],
                     names=["doc_id", "hashes", "words", "numbers", "marks", "keys"])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return docs.select(row_id().alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, hashes array<long>, words array<int>, numbers array<int>, marks array<int>, keys array<long>")
 
 
@@ -81,7 +81,10 @@ def _grow(batches, run_words: int):
 
 
 def repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
-    """``doc_id`` and the numbers (from 0) of its ``repeated`` lines, for documents that have any."""
+    """``doc_id`` and the numbers (from 0) of its ``repeated`` lines, for documents that have any.
+
+    A document without an id is listed under its ``row_id``.
+    """
     lines = saved(line_table(docs, run_words), "line-hashes")
     marks = lines.select("doc_id", F.size("hashes").alias("n"), F.inline(F.arrays_zip("marks", "keys"))).select(
         "doc_id", "n", F.col("marks").alias("at"), F.col("keys").alias("key"))
@@ -104,13 +107,14 @@ def dedup_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """``docs`` without the repeated lines in ``text``; every row stays and all other columns are unchanged.
 
     A text made only of repeated lines becomes empty. NULL and empty texts are
-    unchanged. Rows that share a ``doc_id`` are taken for copies of one row.
+    unchanged. Rows that share a ``doc_id`` are taken for copies of one row. Texts
+    without an id come after all others; equal ones count as one row.
     """
     found = repeated_lines(docs, run_words).select(F.col("doc_id").alias("_of"), F.col("repeated").alias("_repeated"))
     numbered = F.transform(F.split("text", "\n", -1), lambda line, i: F.struct(line.alias("line"), i.alias("at")))
     left = F.filter(numbered, lambda x: ~F.array_contains("_repeated", x["at"]))
     text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(left["line"], "\n"))
-    return docs.join(found, docs["doc_id"] == F.col("_of"), "left").withColumn("text", text).select(*docs.columns)
+    return docs.join(found, row_id() == F.col("_of"), "left").withColumn("text", text).select(*docs.columns)
 
 
 def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

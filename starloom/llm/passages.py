@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.texts import ASCII_SPACE, bounded_broadcast, saved, slices, split, windows
+from starloom.llm.texts import ASCII_SPACE, NAMELESS, bounded_broadcast, row_id, saved, slices, split, windows
 from starloom.sources.tables import TableSet
 
 SEED_WORDS = 6
@@ -179,8 +179,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``source_id``, ``source_start`` and ``source_words`` it repeats, and the share of words that are ``alike``.
 
     Positions count words from 0. Earlier means a smaller ``doc_id``, or further
-    up in the same text. NULL, empty and short texts have no passages.
+    up in the same text; texts without an id come last, and equal ones count as
+    one. NULL, empty and short texts have no passages.
     """
+    docs = docs.select(row_id().alias("doc_id"), "text")
     every = saved(seeds(docs), "seeds")
     # Written, so that both sides of the join come straight from a shuffle and Spark can split a very common seed.
     first = saved(every.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
@@ -199,9 +201,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     both = (found.join(words, "doc_id").withColumn("a", stretch("start", "size")).drop("hashes")
             .join(words.withColumnRenamed("doc_id", "source_id"), "source_id")
             .withColumn("b", stretch("source_start", "source_size")))
-    return both.select("doc_id", "source_id", "start", "source_start", "own", "other", "a", "b").mapInArrow(
+    found = both.select("doc_id", "source_id", "start", "source_start", "own", "other", "a", "b").mapInArrow(
         _passage_rows, "doc_id long, start int, words int, source_id long, source_start int, source_words int, "
         "alike double")
+    return found.withColumns({c: F.when(F.col(c) < NAMELESS, F.col(c)) for c in ("doc_id", "source_id")})
 
 
 def passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import run_folder
@@ -141,6 +141,16 @@ def per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return running[offsets[1:]] - running[offsets[:-1]]
 
 
+#: Ids from here on stand for texts without one.
+NAMELESS = 1 << 62
+
+
+def row_id() -> Column:
+    """``doc_id``, or for a row without one a number made from its text, above all ids; equal texts share it."""
+    made = F.call_function("shiftrightunsigned", F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(2)) + F.lit(NAMELESS)
+    return F.coalesce("doc_id", made)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back, so later steps survive lost executors."""
     path = f"{run_folder(df.sparkSession, name)}/{uuid.uuid4().hex[:8]}"
