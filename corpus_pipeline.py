@@ -8,17 +8,19 @@ folder and reads it again, so a lost executor costs one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.llm import decontaminate, language_model, line_dedup, ngram_join, sentencepieces
-from starloom.llm.texts import bounded_broadcast, saved
+from starloom.llm.texts import bounded_broadcast, row_id, saved
 from starloom.sources.tables import TableSet
 
 
 def reject_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a language model of trusted text finds too surprising."""
     trusted = TableSet(spark, tables_dir)["labels"].where("quality = 1")
-    junk = saved(language_model.judge(docs, trusted).where("not kept").select("doc_id"), "junk")
-    return docs.join(bounded_broadcast(junk, language_model.BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
+    judged = language_model.judge(docs.withColumn("doc_id", row_id()), trusted)
+    junk = saved(judged.where("not kept").select(F.col("doc_id").alias("_junk")), "junk")
+    return docs.join(bounded_broadcast(junk, language_model.BROADCAST_IDS), row_id() == F.col("_junk"), "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
