@@ -1,6 +1,9 @@
-"""Surrogate keys: dense, ordered and repeatable, assigned without a single-task sort.
+"""Surrogate keys: dense, and assigned without a single-task sort.
 
-New rows get ids ``start + 1, start + 2, ...`` in the order of ``order_by``.
+Ids can follow the rows' places or their values. :func:`number_rows` keeps the
+rows where they are: it writes them to the shared checkpoint folder and numbers
+them by partition and position there, so large loads are neither sorted nor
+moved. :func:`assign_surrogate_keys` gives ids that any run repeats: new rows get ids ``start + 1, start + 2, ...`` in the order of ``order_by``.
 A global ``row_number()`` would run in one task; instead the rows are
 range-partitioned and sorted within partitions, each row's position in its
 partition is taken from ``monotonically_increasing_id`` (partition index in the
@@ -33,9 +36,20 @@ def assign_surrogate_keys(rows: DataFrame, id_col: str, order_by: Sequence[str |
     ``start_after`` may be a number or a scalar column such as :func:`max_key_of`.
     """
     order = _order_columns(order_by)
-    numbered = (rows.repartitionByRange(*order)
-                .sortWithinPartitions(*order)
-                .withColumn("_row", F.monotonically_increasing_id()))
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return _numbered_by_place(placed, id_col, start_after, checkpoint)
+
+
+def number_rows(rows: DataFrame, id_col: str, start_after: int | Column) -> DataFrame:
+    """Add ``id_col`` numbering ``rows`` densely from ``start_after + 1``, in whatever order they lie.
+
+    The numbered rows are checkpointed, so everything computed from them sees the same ids.
+    """
+    return _numbered_by_place(rows, id_col, start_after, checkpoint=True)
+
+
+def _numbered_by_place(placed: DataFrame, id_col: str, start_after: int | Column, checkpoint: bool) -> DataFrame:
+    numbered = placed.withColumn("_row", F.monotonically_increasing_id())
     if checkpoint:
         numbered = numbered.checkpoint(eager=True)
     numbered = (numbered

@@ -37,7 +37,7 @@ from starloom.functions.dates import DEFAULT_HOLIDAY_YEARS
 from starloom.functions.measures import discount_amount, gross_sales, net_sales, to_money
 from starloom.operators.dedup import pick_one_per_key
 from starloom.operators.integrity import limit_reasons, provider_conflicts
-from starloom.operators.keys import assign_surrogate_keys, max_key_of
+from starloom.operators.keys import assign_surrogate_keys, max_key_of, number_rows
 from starloom.operators.lookup import BOUNDED_DIMENSIONS
 from starloom.schema import (
     CUSTOMER_DIM, DATE_DIM, FACT_KEY_COLUMNS, FACT_KEYS, PAYMENT_METHOD_DIM, PRODUCT_DIM,
@@ -130,10 +130,12 @@ def load_dimension(batch: DataFrame, existing: DataFrame, spec: TableSpec,
     lines = dimension_lines(batch, spec)
     valid = lines.where(F.size("reasons") == 0)
     values = [c for c in valid.columns if c not in ("SourceFile", "LineNo", DAY, "reasons", key)]
+    # Most keys of a feed are known already; only lines of the others are compared with each other.
+    new_keys = valid.select(F.col(key).alias("_new")).distinct().join(
+        existing.select(F.col(key).alias("_k")), F.col("_new") == F.col("_k"), "left_anti")
     # Earliest day first, then the smallest values: deterministic under any partitioning.
-    picked = pick_one_per_key(valid, [key], values + [DAY], order=[DAY] + values)
-    fresh = picked.join(existing.select(F.col(key).alias("_k")), picked[key] == F.col("_k"),
-                        "left_anti")
+    fresh = pick_one_per_key(valid.join(new_keys, valid[key] == F.col("_new"), "left_semi"), [key], values + [DAY],
+                             order=[DAY] + values)
     if spec.name == DATE_DIM.name:
         fresh = _date_attributes(fresh, holiday_years)
     start = max_key_of(existing, spec.surrogate_key)
@@ -235,9 +237,6 @@ def load_facts(candidates: DataFrame, existing: DataFrame, multi_day: bool = Tru
     due = kept if null_safe else kept.unionByName(candidates.where(~all_known))
     rejects = due.select(F.lit(SALES_FACT.name).alias("table_name"), F.explode("out_of_range").alias("reason"),
                          "SourceFile", "LineNo", F.lit(None).cast("string").alias("key_value"), DAY)
-    order = [DAY, *FACT_KEY_COLUMNS, "QuantitySold", "TotalSales", "DiscountAmount", "NetSales",
-             "SourceFile", "LineNo"]
-    numbered = assign_surrogate_keys(due.where(fits), SALES_FACT.surrogate_key, order,
-                                     max_key_of(existing, SALES_FACT.surrogate_key))
+    numbered = number_rows(due.where(fits), SALES_FACT.surrogate_key, max_key_of(existing, SALES_FACT.surrogate_key))
     new_rows = numbered.select(*SALES_FACT.column_names, DAY)
     return LoadResult(SALES_FACT.name, new_rows, rejects, skipped)

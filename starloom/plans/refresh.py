@@ -21,6 +21,7 @@ the calendar they lie.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -36,7 +37,7 @@ from starloom.plans.loads import (
     with_batch_day,
 )
 from starloom.schema import DIMENSIONS, FACT_KEYS, SALES_FACT, STAGING_SCHEMA, STAGING_TABLE
-from starloom.sources.csv import counted, read_landed_csv
+from starloom.sources.csv import counted, read_feed_csv, read_landed_csv
 from starloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -219,12 +220,16 @@ def daily_refresh(warehouse: Warehouse, feed: DataFrame, day: dt.date | None = N
         "table_name", F.coalesce("rows_inserted", F.lit(0)).cast("long").alias("rows_inserted"))
 
 
-def load_csv_folder(warehouse: Warehouse, folder: str, segment: str = "csv-folder") -> int:
+def load_csv_folder(warehouse: Warehouse, folder: str, segment: str | None = None) -> int:
     """Stage all CSV sales files under ``folder`` and load them as one batch; returns the staged row count.
 
-    Missing warehouse tables are created first, so this also sets up a new installation.
+    Missing warehouse tables are created first, so this also sets up a new installation. The load is named after the
+    folder's files unless ``segment`` names it: loading the same files again adds nothing, other folders add theirs.
     """
     warehouse.create_tables()
+    if segment is None:
+        files = sorted(read_feed_csv(warehouse.spark, folder).inputFiles())
+        segment = "csv-" + hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
     if warehouse.find_segment(STAGING_TABLE, segment) is None:
         warehouse.replace(STAGING_TABLE, read_landed_csv(warehouse.spark, folder), segment)
     batch = warehouse.find_segment(STAGING_TABLE, segment)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.schema import FEED_COLUMNS, FEED_SCHEMA, LANDED_COLUMNS
@@ -44,23 +44,29 @@ def read_feed_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).options(**opts).csv(path)
 
 
-def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_landed_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """The CSV feed files under ``path`` as landed lines, ready for staging and loading.
 
     ``SourceFile`` is the file's name (or its folder's, if Spark wrote the file
     as a folder of parts), ``LineNo`` counts the lines of a file from 1, and
     ``IngestedAt`` is the file's modification time in UTC.
+
+    A field may hold line breaks, which makes one task read each file from its
+    beginning. If no field does, ``line_breaks=False`` lets many tasks share a
+    large file.
     """
-    # A file with quoted line breaks is read by one task, so its lines have consecutive ids.
     name = F.regexp_extract(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))),
                             r"([^/=]+)(?:/part-[^/]*)?$", 1)
     seconds = F.unix_micros("_metadata.file_modification_time") / 1_000_000
     landed = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
-    lines = read_feed_csv(spark, path).select(
+    lines = read_feed_csv(spark, path, multiLine=str(line_breaks).lower()).select(
         "*", name.alias("SourceFile"), F.col("_metadata.file_path").alias("_path"), landed.alias("IngestedAt"),
-        F.monotonically_increasing_id().alias("_id"))
-    first = lines.groupBy("_path").agg(F.min("_id").alias("_first"))
-    return (lines.join(first, "_path").withColumn("LineNo", (F.col("_id") - F.col("_first") + 1).cast("int"))
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id"))
+    # Each block of a file is read by one task, so its lines have consecutive ids; the blocks before it come first.
+    blocks = lines.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_path", "_block", (F.col("_first") - F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).alias("_first"))
+    return (lines.join(blocks, ["_path", "_block"]).withColumn("LineNo", (F.col("_id") - F.col("_first") + 1).cast("int"))
             .select(*LANDED_COLUMNS))
 
 

@@ -24,6 +24,7 @@ storage for audit until an operator archives them.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,10 +52,14 @@ class Warehouse:
         return sorted(int(d[4:]) for d in fs.list_dirs(self.spark, self._table_dir(name))
                       if d.startswith("gen-"))
 
-    def _committed_segments(self, name: str, gen: int) -> dict[str, str]:
-        """Segment name -> path of its first committed attempt, from one listing of commit markers."""
+    def _committed_segments(self, name: str, gen: int, segment: str | None = None) -> dict[str, str]:
+        """Segment name -> path of its first committed attempt, from one listing of commit markers.
+
+        With ``segment`` only that one's folders are looked into, however many others there are.
+        """
         gen_dir = f"{self._table_dir(name)}/gen-{gen:05d}"
-        markers = sorted(fs.glob(self.spark, f"{gen_dir}/seg-*/_SUCCESS"))
+        only = "*" if segment is None else re.sub(r"([\[\]{}*?\\])", r"\\\1", segment)
+        markers = sorted(fs.glob(self.spark, f"{gen_dir}/seg-{only}~*/_SUCCESS"))
         found: dict[str, str] = {}
         for marker in markers:
             folder = marker[: -len("/_SUCCESS")]
@@ -65,7 +70,9 @@ class Warehouse:
     def current_generation(self, name: str) -> int:
         """The newest generation with a committed segment; 0 when there is none."""
         for gen in reversed(self._generations(name)):
-            if gen == 0 or self._committed_segments(name, gen):
+            folder = f"{self._table_dir(name)}/gen-{gen:05d}"
+            # The first committed folder settles it.
+            if gen == 0 or any(fs.exists(self.spark, f"{folder}/{d}/_SUCCESS") for d in fs.list_dirs(self.spark, folder)):
                 return gen
         return 0
 
@@ -103,12 +110,12 @@ class Warehouse:
 
     def has_segment(self, name: str, segment: str) -> bool:
         """Whether a segment was ever committed, also before the table was compacted or replaced."""
-        return any(segment in self._committed_segments(name, gen) for gen in self._generations(name))
+        return any(self._committed_segments(name, gen, segment) for gen in self._generations(name))
 
     def find_segment(self, name: str, segment: str) -> DataFrame | None:
         """A segment's rows from the newest generation that has it, current or not."""
         for gen in reversed(self._generations(name)):
-            path = self._committed_segments(name, gen).get(segment)
+            path = self._committed_segments(name, gen, segment).get(segment)
             if path is not None:
                 return self.spark.read.schema(self.schema(name)).parquet(path)
         return None

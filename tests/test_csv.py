@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from starloom.schema import FEED_COLUMNS, FEED_SCHEMA
-from starloom.sources.csv import read_feed_csv, write_feed_csv
+from starloom.sources.csv import read_feed_csv, read_landed_csv, write_feed_csv
 
 
 def made_up_row(**changes):
@@ -49,3 +49,22 @@ def test_bad_typed_fields_and_short_lines(spark):
     assert rows["a"].OpeningDate == dt.date(2020, 1, 2)
     assert rows["b"].Address == "b" and rows["b"].City is None and rows["b"].NetSales is None
     assert rows["c"].NetSales == "c" and rows["c"].IsActivePromotion == 1
+
+
+def test_many_tasks_number_the_lines_of_one_file(spark):
+    folder = tempfile.mkdtemp(prefix="starloom-csv-")
+    for name, n in (("a.csv", 3000), ("b.csv", 10)):
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write("\n".join([",".join(FEED_COLUMNS), *(f"{name}-{i}," + "x," * 28 + "x" for i in range(1, n + 1))]) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = read_landed_csv(spark, folder, line_breaks=False)
+        assert lines.select(F.spark_partition_id()).distinct().count() > 1
+        assert read_feed_csv(spark, folder, multiLine="false").rdd.getNumPartitions() > 8
+        found = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(found) == 3010
+    assert all(r.FirstName == f"{r.SourceFile}-{r.LineNo}" for r in found)
+    assert sorted(map(tuple, found)) == sorted(map(tuple, read_landed_csv(spark, folder).collect()))

@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starloom.operators.keys import assign_surrogate_keys, max_key
+from starloom.operators.keys import assign_surrogate_keys, max_key, number_rows
 
 
 def test_dense_ordered_ids(spark):
@@ -22,3 +22,14 @@ def test_dense_ordered_ids(spark):
 
 def test_max_key_of_empty_table(spark):
     assert max_key(spark.createDataFrame([], "id long"), "id") == 0
+
+
+def test_rows_numbered_in_place(spark):
+    rows = spark.range(0, 5000, numPartitions=7).where("id % 3 > 0 and (id < 1000 or id > 3000)")
+    numbered = number_rows(rows.withColumnRenamed("id", "value"), "id", 100)
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan and "Sort [value" not in plan
+    got = numbered.collect()
+    assert sorted(r.id for r in got) == list(range(101, 101 + rows.count()))
+    assert sorted(r.value for r in got) == sorted(r.id for r in rows.collect())
+    assert {tuple(r) for r in numbered.collect()} == {tuple(r) for r in got}

@@ -24,12 +24,17 @@ def job_for(name):
     raise LookupError(name)
 
 
+#: Jobs whose new ids may be in any order, so that the SQL leaves them out; tests/test_loads.py checks them.
+OPEN_IDS = {"load_sales_fact"}
+
+
 @pytest.mark.parametrize("name", available())
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_job_matches_result_sql(spark, request, folder, name):
     tables_dir = request.getfixturevalue(folder)
     cols, rows = duck(tables_dir, result_sql(name))
-    assert_same(job_for(name)(spark, tables_dir), cols, rows)
+    found = job_for(name)(spark, tables_dir)
+    assert_same(found.select(*cols) if name in OPEN_IDS else found, cols, rows)
 
 
 def test_city_history_with_one_hot_customer(spark):

@@ -56,6 +56,17 @@ def test_csv_folder_fills_a_new_warehouse(spark, feed, csv_files):
     assert set(got) == {r[0] for r in feed.select("PurchaseDate").distinct().collect()}
 
 
+def test_each_csv_folder_adds_its_own_lines(spark, feed):
+    warehouse, folder = new_warehouse(spark), tempfile.mkdtemp(prefix="starloom-upkeep-")
+    counts = []
+    for name, line in (("first", 1), ("second", 2)):
+        write_feed_csv(feed.where(F.col("LineNo") == line), f"{folder}/{name}")
+    for name in ("first", "second", "first", "second"):
+        assert load_csv_folder(warehouse, f"{folder}/{name}") > 0
+        counts.append(warehouse.read("sales_fact").count())
+    assert 0 < counts[0] < counts[1] == counts[2] == counts[3]
+
+
 def test_planned_promotions_take_the_default_flag(spark, sf0001):
     warehouse = new_warehouse(spark, sf0001)
     before = warehouse.read("promotion_dim").collect()
