@@ -1,7 +1,9 @@
 """Fuzzy passage search: long stretches of text that stand, with small edits, earlier in the corpus.
 
 Winnowed six-word seeds of each text are joined with the seed's first occurrence
-in the corpus. The matches between two texts are chained: each match continues
+in the corpus. As a common fragment first stood in some other text, several
+neighbouring seeds together are joined with their own first occurrence as well.
+The matches between two texts are chained: each match continues
 the best chain that ends a few words before it in both texts, where every word
 skipped costs something. Each chain is then aligned word by word, between its
 seeds and beyond its ends, and reported if it is long and similar enough.
@@ -16,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.texts import ASCII_SPACE, NAMELESS, bounded_broadcast, row_id, saved, slices, split, windows
+from starloom.llm.texts import ASCII_SPACE, NAMELESS, bounded_broadcast, row_id, run_hashes, saved, slices, split, windows
 from starloom.sources.tables import TableSet
 
 SEED_WORDS = 6
 #: One seed in any this many neighbouring six-word windows: equal stretches of 13 words always share one.
 SEED_WINDOW = 8
+#: Neighbouring seeds that form one more key, and of how many such keys in a row one is used.
+GROUP_SEEDS, GROUP_WINDOW = 4, 5
 #: Skipped words that end a chain, the cost of one, and the worth of a seed.
 GAP_WORDS, GAP_COST, SEED_WORTH = 50, 0.1, 6.0
 #: Least words of a passage (somewhat under 50, as edited ends can be lost), and its least share of equal words.
@@ -31,8 +35,26 @@ MARGIN = 32
 BROADCAST_IDS = 4_000_000
 
 
+def seed_groups(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of seeds that open a group, and the hashes of the groups; ``text`` ascends."""
+    n = len(hashes) - GROUP_SEEDS + 1
+    if n <= 0:
+        return np.zeros(0, np.int64), hashes[:0]
+    keys = run_hashes(hashes, np.arange(n), np.arange(n) + GROUP_SEEDS)
+    whole = np.flatnonzero(text[:n] == text[GROUP_SEEDS - 1:])
+    if len(whole) < GROUP_WINDOW:
+        return whole, keys[whole]
+    near = np.lib.stride_tricks.sliding_window_view(keys[whole], GROUP_WINDOW)
+    least = near.argmin(1) + np.arange(len(near))
+    inside = text[whole[:len(near)]] == text[whole[GROUP_WINDOW - 1:]]
+    # A text with fewer groups has no window of its own; all its groups are used.
+    few = np.bincount(text[whole])[text[whole]] < GROUP_WINDOW
+    picked = whole[np.union1d(least[inside], np.flatnonzero(few))]
+    return picked, keys[picked]
+
+
 def seeds(docs: DataFrame) -> DataFrame:
-    """``seed``, ``doc_id`` and the seed's word position ``at``, for every whole text."""
+    """``seed``, ``doc_id`` and the seed's word position ``at``, for every whole text; groups of seeds count as seeds."""
     def run(batches):
         for batch in batches:
             for part, texts in slices(batch):
@@ -47,9 +69,11 @@ def seeds(docs: DataFrame) -> DataFrame:
                     elif b > a:
                         picked.append(np.array([a + hashes[a:b].argmin()]))
                 at = np.concatenate(picked) if picked else np.zeros(0, np.int64)
+                first, keys = seed_groups(hashes[at], words.text_of[start[at]])
+                keys, at = np.concatenate([hashes[at], keys]), np.concatenate([at, at[first]])
                 text = words.text_of[start[at]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[at].view(np.int64)), part.column(0).cast(pa.int64()).take(pa.array(text)),
+                    [pa.array(keys.view(np.int64)), part.column(0).cast(pa.int64()).take(pa.array(text)),
                      pa.array((start[at] - words.first[text]).astype(np.int32))], names=["seed", "doc_id", "at"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "seed long, doc_id long, at int")
@@ -89,7 +113,7 @@ def _chain_rows(batches):
     for batch in batches:
         rows = []
         for doc, source, matches in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            pairs = np.array(sorted((m["at"], m["from"]) for m in matches))
+            pairs = np.array(sorted({(m["at"], m["from"]) for m in matches}))
             for chain in chains(pairs[:, 0], pairs[:, 1]):
                 own, other = pairs[chain].T
                 lead, tail = min(MARGIN, own[0], other[0]), MARGIN + SEED_WORDS

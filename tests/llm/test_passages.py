@@ -20,3 +20,11 @@ def test_passages_with_every_fourteenth_word_replaced_are_found(spark):
             rows.append((doc, " ".join([f"a{doc}w{j}" for j in range(60)] + stretch + [f"b{doc}w{j}" for j in range(60)])))
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.source_id) for r in found} == {(1000 + i, i) for i in range(200)}
+
+
+def test_passages_are_found_though_their_fragments_stand_earlier_elsewhere(spark):
+    shared = [f"w{i}" for i in range(300)]
+    fragments = [(i, " ".join([f"own{i}x{k}" for k in range(30)] + shared[i * 10:i * 10 + 20])) for i in range(29)]
+    copies = [(i, " ".join([f"new{i}x{k}" for k in range(40)] + shared + [f"end{i}"])) for i in (100, 200)]
+    found = passages.repeated_passages(spark.createDataFrame(fragments + copies, "doc_id long, text string"))
+    assert [(r.doc_id, r.start, r.words) for r in found.where("source_id = 100").collect()] == [(200, 40, 300)]
