@@ -11,9 +11,10 @@ A run's lines are staged once: resuming it reads what it staged, even if more
 lines have landed since, and takes dimension ids from the rows it has already
 written, so facts keep pointing at the right rows.
 
-The backfill loads every business day of the feed in order, several days per
-step (:mod:`starloom.plans.loads` guarantees the same result as loading them one
-by one). The days of a step are written down before it starts. A restart first
+The backfill loads every business day of the feed in order. A large day is a
+step of its own; small ones share a step, as starting a load would take longer
+than the load (:mod:`starloom.plans.loads` guarantees the same result as loading
+them one by one). The days of a step are written down before it starts. A restart first
 finishes the planned steps and then plans the days that are in none, wherever in
 the calendar they lie.
 """
@@ -45,8 +46,9 @@ log = logging.getLogger(__name__)
 COUNTS_TABLE = "load_counts"
 PLAN_TABLE = "load_plan"
 STEPS_TABLE = "load_steps"
-#: Business days loaded per backfill step.
+#: Business days and feed lines loaded per backfill step, at most; a single day may hold more lines.
 STEP_DAYS = 180
+STEP_LINES = 5_000_000
 SKIPPED_TABLE = "load_skipped"
 CONFLICTS_TABLE = "payment_conflicts"
 SKIPPED_SCHEMA = T.StructType([
@@ -79,10 +81,27 @@ def open_warehouse(spark, root: str, seed: str | None = None) -> Warehouse:
         PLAN_TABLE: STEPS_SCHEMA, STEPS_TABLE: STEPS_SCHEMA, SKIPPED_TABLE: SKIPPED_SCHEMA, CONFLICTS_TABLE: CONFLICTS_SCHEMA})
 
 
+def lines_by_day(feed: DataFrame) -> dict[dt.date, int]:
+    """Business days named by the feed's files, ascending (one per calendar day), with their number of lines."""
+    rows = feed.groupBy(business_day("SourceFile").alias("d")).count().where("d IS NOT NULL").collect()
+    return {r["d"]: r["count"] for r in sorted(rows)}
+
+
 def feed_days(feed: DataFrame) -> list[dt.date]:
-    """Distinct business days named by the feed's files, ascending (one per calendar day)."""
-    rows = feed.select(business_day("SourceFile").alias("d")).where("d IS NOT NULL").distinct().collect()
-    return sorted(r.d for r in rows)
+    """Distinct business days named by the feed's files, ascending."""
+    return list(lines_by_day(feed))
+
+
+def group_days(lines: dict[dt.date, int], step_days: int, step_lines: int) -> list[list[dt.date]]:
+    """Days in order, in groups of at most ``step_days`` days and ``step_lines`` lines; a larger day stands alone."""
+    steps, held = [], 0
+    for day, n in lines.items():
+        if not steps or len(steps[-1]) == step_days or held + n > step_lines:
+            steps.append([])
+            held = 0
+        steps[-1].append(day)
+        held += n
+    return steps
 
 
 def latest_day(feed: DataFrame) -> dt.date | None:
@@ -260,13 +279,12 @@ def completed_days(warehouse: Warehouse) -> set[dt.date]:
     return {d for days in _steps(warehouse, STEPS_TABLE).values() for d in days}
 
 
-def plan_steps(warehouse: Warehouse, feed: DataFrame, step_days: int) -> dict[str, list[dt.date]]:
+def plan_steps(warehouse: Warehouse, feed: DataFrame, step_days: int, step_lines: int) -> dict[str, list[dt.date]]:
     """Unfinished steps in order: those planned earlier, then new ones for days that are in no plan."""
     planned, done = _steps(warehouse, PLAN_TABLE), _steps(warehouse, STEPS_TABLE)
     known = {d for days in planned.values() for d in days}
-    new = [d for d in feed_days(feed) if d not in known]
-    for i in range(0, len(new), step_days):
-        days = new[i:i + step_days]
+    new = {d: n for d, n in lines_by_day(feed).items() if d not in known}
+    for days in group_days(new, step_days, step_lines):
         step = f"backfill-{len(planned):05d}-{days[0].isoformat()}"
         warehouse.append(PLAN_TABLE, _step_rows(warehouse, step, days), step)
         planned[step] = days
@@ -278,14 +296,15 @@ def _step_rows(warehouse: Warehouse, step: str, days: list[dt.date]) -> DataFram
 
 
 def backfill(warehouse: Warehouse, feed: DataFrame, step_days: int = STEP_DAYS, max_steps: int | None = None,
-             basis: str = "unit", null_safe: bool = False) -> DataFrame:
+             basis: str = "unit", null_safe: bool = False, step_lines: int = STEP_LINES) -> DataFrame:
     """Load every business day of ``feed`` in ascending order, resuming after a stop.
 
-    ``step_days`` business days are loaded together; ``max_steps`` stops early,
-    as a stopped job would. Returns ``(business_day, table_name, rows_inserted)``
+    Up to ``step_days`` business days with ``step_lines`` lines are loaded
+    together, and recorded as soon as their facts are written, so a stop repeats
+    at most one large day. ``max_steps`` stops early, as a stopped job would. Returns ``(business_day, table_name, rows_inserted)``
     for every completed day.
     """
-    for step, days in list(plan_steps(warehouse, feed, step_days).items())[:max_steps]:
+    for step, days in list(plan_steps(warehouse, feed, step_days, step_lines).items())[:max_steps]:
         batch = staged_batch(warehouse, feed, days, step)
         load_batch(warehouse, batch.withColumn(DAY, business_day("SourceFile")), step, days, basis, null_safe)
         warehouse.append(STEPS_TABLE, _step_rows(warehouse, step, days), step)

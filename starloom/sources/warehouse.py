@@ -120,9 +120,17 @@ class Warehouse:
                 return self.spark.read.schema(self.schema(name)).parquet(path)
         return None
 
+    def _every_segment(self, name: str) -> dict[str, str]:
+        """Segment name -> path over all generations."""
+        return {s: p for gen in self._generations(name) for s, p in self._committed_segments(name, gen).items()}
+
+    def segments(self, name: str, prefix: str = "") -> list[str]:
+        """Names of all segments ever committed that begin with ``prefix``."""
+        return [s for s in self._every_segment(name) if s.startswith(prefix)]
+
     def read_segments(self, name: str, segments: list[str]) -> DataFrame:
         """The rows of several segments in one read; segments never committed are left out."""
-        found = {s: p for gen in self._generations(name) for s, p in self._committed_segments(name, gen).items()}
+        found = self._every_segment(name)
         paths = [found[s] for s in segments if s in found]
         if not paths:
             return self.spark.createDataFrame([], self.schema(name))

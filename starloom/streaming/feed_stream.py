@@ -159,7 +159,28 @@ def _updates_sink(spark: SparkSession, root: str, table: str, schema: T.StructTy
 
     def write(batch: DataFrame, batch_id: int) -> None:
         wh.append(table, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), segment=f"{_stream_id(checkpoint_dir)}-{batch_id}")
-    return wh, write
+    return write
+
+
+def _own_updates(wh: Warehouse, table: str, checkpoint_dir: str) -> DataFrame:
+    """The updates written under one checkpoint.
+
+    A stream that starts with a new checkpoint counts all landed lines again, so its updates replace those written
+    under an earlier one instead of adding to them.
+    """
+    return wh.read_segments(table, wh.segments(table, f"{_stream_id(checkpoint_dir)}-"))
+
+
+def daily_net_sales(spark: SparkSession, root: str, checkpoint_dir: str) -> DataFrame:
+    """The current totals per purchase date of the stream with this checkpoint."""
+    wh = Warehouse(spark, root, schemas={"daily_net_sales_updates": DAILY_SCHEMA})
+    return latest_versions(_own_updates(wh, "daily_net_sales_updates", checkpoint_dir), "PurchaseDate")
+
+
+def hourly_landing_counts(spark: SparkSession, root: str, checkpoint_dir: str) -> DataFrame:
+    """The current counts per hour of landing time of the stream with this checkpoint."""
+    wh = Warehouse(spark, root, schemas={"hourly_landing_updates": HOURLY_SCHEMA})
+    return hourly_counts(_own_updates(wh, "hourly_landing_updates", checkpoint_dir))
 
 
 def latest_versions(updates: DataFrame, key: str) -> DataFrame:
@@ -178,15 +199,14 @@ def run_daily_net_sales(spark: SparkSession, landing_dir: str, root: str, checkp
     its batch id; the totals are the newest version of each date. The state is
     one row per purchase date, so it is bounded by the calendar, not the feed.
     """
-    wh, writer = _daily_writer(spark, landing_dir, root, checkpoint_dir, max_late_days, max_files_per_trigger)
-    _run(writer)
-    return latest_versions(wh.read("daily_net_sales_updates"), "PurchaseDate")
+    _run(_daily_writer(spark, landing_dir, root, checkpoint_dir, max_late_days, max_files_per_trigger))
+    return daily_net_sales(spark, root, checkpoint_dir)
 
 
 def start_daily_net_sales(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
                           max_late_days: int = 30, every: str = "1 minute") -> StreamingQuery:
-    """:func:`run_daily_net_sales`, running continuously; read totals with :func:`latest_versions`."""
-    return _start(_daily_writer(spark, landing_dir, root, checkpoint_dir, max_late_days)[1], every)
+    """:func:`run_daily_net_sales`, running continuously; read totals with :func:`daily_net_sales`."""
+    return _start(_daily_writer(spark, landing_dir, root, checkpoint_dir, max_late_days), every)
 
 
 def _daily_writer(spark, landing_dir, root, checkpoint_dir, max_late_days, max_files_per_trigger=None):
@@ -197,8 +217,8 @@ def _daily_writer(spark, landing_dir, root, checkpoint_dir, max_late_days, max_f
         F.count(F.lit(1)).alias("lines"),
         F.sum(quantity("QuantitySold")).cast("long").alias("quantity"),
         F.coalesce(F.sum(money("NetSales")), F.lit(0)).cast("decimal(20,2)").alias("net_sales"))
-    wh, write = _updates_sink(spark, root, "daily_net_sales_updates", DAILY_SCHEMA, checkpoint_dir)
-    return wh, totals.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir).outputMode("update")
+    write = _updates_sink(spark, root, "daily_net_sales_updates", DAILY_SCHEMA, checkpoint_dir)
+    return totals.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir).outputMode("update")
 
 
 def run_hourly_landing_counts(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
@@ -208,15 +228,14 @@ def run_hourly_landing_counts(spark: SparkSession, landing_dir: str, root: str,
     Each micro-batch appends its lines per hour, file and store. Nothing is kept
     between batches, and an hour never closes, however late its lines arrive.
     """
-    wh, writer = _hourly_writer(spark, landing_dir, root, checkpoint_dir, max_files_per_trigger)
-    _run(writer)
-    return hourly_counts(wh.read("hourly_landing_updates"))
+    _run(_hourly_writer(spark, landing_dir, root, checkpoint_dir, max_files_per_trigger))
+    return hourly_landing_counts(spark, root, checkpoint_dir)
 
 
 def start_hourly_landing_counts(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
                                 every: str = "1 minute") -> StreamingQuery:
-    """:func:`run_hourly_landing_counts`, running continuously; read counts with :func:`hourly_counts`."""
-    return _start(_hourly_writer(spark, landing_dir, root, checkpoint_dir)[1], every)
+    """:func:`run_hourly_landing_counts`, running continuously; read counts with :func:`hourly_landing_counts`."""
+    return _start(_hourly_writer(spark, landing_dir, root, checkpoint_dir), every)
 
 
 def hourly_counts(updates: DataFrame) -> DataFrame:
@@ -227,7 +246,7 @@ def hourly_counts(updates: DataFrame) -> DataFrame:
 
 
 def _hourly_writer(spark, landing_dir, root, checkpoint_dir, max_files_per_trigger=None):
-    wh, write = _updates_sink(spark, root, "hourly_landing_updates", HOURLY_SCHEMA, checkpoint_dir)
+    write = _updates_sink(spark, root, "hourly_landing_updates", HOURLY_SCHEMA, checkpoint_dir)
     # Cutting the hour from the text form keeps it as stored, whatever the session's time zone.
     hour = F.concat(F.substring(F.col("IngestedAt").cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
 
@@ -236,7 +255,7 @@ def _hourly_writer(spark, landing_dir, root, checkpoint_dir, max_files_per_trigg
             F.count(F.lit(1)).alias("lines")), batch_id)
 
     stream = read_landed(spark, landing_dir, max_files_per_trigger)
-    return wh, stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint_dir)
+    return stream.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint_dir)
 
 
 # -- continuous loads -------------------------------------------------------------------------
@@ -298,6 +317,7 @@ def _facts_writer(spark, landing_dir, warehouse, checkpoint_dir, max_files_per_t
 
 __all__ = [
     "read_landed", "read_staging_log", "first_landings", "latest_versions", "open_warehouse",
+    "daily_net_sales", "hourly_landing_counts",
     "run_feed_to_staging", "run_dedup_feed_lines", "run_daily_net_sales", "run_hourly_landing_counts",
     "run_new_customers", "run_fact_load",
     "start_feed_to_staging", "start_dedup_feed_lines", "start_daily_net_sales", "start_hourly_landing_counts",

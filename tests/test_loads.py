@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import warehouse_jobs as jobs
 from starloom.plans.loads import fact_candidates, load_dimension, with_batch_day
-from starloom.plans.refresh import backfill, daily_refresh, feed_days, open_warehouse
+from starloom.plans.refresh import backfill, completed_days, daily_refresh, feed_days, group_days, open_warehouse
 from starloom.schema import DIMENSIONS, SALES_FACT, STAGING_COLUMNS, TABLES
 from starloom.sources.tables import TableSet
 
@@ -270,6 +270,22 @@ def test_backfill_loads_a_day_that_lands_between_loaded_days(spark):
     assert {r.business_day.day: r.rows_inserted for r in counts.collect()} == {14: 1, 15: 1, 16: 1}
 
 
+def test_large_days_are_steps_of_their_own():
+    assert group_days({1: 2, 2: 9, 3: 3, 4: 3, 5: 1, 6: 1}, step_days=3, step_lines=6) == [[1], [2], [3, 4], [5, 6]]
+    assert group_days({1: 1, 2: 1, 3: 1}, step_days=2, step_lines=6) == [[1, 2], [3]]
+    assert group_days({}, 2, 6) == []
+
+
+def test_stopped_backfill_repeats_no_recorded_day(spark):
+    line = lambda day: made_up_line(Email=f"d{day}@example.org", SourceFile=f"retail_sales_202111{day}_r00.csv")
+    wh, feed = scratch(spark), feed_of(spark, [line(14), line(14), line(15), line(16)])
+    backfill(wh, feed, max_steps=1, step_lines=2)
+    assert [d.day for d in completed_days(wh)] == [14]
+    backfill(wh, feed, step_lines=2)
+    assert sorted(d.day for d in completed_days(wh)) == [14, 15, 16]
+    assert len(wh.segments("sales_fact")) == 2
+
+
 def test_compacted_table_still_knows_its_segments(spark):
     wh = scratch(spark)
     load_all(spark, wh, batch_of(spark, [made_up_line(Email=None)]), "b1")

@@ -86,6 +86,18 @@ def test_daily_net_sales_drops_lines_over_thirty_days_late(spark):
     out = fs.run_daily_net_sales(spark, f"{root}/landing", f"{root}/upd", f"{root}/ckpt")
     got = {r.PurchaseDate: (r.lines, r.quantity, str(r.net_sales)) for r in out.collect()}
     assert got[dt.date(2025, 11, 30)] == (3, 5, "1001.50")
+    # A new checkpoint counts the folder again without adding to the old totals.
+    anew = fs.run_daily_net_sales(spark, f"{root}/landing", f"{root}/upd", f"{root}/ckpt2")
+    assert sorted(anew.collect()) == sorted(out.collect())
+
+
+def test_hourly_counts_survive_a_new_checkpoint(spark):
+    root = tempfile.mkdtemp(prefix="starloom-stream-")
+    at = dt.datetime(2025, 12, 1, 3, 5)
+    landed(spark, [("a.csv", n, at, at.date(), "$1", "1 unit") for n in range(5)]).write.parquet(f"{root}/landing/w1")
+    for checkpoint in ("first", "second"):
+        counts = fs.run_hourly_landing_counts(spark, f"{root}/landing", f"{root}/upd", f"{root}/{checkpoint}")
+        assert [(r.lines, r.files, r.stores) for r in counts.collect()] == [(5, 1, 1)]
 
 
 def test_continuous_query_starts_and_stops(spark):
