@@ -1,11 +1,12 @@
 """Sharding: spread documents over a fixed number of shards with equal bytes, tokens and rows.
 
 Equal texts form a group and stay together. Placing every group by itself would
-not scale, so small groups are hashed into a fixed number of cells, and a group
-too large for even shards is dealt over several cells. The driver then packs
-the cells, largest first: each goes where its (bytes, tokens, rows) vector has
-the highest dot product with the capacity a shard has left. The driver sees
-only the cells' totals, whose number does not grow with the data.
+not scale, so small groups are hashed into a fixed number of cells; a large one
+has a cell of its own, or several if no shard can hold it without growing larger
+than the others. The driver then packs the cells, largest first: each goes where
+its (bytes, tokens, rows) vector has the highest dot product with the capacity a
+shard has left. The driver sees only the cells' totals, whose number does not
+grow with the data.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from starloom.sources.tables import TableSet
 SHARDS = 16
 #: Cells that small groups are hashed into.
 CELLS = 16_384
-#: A group holding more than this part of a shard is dealt over several cells.
-LARGEST_PART = 1 / 16
+#: A group holding more than this part of a shard has cells of its own; if it must be split, its cells are this small.
+LARGE_PART = 1 / 16
+#: Shards may be fuller by this part of a shard than with more groups split.
+UNEVEN = 0.01
 MEASURES = ["size", "tokens", "rows"]
 
 
@@ -36,12 +39,36 @@ def pack(cells: np.ndarray, shards: int) -> np.ndarray:
     return shard
 
 
+def split_groups(large: np.ndarray, small: np.ndarray, shards: int) -> np.ndarray:
+    """Into how many cells each large group is dealt: one, unless that leaves the shards uneven.
+
+    Both tables have one row of (bytes, tokens, rows) per group or cell. Groups
+    beyond a whole shard are split first, then smaller and smaller ones, until
+    the packed shards are as even as with all of them split.
+    """
+    even = np.maximum(large.sum(0) + small.sum(0), 1) / shards
+    part = (large / even).max(1)
+
+    def dealt(whole: float) -> tuple[np.ndarray, float]:
+        cells = np.where(part > whole, np.ceil(part / LARGE_PART), 1).astype(int)
+        sizes = np.concatenate([np.repeat(large / cells[:, None], cells, 0), small])
+        shard = pack(sizes, shards)
+        return cells, max((np.bincount(shard, column, shards) / full).max() for column, full in zip(sizes.T, even))
+
+    limits = [0.5 ** i for i in range(int(np.log2(1 / LARGE_PART)))]
+    split, least = dealt(LARGE_PART)
+    for cells, fullest in map(dealt, limits):
+        if fullest <= least + UNEVEN:
+            return cells
+    return split
+
+
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Every document's ``shard`` (from 0) and its ``slot`` there (from 0, without gaps).
 
     ``size`` is the text's length in UTF-8 bytes plus one; a NULL text counts as
-    empty. Equal texts share a shard unless their group is too large to keep
-    the shards even. An empty table gives an empty result.
+    empty. Equal texts share a shard unless the shards would be uneven with
+    their group in one piece. An empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
     spaces = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
@@ -51,11 +78,17 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         F.xxhash64(text).alias("group")), "shard-sizes")
 
     totals = rows.agg(*(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MEASURES)).first()
-    limits = {m: max(1.0, totals[m] * LARGEST_PART / shards) for m in MEASURES}
-    groups = rows.groupBy("group").agg(*(F.sum(m).alias(m) for m in MEASURES))
-    parts = F.ceil(F.greatest(*(F.col(m) / F.lit(limits[m]) for m in MEASURES)))
-    # At most shards / LARGEST_PART groups exceed the limit of each measure, which bounds this table.
-    large = groups.select("group", parts.alias("parts")).where("parts > 1")
+    limits = {m: max(1.0, totals[m] * LARGE_PART / shards) for m in MEASURES}
+    sums = [F.sum(m).alias(m) for m in MEASURES]
+    groups = rows.groupBy("group").agg(*sums).withColumn(
+        "large", F.greatest(*(F.col(m) / F.lit(limits[m]) for m in MEASURES)) > 1)
+    # At most shards / LARGE_PART groups exceed the limit of each measure, which bounds the large ones.
+    packed = groups.groupBy("large", F.when(F.col("large"), F.col("group")).otherwise(
+        F.pmod("group", F.lit(CELLS))).alias("group")).agg(*sums).orderBy("large", "group").toPandas()
+    own, sizes = packed["large"].to_numpy(bool), packed[MEASURES].to_numpy(float)
+    parts = split_groups(sizes[own], sizes[~own], shards)
+    large = docs.sparkSession.createDataFrame(
+        [(int(g), int(p)) for g, p in zip(packed["group"][own], parts)], "group long, parts long")
     dealt = F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), "parts"))
     rows = rows.join(F.broadcast(large), "group", "left").withColumn(
         "cell", F.when(F.col("parts").isNull(), F.pmod("group", F.lit(CELLS))).otherwise(dealt))

@@ -151,6 +151,17 @@ def row_id() -> Column:
     return F.coalesce("doc_id", made)
 
 
+def sampled(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """At most ``rows`` rows, those with the least hash of ``keys``: random, bounded and the same on every run.
+
+    Only hashes below a limit that lets through about twice as many rows are sorted, so what moves does not grow
+    with the number of tasks.
+    """
+    through = min(1.0, (2 * rows + 100) / max(1, df.count()))
+    low = df if through == 1 else df.where(F.xxhash64(*keys) < int(-2**63 + through * 2**64))
+    return low.orderBy(F.xxhash64(*keys), *keys).limit(rows)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back, so later steps survive lost executors."""
     path = f"{run_folder(df.sparkSession, name)}/{uuid.uuid4().hex[:8]}"

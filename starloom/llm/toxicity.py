@@ -22,12 +22,11 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.texts import mixed, per_text, saved, slices, split, text_bytes
+from starloom.llm.texts import mixed, per_text, sampled, saved, slices, split, text_bytes
 from starloom.sources.tables import TableSet
 
 #: Labelled documents learned from, at most.
 TRAINING_ROWS = 30_000
-LEXICON_SIZE = 400
 #: A lexicon entry's least number of toxic texts, and the least log odds it has even two standard errors lower.
 LEAST_TEXTS, LEAST_ODDS = 3, 0.7
 #: Word stems compared, in bytes.
@@ -55,7 +54,10 @@ def _entries(words) -> list[np.ndarray]:
 
 
 def learn_lexicon(texts: DataFrame) -> list[tuple[int, float]]:
-    """The strongest (hash, weight) entries from ``text`` and ``toxic`` columns."""
+    """All (hash, weight) entries that ``text`` and ``toxic`` columns show to be insults.
+
+    Their number is bounded by the labelled texts learned from.
+    """
     def count(batches):
         for batch in batches:
             for part, column in slices(batch):
@@ -78,8 +80,7 @@ def learn_lexicon(texts: DataFrame) -> list[tuple[int, float]]:
              .groupBy("entry").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
              .where(F.col("bad") >= LEAST_TEXTS)
              .select("entry", weight.alias("weight"), (weight - 2 * error).alias("least"))
-             .where(F.col("least") >= LEAST_ODDS)
-             .orderBy(F.desc("least"), "entry").limit(LEXICON_SIZE))
+             .where(F.col("least") >= LEAST_ODDS))
     return [(r.entry, r.weight) for r in found.collect()]
 
 
@@ -148,10 +149,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     NULL and empty texts are scored like any text without words. If the labels
     do not hold both kinds, every score is the share of toxic ones, or 0.
     """
-    marks = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).where(~held_out())
-             .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-             .withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(10))))
+    marks = sampled(labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).where(~held_out())
+                    .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")), training_rows, "doc_id")
+    marks = marks.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(10)))
     known = saved(docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id"), "toxicity-training")
     lexicon = learn_lexicon(known.where("fold < 5"))
     features = VectorAssembler(inputCols=FEATURES, outputCol="features")

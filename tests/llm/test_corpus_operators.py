@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from starloom.llm import (decontaminate, language_model, line_dedup, ngram_join, passages, quality_rules, secrets,
                           sentencepieces, sharding, toxicity)
+from starloom.llm.texts import sampled
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, cell int, component string"
 
@@ -134,6 +135,32 @@ def test_shards_are_even_and_slots_have_no_gaps(docs, shards):
         assert sorted(r.slot for r in own) == list(range(len(own)))
 
 
+def test_equal_texts_share_a_shard_where_it_stays_even(spark):
+    group = lambda name, n: [f"{name} " * 12] * n
+    texts = [" ".join(words(12, i)) for i in range(3000)] + group("half", 500) + group("small", 90) + group("huge", 2500)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharding.shard_documents(docs, 4).collect()
+    shards = {}
+    for row in rows:
+        shards.setdefault(texts[row.doc_id].split()[0] if row.doc_id >= 3000 else "", set()).add(row.shard)
+    assert len(shards["half"]) == len(shards["small"]) == 1 < len(shards["huge"])
+    sizes = np.bincount([r.shard for r in rows], [r.size for r in rows])
+    assert sizes.max() < 1.05 * sizes.mean()
+
+
+def test_groups_are_split_only_for_even_shards():
+    small = np.ones((4000, 3))
+    assert list(sharding.split_groups(np.full((3, 3), 900.0), small, 4)) == [1, 1, 1]
+    assert sharding.split_groups(np.full((5, 3), 1700.0), small, 4).min() > 1  # two of them would share a shard
+
+
+def test_samples_are_bounded_and_repeatable(spark):
+    rows = spark.range(5000, numPartitions=7)
+    taken = [r.id for r in sampled(rows, 100, "id").collect()]
+    assert len(taken) == 100 and taken == [r.id for r in rows.orderBy(F.xxhash64("id")).limit(100).collect()]
+    assert sampled(rows, 9000, "id").count() == 5000 and sampled(rows.where("false"), 5, "id").count() == 0
+
+
 def test_packing_balances_all_measures():
     cells = np.random.default_rng(3).integers(1, 100, size=(4000, 3)).astype(float)
     shard = sharding.pack(cells, 16)
@@ -156,6 +183,20 @@ def test_secrets_are_told_from_harmless_strings(spark):
     assert len(found) == 100 and all(r.secret == bool(r.doc_id % 2) and r.n_chars == 40 for r in found)
 
 
+def test_announced_secrets_are_candidates_without_their_names(spark):
+    # Made-up credentials.
+    texts = {1: "see api_key=Ab3dEf6hIj9k here", 2: 'my password: "Tr0ub4dor&3", ok', 3: "token = abcdefghijklmnopqrstuvwxyz.",
+             4: "Authorization: Bearer q7.x", 5: 'call https://example.com/?secret=s3cr&user=5', 6: '{"password":"hi-5","n":1}',
+             7: "plain words only", 8: None, 9: "", 10: "password:", 11: "id 0123456789abcdef0123 twice 0123456789abcdef0123"}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {}
+    for row in secrets.candidates(table).orderBy("doc_id", "word").collect():
+        found.setdefault(row.doc_id, []).append(row.value)
+    assert found == {1: ["Ab3dEf6hIj9k"], 2: ["Tr0ub4dor&3"], 3: ["abcdefghijklmnopqrstuvwxyz"], 4: ["q7.x"], 5: ["s3cr"],
+                     6: ["hi-5"], 11: ["0123456789abcdef0123"] * 2}
+    assert secrets.candidates(table.where("false")).count() == 0
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 10])
 def test_leaked_passages_are_found_and_removed(spark, docs, block_bytes):
     items = spark.createDataFrame([(1, PASSAGE.upper()), (1, PASSAGE.upper()), (2, "one"), (3, None), (None, "")],
