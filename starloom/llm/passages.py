@@ -5,12 +5,13 @@ in the corpus. As a common fragment first stood in some other text, several
 neighbouring seeds together are joined with their own first occurrence as well.
 The matches between two texts are chained: each match continues
 the best chain that ends a few words before it in both texts, where every word
-skipped costs something. Each chain is then aligned word by word, between its
+skipped costs something; a Fenwick tree of the chains in reach gives the best. Each chain is then aligned word by word, between its
 seeds and beyond its ends, and reported if it is long and similar enough.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -30,7 +31,7 @@ GROUP_SEEDS, GROUP_WINDOW = 4, 5
 GAP_WORDS, GAP_COST, SEED_WORTH = 50, 0.1, 6.0
 #: Least words of a passage (somewhat under 50, as edited ends can be lost), and its least share of equal words.
 LEAST_WORDS, LEAST_ALIKE = 42, 0.8
-#: Words compared before and after a chain.
+#: Words compared before and after a chain, beside as many as the chain is long.
 MARGIN = 32
 BROADCAST_IDS = 4_000_000
 
@@ -79,51 +80,118 @@ def seeds(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "seed long, doc_id long, at int")
 
 
-def chains(own: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
-    """Chains of matches that advance in both texts, as indexes; ``own`` ascends."""
-    if len(own) == 1:
-        return [np.zeros(1, np.int64)]
-    n, here, there = len(own), own.tolist(), other.tolist()
-    worth, before, near = [SEED_WORTH] * n, [-1] * n, 0
-    for i in range(n):
-        while here[i] - here[near] > GAP_WORDS:
-            near += 1
-        best = 0.0
-        for j in range(i - 1, near - 1, -1):
-            skipped = there[i] - there[j]
-            if 0 < skipped <= GAP_WORDS and here[j] < here[i]:
-                gain = worth[j] - GAP_COST * (here[i] - here[j] + skipped)
-                if gain > best:
-                    best, before[i] = gain, j
-        worth[i] += best
-    found, used = [], np.zeros(n, bool)
-    for end in np.argsort(-np.array(worth), kind="stable"):
-        chain = []
-        while end >= 0 and not used[end]:
-            used[end] = True
-            chain.append(end)
-            end = before[end]
-        if chain:
-            found.append(np.array(chain[::-1]))
-    return found
+class BestWithin:
+    """A Fenwick tree of maxima over places from 1 on, whose entries can also be taken out again."""
+
+    NONE = (float("-inf"), -1)
+
+    def __init__(self, size: int):
+        self.at, self.best = [self.NONE] * (size + 1), [self.NONE] * (size + 1)
+
+    def put(self, place: int, entry: tuple[float, int]) -> None:
+        self.at[place] = entry
+        while place < len(self.at):
+            best, step, low = self.at[place], 1, place & -place
+            while step < low:
+                best = max(best, self.best[place - step])
+                step *= 2
+            self.best[place] = best
+            place += low
+
+    def among(self, first: int, last: int) -> tuple[float, int]:
+        """The largest entry at the places ``first`` to ``last``."""
+        best = self.NONE
+        while last >= first:
+            below = last - (last & -last)
+            if below >= first - 1:
+                best, last = max(best, self.best[last]), below
+            else:
+                best, last = max(best, self.at[last]), last - 1
+        return best
+
+
+def chain_links(own: list[tuple[int, int]], other: list[tuple[int, int]], worth: list[float]) -> list[int]:
+    """For each link, the link that its chain ends with.
+
+    A link has a first and last match in both texts; ``own`` ascends. It continues the chain worth most after the cost
+    of the words between, among those that end at most ``GAP_WORDS`` before it in both texts. Only links within that
+    reach are in the tree, so a long passage further up never hides a nearer one.
+    """
+    worth, before = list(worth), [-1] * len(own)
+    by_end = sorted(range(len(own)), key=lambda i: own[i][1])
+    ends = sorted((last, i) for i, (_, last) in enumerate(other))
+    place = {i: k for k, (_, i) in enumerate(ends, 1)}
+    tree, put, out = BestWithin(len(own)), 0, 0
+    for i, ((here, _), (there, _)) in enumerate(zip(own, other)):
+        while own[by_end[put]][1] < here:
+            j = by_end[put]
+            tree.put(place[j], (worth[j] + GAP_COST * (own[j][1] + other[j][1]), j))
+            put += 1
+        while out < put and own[by_end[out]][1] < here - GAP_WORDS:
+            tree.put(place[by_end[out]], tree.NONE)
+            out += 1
+        value, j = tree.among(bisect_left(ends, (there - GAP_WORDS,)) + 1, bisect_left(ends, (there,)))
+        gain = value - GAP_COST * (here + there)
+        if gain > 0:
+            worth[i], before[i] = worth[i] + gain, j
+    chain = [-1] * len(own)
+    for end in sorted(range(len(own)), key=lambda i: -worth[i]):
+        i = end
+        while i >= 0 and chain[i] < 0:
+            chain[i], i = end, before[i]
+    return chain
+
+
+def chains(pair: np.ndarray, own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The matches of many pairs of texts, as indexes ordered by chain, and where in them each chain begins.
+
+    Neighbouring matches in step with each other are one link from the start, so copies cost little.
+    """
+    order = np.lexsort((other, own, pair))
+    p, x, y = (np.diff(v[order]) for v in (pair, own, other))
+    order = order[np.concatenate([[True], (p != 0) | (x != 0) | (y != 0)])]
+    pair, own, other = pair[order].astype(np.int64), own[order].astype(np.int64), other[order].astype(np.int64)
+    step = np.diff(own)
+    first = np.flatnonzero(np.concatenate(
+        [[True], (np.diff(pair) != 0) | (step != np.diff(other)) | (step > GAP_WORDS)]))
+    last = np.append(first[1:], len(own)) - 1
+    # Links further apart than a chain can skip are told apart here; pairs of texts lie further apart than that.
+    begin, end = (pair[first] << 32) + own[first], np.maximum.accumulate((pair[first] << 32) + own[last])
+    groups = np.concatenate([[0], np.flatnonzero(begin[1:] - end[:-1] > GAP_WORDS) + 1, [len(first)]])
+    worth = SEED_WORTH * (last - first + 1) - 2 * GAP_COST * (own[last] - own[first])
+    chain = np.arange(len(first))
+    for a, b in zip(groups[:-1], groups[1:]):
+        if b - a > 1:
+            f, l = first[a:b], last[a:b]
+            chain[a:b] = a + np.array(chain_links(list(zip(own[f].tolist(), own[l].tolist())),
+                                                  list(zip(other[f].tolist(), other[l].tolist())), worth[a:b].tolist()))
+    chain = np.repeat(chain, last - first + 1)
+    by_chain = np.argsort(chain, kind="stable")
+    return order[by_chain], np.flatnonzero(np.concatenate([[True], np.diff(chain[by_chain]) != 0]))
 
 
 def _chain_rows(batches):
-    """One row per chain, with the stretch of both texts to compare: the chain and a margin around it."""
+    """One row per chain, with the stretch of both texts to compare: the chain, and as much again and a margin around."""
     for batch in batches:
-        rows = []
-        for doc, source, matches in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            pairs = np.array(sorted({(m["at"], m["from"]) for m in matches}))
-            for chain in chains(pairs[:, 0], pairs[:, 1]):
-                own, other = pairs[chain].T
-                lead, tail = min(MARGIN, own[0], other[0]), MARGIN + SEED_WORDS
-                rows.append((doc, source, int(own[0] - lead), int(own[-1] + tail - own[0] + lead), int(other[0] - lead),
-                             int(other[-1] + tail - other[0] + lead), (own - own[0] + lead).tolist(),
-                             (other - other[0] + lead).tolist()))
-        columns = zip(*rows) if rows else [[]] * 8
-        kinds = [pa.int64(), pa.int64(), *[pa.int32()] * 4, pa.list_(pa.int32()), pa.list_(pa.int32())]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[
-            "doc_id", "source_id", "start", "size", "source_start", "source_size", "own", "other"])
+        if not batch.num_rows:
+            continue
+        lists = batch.column(2)
+        pair = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+        own, other = (v.to_numpy(zero_copy_only=False) for v in lists.flatten().flatten())
+        order, first = chains(pair, own, other)
+        pair, own, other = pair[order], own[order], other[order]
+        size = np.diff(np.append(first, len(own)))
+        last = first + size - 1
+        margin = MARGIN + own[last] - own[first]
+        lead = np.minimum(margin, np.minimum(own[first], other[first]))
+        ends = pa.array(np.append(first, len(own)).astype(np.int32))
+        within = [pa.ListArray.from_arrays(ends, pa.array((v - np.repeat(v[first] - lead, size)).astype(np.int32)))
+                  for v in (own, other)]
+        numbers = [n for v in (own, other) for n in (v[first] - lead, v[last] - v[first] + lead + margin + SEED_WORDS)]
+        texts = pa.array(pair[first])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(texts), batch.column(1).take(texts), *(pa.array(n.astype(np.int32)) for n in numbers),
+             *within], names=["doc_id", "source_id", "start", "size", "source_start", "source_size", "own", "other"])
 
 
 def _reach(a: list[int], b: list[int]) -> tuple[int, int]:
@@ -155,33 +223,60 @@ def align(a: list[int], b: list[int], own: list[int], other: list[int]) -> tuple
     return own[0] - before, i + after, other[0] - before, j + after, equal + more
 
 
-def _hopeful(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Without chains of one seed that have too few equal words in step with it to become a passage."""
-    a, b = batch.column("a"), batch.column("b")
-    starts = [np.concatenate([[0], np.cumsum(x.value_lengths().to_numpy(zero_copy_only=False))]) for x in (a, b)]
+def _in_step(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each chain, comparing word by word in step with its first match: where the passage starts and ends, its equal
+    words, and whether all matches of the chain are in step."""
+    a, b, own, other = (batch.column(c) for c in ("a", "b", "own", "other"))
+    lists = lambda column: np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))])
+    starts = [lists(x) for x in (a, b)]
     size = np.minimum(*(np.diff(s) for s in starts))
-    ends = np.concatenate([[0], np.cumsum(size)])
-    step = np.arange(ends[-1])
-    left, right = (x.flatten().to_numpy(zero_copy_only=False)[np.repeat(s[:-1] - ends[:-1], size) + step]
+    # Three places between texts, equal to nothing, so that no look ahead reaches the next text.
+    begin = np.concatenate([[0], np.cumsum(size + 3)])[:-1] + 3
+    step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    left, right = (x.flatten().to_numpy(zero_copy_only=False)[np.repeat(s[:-1], size) + step]
                    for x, s in zip((a, b), starts))
-    equal = np.concatenate([[0], np.cumsum(left == right)])
-    seeds_ = batch.column("own").value_lengths().to_numpy(zero_copy_only=False)
-    return batch.filter(pa.array((seeds_ > 1) | (equal[ends[1:]] - equal[ends[:-1]] >= LEAST_ALIKE * LEAST_WORDS)))
+    same = np.zeros(size.sum() + 3 * len(size) + 6, bool)
+    same[np.repeat(begin, size) + step] = left == right
+    # A passage goes on over a replaced word if three equal ones follow.
+    ahead, behind = same.copy(), same.copy()
+    ahead[:-3] |= same[1:-2] & same[2:-1] & same[3:]
+    behind[3:] |= same[2:-1] & same[1:-2] & same[:-3]
+    matches = lists(own)
+    here, there = (x.flatten().to_numpy(zero_copy_only=False) for x in (own, other))
+    apart = np.concatenate([[0], np.cumsum(here != there)])
+    stop = np.flatnonzero(~ahead)
+    first = np.flatnonzero(~behind)
+    first = first[np.searchsorted(first, begin + here[matches[:-1]]) - 1] + 1
+    end = stop[np.searchsorted(stop, begin + here[matches[1:] - 1] + SEED_WORDS)]
+    equal = np.concatenate([[0], np.cumsum(same)])
+    return first - begin, end - begin, equal[end] - equal[first], apart[matches[1:]] == apart[matches[:-1]]
 
 
 def _passage_rows(batches):
-    for batch in map(_hopeful, batches):
+    names = ["doc_id", "start", "words", "source_id", "source_start", "source_words", "alike"]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64()]
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        first, end, equal, straight = _in_step(batch)
+        size = end - first
+        good = straight & (size >= LEAST_WORDS) & (equal >= LEAST_ALIKE * size)
+        found, at = batch.filter(pa.array(good)), lambda c: found.column(c).to_numpy(zero_copy_only=False)
+        yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip((
+            at("doc_id"), at("start") + first[good], size[good], at("source_id"), at("source_start") + first[good],
+            size[good], equal[good] / np.maximum(size[good], 1)), kinds)], names=names)
+        # Other chains of several matches have words put in or left out between them.
+        several = batch.column("own").value_lengths().to_numpy(zero_copy_only=False) > 1
         rows = []
-        for doc, source, start, source_start, own, other, a, b in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc, source, start, source_start, own, other, a, b in zip(
+                *(c.to_pylist() for c in batch.filter(pa.array(several & ~good)).columns)):
             first, end, from_first, from_end, equal = align(a, b, own, other)
             size = max(end - first, from_end - from_first)
             if end - first >= LEAST_WORDS and equal >= LEAST_ALIKE * size:
                 rows.append((doc, start + first, end - first, source, source_start + from_first, from_end - from_first,
                              min(1.0, equal / size)))
         columns = zip(*rows) if rows else [[]] * 7
-        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[
-            "doc_id", "start", "words", "source_id", "source_start", "source_words", "alike"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
 
 def _word_lists(docs: DataFrame) -> DataFrame:

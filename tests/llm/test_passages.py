@@ -1,5 +1,7 @@
 """Edited passages that are easily missed, on texts made up here."""
 
+import random
+
 import numpy as np
 
 from starloom.llm import passages
@@ -8,7 +10,24 @@ from starloom.llm import passages
 def test_a_second_passage_is_chained_after_a_much_longer_one():
     own = np.concatenate([np.arange(0, 500, 5), np.arange(700, 760, 10)])
     other = np.concatenate([np.arange(0, 500, 5), np.arange(900, 966, 11)])
-    assert [len(c) for c in passages.chains(own, other)] == [100, 6]
+    order, first = passages.chains(np.zeros(len(own)), own, other)
+    assert sorted(np.diff([*first, len(order)])) == [6, 100]
+
+
+def test_chains_are_worth_as_much_as_the_best_of_all():
+    pick = random.Random(5)
+    for _ in range(200):
+        own = sorted((a, a + pick.randint(0, 9)) for a in pick.sample(range(150), 25))
+        other = [(b, b + last - first) for (first, last), b in zip(own, pick.choices(range(150), k=25))]
+        skipped = lambda j, i: (own[i][0] - own[j][1], other[i][0] - other[j][1])
+        worth = []
+        for i in range(25):
+            worth.append(6 + max([0.0] + [worth[j] - passages.GAP_COST * sum(skipped(j, i)) for j in range(i)
+                                          if all(0 < n <= passages.GAP_WORDS for n in skipped(j, i))]))
+        ends = passages.chain_links(own, other, [6.0] * 25)
+        found = [[i for i in range(25) if ends[i] == end] for end in set(ends)]
+        values = [6 * len(c) - passages.GAP_COST * sum(sum(skipped(*ji)) for ji in zip(c, c[1:])) for c in found]
+        assert abs(max(values) - max(worth)) < 1e-6
 
 
 def test_passages_with_every_fourteenth_word_replaced_are_found(spark):
