@@ -157,16 +157,16 @@ def _day_aware_side(existing: DataFrame, new_rows: DataFrame | None, spec: Table
 
 def fact_candidates(batch: DataFrame, dims: dict[str, DataFrame],
                     new_dim_rows: dict[str, DataFrame] | None = None,
-                    basis: str = "unit") -> DataFrame:
+                    basis: str = "unit", carried: tuple[str, ...] = ()) -> DataFrame:
     """Every batch line resolved to the six keys, with quantity and the three measures.
 
     ``dims`` are the dimensions as they stood before the batch and
-    ``new_dim_rows`` the rows the batch added to them (with ``batch_day``).
+    ``new_dim_rows`` the rows the batch added to them (with ``batch_day``). ``carried`` names more columns of the lines to keep.
     Adds ``out_of_range``: the reasons ``<measure>_out_of_range`` of measures that do not fit decimal(10,2).
     """
     new_dim_rows = new_dim_rows or {}
     lines = batch.select(
-        "SourceFile", "LineNo", DAY, "Email", "ProductName", "PurchaseDate", "StoreName",
+        "SourceFile", "LineNo", DAY, *carried, "Email", "ProductName", "PurchaseDate", "StoreName",
         "PaymentType", "PromotionName", quantity("QuantitySold").alias("QuantitySold"))
     for key, spec, feed_col in FACT_KEYS:
         extra = {"product_dim": ["Price"], "promotion_dim": ["DiscountPercentage"]}.get(spec.name, [])
@@ -188,7 +188,7 @@ def fact_candidates(batch: DataFrame, dims: dict[str, DataFrame],
     reasons = [F.when(raw.isNotNull() & to_money(raw).isNull(), F.lit(f"{name}_out_of_range"))
                for name, raw in measures.items()]
     return lines.select(
-        "SourceFile", "LineNo", DAY, *FACT_KEY_COLUMNS, "QuantitySold",
+        "SourceFile", "LineNo", DAY, *carried, *FACT_KEY_COLUMNS, "QuantitySold",
         *[to_money(raw).alias(name) for name, raw in measures.items()],
         F.filter(F.array(*reasons), lambda r: r.isNotNull()).alias("out_of_range"))
 

@@ -37,7 +37,7 @@ from starloom.plans.loads import (
     DAY, REJECTS_SCHEMA, REJECTS_TABLE, LoadResult, fact_candidates, load_dimension, load_facts,
     with_batch_day,
 )
-from starloom.schema import DIMENSIONS, FACT_KEYS, SALES_FACT, STAGING_SCHEMA, STAGING_TABLE
+from starloom.schema import DIMENSIONS, FACT_KEYS, SALES_BY_LINE, SALES_FACT, STAGING_SCHEMA, STAGING_TABLE
 from starloom.sources.csv import counted, read_feed_csv, read_landed_csv
 from starloom.sources.warehouse import Warehouse
 
@@ -78,6 +78,7 @@ def open_warehouse(spark, root: str, seed: str | None = None) -> Warehouse:
     """A warehouse with the staging, counts, rejects and step tables registered."""
     return Warehouse(spark, root, seed, schemas={
         STAGING_TABLE: STAGING_SCHEMA, COUNTS_TABLE: COUNTS_SCHEMA, REJECTS_TABLE: REJECTS_SCHEMA,
+        SALES_BY_LINE.name: SALES_BY_LINE.schema,
         PLAN_TABLE: STEPS_SCHEMA, STEPS_TABLE: STEPS_SCHEMA, SKIPPED_TABLE: SKIPPED_SCHEMA, CONFLICTS_TABLE: CONFLICTS_SCHEMA})
 
 

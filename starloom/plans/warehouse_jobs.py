@@ -13,13 +13,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.plans.line_facts import named_sales, upsert_sales
 from starloom.plans.loads import load_dimension, with_batch_day
 from starloom.plans.merge import merge_duplicate_customers, upsert_customers, upsert_products
 from starloom.plans.refresh import (
     _write_result, backfill, daily_refresh, latest_day, load_batch, open_warehouse, stage_batch,
 )
 from starloom.schema import (
-    CUSTOMER_DIM, DATE_DIM, PAYMENT_METHOD_DIM, PRODUCT_DIM, PROMOTION_DIM, SALES_FACT, STAGING_COLUMNS,
+    CUSTOMER_DIM, DATE_DIM, DIMENSIONS, PAYMENT_METHOD_DIM, PRODUCT_DIM, PROMOTION_DIM, SALES_FACT, STAGING_COLUMNS,
     STAGING_TABLE, STORE_DIM, TableSpec,
 )
 from starloom.session import run_folder
@@ -124,3 +125,13 @@ def upsert_product_dim_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = TableSet(spark, tables_dir).read(FEED)
     wh.replace(PRODUCT_DIM.name, upsert_products(feed, wh.read(PRODUCT_DIM.name)))
     return wh.read(PRODUCT_DIM.name)
+
+
+def upsert_sales_fact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale by its feed file and line, as last landed, after loading the six dimensions from the whole feed."""
+    wh = scratch_warehouse(spark, tables_dir, "upsert-sales-fact")
+    batch = with_batch_day(TableSet(spark, tables_dir).read(FEED).select(*STAGING_COLUMNS, "IngestedAt"))
+    for spec in DIMENSIONS:
+        _write_result(wh, load_dimension(batch, wh.read(spec.name), spec), "whole-feed", [])
+    upsert_sales(wh, batch, "whole-feed")
+    return named_sales(wh)

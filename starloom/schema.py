@@ -168,6 +168,14 @@ SALES_FACT = TableSpec(
     surrogate_key="SalesID",
 )
 
+#: The same facts kept by the feed line they came from, so that a line sent again corrects its sale.
+SALES_BY_LINE = TableSpec(
+    "sales_by_line",
+    [*SALES_FACT.columns, ("SourceFile", S), ("LineNo", T.IntegerType()),
+     ("IngestedAt", T.TimestampNTZType())],
+    surrogate_key="SalesID",
+)
+
 DIMENSIONS = [CUSTOMER_DIM, PRODUCT_DIM, DATE_DIM, STORE_DIM, PAYMENT_METHOD_DIM, PROMOTION_DIM]
 TABLES = {spec.name: spec for spec in DIMENSIONS + [SALES_FACT]}
 
