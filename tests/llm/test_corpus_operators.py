@@ -67,6 +67,32 @@ def test_forest_finds_the_outlier():
     assert forest.score(np.array([[9.0, 9.0]]))[0] > forest.score(rows).max() - 0.05 > forest.score(np.zeros((1, 2)))[0]
 
 
+def test_forest_is_weighed_by_every_document(spark):
+    rows = np.random.default_rng(2).normal(size=(9_000, 4)).round(3)
+    table = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(rows)],
+                                  ["doc_id", *quality_rules.FEATURES]).repartition(3)
+    forest = quality_rules.grow_forest(table)
+    counts = forest.leaf_counts(rows)
+    assert (counts.sum(1) == len(rows)).all()
+    tree, node = np.argwhere(counts > 0).T
+    paths = [int(np.log2(n + 1)) + forest.expected(counts[t, n] / len(rows) * quality_rules.TREE_ROWS)
+             for t, n in zip(tree, node)]
+    assert np.allclose(forest.path[tree, node], paths)
+
+
+def test_threshold_is_set_on_every_labelled_document():
+    """The best cut over all scores, found by trying each."""
+    pick = np.random.default_rng(3)
+    for bads in (0, 40):
+        good, bad = pick.normal(0.4, 0.05, 3_000).round(3), pick.normal(0.5, 0.05, bads).round(3)
+        scores = np.unique(np.concatenate([good, bad]))
+        cut = quality_rules._threshold(scores, *(np.array([(x == s).sum() for s in scores]) for x in (good, bad)))
+        least = np.quantile(good, 1 - quality_rules.MAX_LOSS, method="higher")
+        gain = lambda c: (bad > c).mean() - (good > c).mean() if bads else -abs(c - least)
+        assert cut >= least and np.isclose(gain(cut), max(gain(c) for c in scores if c >= least))
+    assert quality_rules._threshold(np.zeros(0), np.zeros(0), np.zeros(0)) == float("inf")
+
+
 def test_classifier_keeps_prose_and_rejects_junk(spark):
     good = [(i, " ".join(words(150, i)) + ".", "en") for i in range(60)]
     # Made-up junk: signs after every word, and one word over and over.
