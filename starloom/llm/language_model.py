@@ -1,18 +1,20 @@
-"""Quality classifier: perplexity under an interpolated modified Kneser-Ney model of trusted text.
+"""Quality classifier: perplexity under interpolated Kneser-Ney models of trusted text.
 
-The model counts 4-grams of symbols. A symbol is a byte of text folded into 64
-classes (letters, one class for capitals, signs, parts of accented letters),
-and a word repeated for the third time in a row becomes a symbol of its own.
-Junk such as lines of signs, shouting or stuttering is then improbable in any
-language, while new words made of ordinary letters are not.
+Two models judge a text, and junk for either is rejected.
 
-Counts come from all trusted text. They are summed per n-gram and joined with
-the totals of their contexts, both sharded by a hash, which gives each n-gram's
-discounted share and each context's weight for shorter n-grams. The alphabet
-bounds these tables whatever the size of the corpus, so every task can hold
-them and score whole texts without moving any text.
+The word model counts all words of trusted text and all pairs of neighbouring
+words, so it grows with that text. Its tables are sharded by n-gram. Each
+document sends its own n-grams, counted, to those shards, is joined with their
+values there, and gets back the sum. New words all have the same small chance.
 
-Each language's limit comes from quantiles of trusted documents that the counts
+The spelling model tells new words made of ordinary letters from junk such as
+lines of signs, shouting or stuttering. It counts 4-grams of symbols. A symbol is
+a byte of text folded into 64 classes (letters, one class for capitals, signs,
+parts of accented letters), and a word repeated for the third time in a row
+becomes a symbol of its own. Its alphabet bounds its table whatever the size of
+the corpus, so every task can hold it and score whole texts without moving them.
+
+Each language's limits come from quantiles of trusted documents that the counts
 have not seen.
 """
 
@@ -22,10 +24,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.texts import ASCII_SPACE, bounded_broadcast, per_text, saved, slices, split
+from starloom.llm.texts import ASCII_SPACE, Pieces, bounded_broadcast, mixed, per_text, saved, slices, split
 from starloom.sources.tables import TableSet
 
 ORDER, BITS = 4, 6
@@ -35,6 +37,10 @@ REPEATED = 63
 BROADCAST_IDS = 4_000_000
 #: Symbols of average text added to each document, so that a few odd letters do not condemn a short one.
 PRIOR_SYMBOLS = 150
+#: The same for the word model, in words.
+PRIOR_WORDS = 30
+#: Stands before the first and after the last word of each text.
+MARK = 0x5A17
 #: A limit lies this many times the distance from the median to the 95 % quantile above the median.
 SPREAD = 4.0
 #: Languages with fewer trusted documents use the limit of all languages together.
@@ -56,9 +62,90 @@ def _classes() -> np.ndarray:
 CLASSES = _classes()
 
 
-def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def neighbours(words: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word and each text's ``MARK``, as hashes, with what stands before it and the number of its text.
+
+    A mark is preceded by its text's last word, so everything stands once before and once behind.
+    """
+    texts = np.arange(len(words.first) - 1)
+    word = np.insert(words.hashes, words.first[:-1], np.uint64(MARK))
+    before = np.roll(word, 1)
+    before[words.first[:-1] + texts] = word[words.first[1:] + texts]
+    return before.view(np.int64), word.view(np.int64), np.insert(words.text_of, words.first[:-1], texts)
+
+
+def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for each two neighbours."""
+    return mixed(mixed(before.view(np.uint64)) * np.uint64(3) + word.view(np.uint64)).view(np.int64)
+
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """How often (``n``) each ``word`` follows ``before`` in all whole texts, with the ``gram`` of the pair."""
+    def run(batches):
+        for batch in batches:
+            for _, column in slices(batch):
+                before, word, _ = neighbours(split(column, ASCII_SPACE))
+                gram, at, n = np.unique(pair_key(before, word), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (gram, before[at], word[at], n)],
+                                                 names=["gram", "before", "word", "n"])
+
+    return (texts.select("text").mapInArrow(run, "gram long, before long, word long, n long")
+            .groupBy("gram", "before", "word").agg(F.sum("n").alias("n")))
+
+
+def word_model(pairs: DataFrame) -> tuple[DataFrame, float]:
+    """The ``value`` of every known ``gram``, and the log probability of a new word.
+
+    A text's log probability is the latter for each word and its mark, plus the
+    values of all its words and pairs. A word's value holds its own chance (in how
+    many different contexts it occurs) and, as each word is also a context once,
+    the weight it leaves to words that never followed it. A pair's value is what it
+    gains by having been seen.
+    """
+    once, twice, kinds = pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2), F.count(F.lit(1))).first()
+    less = min(max(once / max(1, once + 2 * twice), 0.1), 0.9)
+    followed = pairs.groupBy(F.col("before").alias("_word")).agg(
+        F.sum("n").alias("total"), F.count(F.lit(1)).alias("followers"))
+    words = saved(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("contexts")).join(followed, F.col("word") == F.col("_word"))
+                  .select("word", "contexts", "followers", "total"), "known-words")
+    every = kinds + words.count() + 1
+    chance = (F.col("contexts") + 1) / F.lit(every)
+    left = F.lit(less) * F.col("followers")
+    single = words.select(F.col("word").alias("gram"), F.log((F.col("contexts") + 1) * left / F.col("total")).alias("value"))
+    seen = (pairs.join(words.select("word", "contexts"), "word")
+            .join(words.select(F.col("word").alias("before"), "followers"), "before")
+            .select("gram", F.log1p((F.col("n") - less) / (left * chance)).alias("value")))
+    return single.unionAll(seen), -float(np.log(every))
+
+
+def word_surprise(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """The summed ``value`` of each text's known words and pairs, by ``text_key``.
+
+    Equal texts share a key. Their sums are divided by their number, which the marks count.
+    """
+    def run(batches):
+        for batch in batches:
+            for part, column in slices(batch):
+                before, word, text = neighbours(split(column, ASCII_SPACE))
+                own = np.concatenate([word, pair_key(before, word)])
+                order = np.lexsort((own, np.concatenate([text, text])))
+                own, text = own[order], np.concatenate([text, text])[order]
+                at = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (text[1:] != text[:-1])]))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(text[at])), pa.array(own[at]), pa.array(np.diff(at, append=len(own)))],
+                    names=["text_key", "gram", "times"])
+
+    found = docs.select(text_key(), "text").mapInArrow(run, "text_key long, gram long, times long").join(model, "gram")
+    copies = F.sum(F.when(F.col("gram") == MARK, F.col("times")))
+    return found.groupBy("text_key").agg((F.sum(F.col("times") * F.col("value")) / copies).alias("value"))
+
+
+def text_key() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
+
+
+def grams(words: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """The 4-gram ending at each byte, as one number, and whether it lies within one text."""
-    words = split(texts, ASCII_SPACE)
     symbols, n = CLASSES[words.data], len(words.data)
     h, text = words.hashes, words.text_of
     again = np.flatnonzero((h[2:] == h[1:-1]) & (h[1:-1] == h[:-2]) & (text[2:] == text[:-2])) + 2
@@ -82,7 +169,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
         table = np.zeros(1 << (BITS * ORDER), np.uint32)
         for batch in batches:
             for _, column in slices(batch):
-                found, inside = grams(column)
+                found, inside = grams(split(column, ASCII_SPACE))
                 keys, n = np.unique(found[inside], return_counts=True)
                 table[keys] += n.astype(np.uint32)
         keys = np.flatnonzero(table)
@@ -145,57 +232,69 @@ class Scorer:
     def __init__(self, shared):
         self.table = surprise_table(shared.value)
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's total surprise and the number of symbols it is summed over."""
-        found, inside = grams(texts)
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's total surprise, the number of symbols it is summed over, and its number of words."""
+        words = split(texts, ASCII_SPACE)
+        found, inside = grams(words)
         offsets = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))])
         running = np.concatenate([[0.0], np.cumsum(np.where(inside, self.table[found], 0), dtype=np.float64)])
-        return running[offsets[1:]] - running[offsets[:-1]], per_text(inside, offsets)
+        return running[offsets[1:]] - running[offsets[:-1]], per_text(inside, offsets), np.diff(words.first)
 
 
 def surprise(docs: DataFrame, shared) -> DataFrame:
-    """``doc_id``, ``lang``, and the ``total`` surprise over the ``symbols`` of every whole text."""
+    """``doc_id``, ``lang``, ``text_key``, ``words``, and the ``total`` surprise over the ``symbols`` of every whole text."""
     def run(batches):
         score = Scorer(shared)
         for batch in batches:
             for part, texts in slices(batch):
-                total, symbols = score(texts)
+                total, symbols, words = score(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).cast(pa.int64()), part.column(1), pa.array(total), pa.array(symbols)],
-                    names=["doc_id", "lang", "total", "symbols"])
+                    [part.column(0).cast(pa.int64()), *part.columns[1:3], *map(pa.array, (total, symbols, words))],
+                    names=["doc_id", "lang", "text_key", "total", "symbols", "words"])
 
-    return docs.select("doc_id", "lang", "text").mapInArrow(
-        run, "doc_id long, lang string, total double, symbols long")
+    return docs.select("doc_id", "lang", text_key(), "text").mapInArrow(
+        run, "doc_id long, lang string, text_key long, total double, symbols long, words long")
+
+
+def _limit(mean: str) -> Column:
+    middle, high = F.percentile_approx(mean, 0.5, 10_000), F.percentile_approx(mean, 0.95, 10_000)
+    return middle + SPREAD * F.greatest(high - middle, F.lit(0.02))
 
 
 def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Every document's ``perplexity`` (per symbol), its language's ``limit``, and whether it is ``kept``.
+    """Every document's ``perplexity`` (per word) and ``spelling`` (per symbol), their limits, and whether it is ``kept``.
 
     ``trusted`` holds the ``doc_id`` of documents known to be good. Four fifths
-    of them are counted, the others set the limits. Texts without enough symbols
-    (NULL and empty ones too) have the average perplexity and are kept. A missing
-    language counts as one of its own. Without trusted documents all are kept.
+    of them are counted, the others set their language's limits. Texts without
+    enough words (NULL and empty ones too) have about average values and are kept.
+    A missing language counts as one of its own. Without trusted documents all are
+    kept.
     """
     ids = (trusted.select("doc_id").where("doc_id is not null").distinct()
            .withColumn("counted", F.pmod(F.xxhash64("doc_id"), F.lit(5)) != 0))
-    known = docs.select("doc_id", "lang", "text").join(bounded_broadcast(ids, BROADCAST_IDS), "doc_id")
-    model = kneser_ney(saved(count_grams(known.where("counted")), "gram-counts"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    seen = saved(surprise(known.where("not counted"), shared), "trusted-surprise").where("symbols > 0")
-    sums = seen.agg(F.sum("total"), F.sum("symbols")).first()
+    ids = bounded_broadcast(ids, BROADCAST_IDS)
+    known = docs.select("doc_id", "text").join(ids, "doc_id").where("counted")
+    shared = docs.sparkSession.sparkContext.broadcast(kneser_ney(saved(count_grams(known), "gram-counts")))
+    model, new_word = word_model(saved(count_pairs(known), "word-pairs"))
+    scored = saved(surprise(docs, shared).join(word_surprise(docs, model), "text_key", "left").withColumn(
+        "word_total", -F.lit(new_word) * (F.col("words") + 1) - F.coalesce("value", F.lit(0.0))), "surprise")
+
+    seen = scored.join(ids, "doc_id").where("not counted and symbols > 0")
+    sums = seen.agg(*(F.sum(c) for c in ("total", "symbols", "word_total")), F.sum(F.col("words") + 1)).first()
     usual = sums[0] / sums[1] if sums[1] else float(np.log(1 << BITS))
-    mean = (F.col("total") + usual * PRIOR_SYMBOLS) / (F.col("symbols") + PRIOR_SYMBOLS)
-    middle, high = F.percentile_approx(mean, 0.5, 10_000), F.percentile_approx(mean, 0.95, 10_000)
-    limit = (middle + SPREAD * F.greatest(high - middle, F.lit(0.02))).alias("limit")
-    every = seen.agg(limit).first()[0]
-    limits = seen.groupBy("lang").agg(limit, F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
-    limits = F.broadcast(limits.select(F.col("lang").alias("of"), "limit"))  # one row per language
-    scored = surprise(docs, shared).withColumn("mean", mean)
-    return scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").select(
-        "doc_id", "lang", F.exp("mean").alias("perplexity"),
-        F.exp(F.coalesce("limit", F.lit(every), F.lit(float("inf")))).alias("limit")).withColumn(
-        "kept", F.col("perplexity") <= F.col("limit"))
+    usual_word = sums[2] / sums[3] if sums[3] else -new_word
+    means = {"spelt": (F.col("total") + usual * PRIOR_SYMBOLS) / (F.col("symbols") + PRIOR_SYMBOLS),
+             "worded": (F.col("word_total") + usual_word * PRIOR_WORDS) / (F.col("words") + 1 + PRIOR_WORDS)}
+    seen = seen.withColumns(means)
+    every = seen.agg(_limit("worded"), _limit("spelt")).first()
+    limits = (seen.groupBy("lang").agg(_limit("worded").alias("most"), _limit("spelt").alias("most_spelt"),
+                                       F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_DOCUMENTS))
+    limits = F.broadcast(limits.select(F.col("lang").alias("of"), "most", "most_spelt"))  # one row per language
+    limit = lambda own, common: F.exp(F.coalesce(own, F.lit(common), F.lit(float("inf"))))
+    return scored.withColumns(means).join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").select(
+        "doc_id", "lang", F.exp("worded").alias("perplexity"), limit("most", every[0]).alias("limit"),
+        F.exp("spelt").alias("spelling"), limit("most_spelt", every[1]).alias("spelling_limit")).withColumn(
+        "kept", (F.col("perplexity") <= F.col("limit")) & (F.col("spelling") <= F.col("spelling_limit")))
 
 
 def quality_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:

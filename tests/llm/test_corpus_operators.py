@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -108,6 +109,48 @@ def test_surprise_is_a_distribution(docs):
     assert np.allclose(chances, 1, atol=1e-4)
 
 
+def with_shuffled_words():
+    """Made-up texts that say 300 words in one order from different starts, and number 100 with its words shuffled."""
+    order = words(300, "order")
+    texts = [(order + order)[i * 5:i * 5 + 150] for i in range(60)]
+    return [(i, " ".join(t), "en") for i, t in enumerate(texts)] + [
+        (100, " ".join(random.Random(5).sample(texts[55], 150)), "en")]
+
+
+def test_classifier_rejects_shuffled_words(spark):
+    judged = language_model.judge(spark.createDataFrame(with_shuffled_words(), "doc_id long, text string, lang string"),
+                                  spark.createDataFrame([(i,) for i in range(50)], "doc_id long"))
+    assert [r.doc_id for r in judged.where("perplexity > limit").collect()] == [100]
+    assert [r.doc_id for r in judged.where("not kept").collect()] == [100]
+
+
+def test_word_model_scores_texts_by_their_word_pairs(spark):
+    """Against Kneser-Ney written out over the same words."""
+    known = ["a b c a b", "b a b c", "c c a", ""]
+    asked = ["a b new c", "c b a", "new", None, "a b new c", "b a b c"]
+    pairs = Counter(p for t in known for p in zip(["|", *t.split()], [*t.split(), "|"]))
+    once, twice = (sum(n == k for n in pairs.values()) for k in (1, 2))
+    less, vocabulary = min(max(once / (once + 2 * twice), 0.1), 0.9), {w for _, w in pairs}
+
+    def chance(before, word):
+        single = (sum(w == word for _, w in pairs) + 1) / (len(pairs) + len(vocabulary) + 1)
+        after = [n for (b, _), n in pairs.items() if b == before]
+        if not after:
+            return single
+        return max(pairs[before, word] - less, 0) / sum(after) + less * len(after) / sum(after) * single
+
+    assert all(np.isclose(sum(chance(b, w) for w in [*vocabulary, "new"]), 1) for b in vocabulary)
+    model, new_word = language_model.word_model(
+        language_model.count_pairs(spark.createDataFrame([(t,) for t in known], "text string")))
+    table = spark.createDataFrame([(t,) for t in asked], "text string")
+    found = dict(table.select("text", language_model.text_key()).join(
+        language_model.word_surprise(table, model), "text_key").select("text", "value").collect())
+    for text in asked:
+        own = (text or "").split()
+        right = sum(np.log(chance(b, w)) for b, w in zip(["|", *own], [*own, "|"]))
+        assert np.isclose(found[text] + new_word * (len(own) + 1), right)
+
+
 def test_toxicity_is_learned_from_other_documents(spark):
     insult = ["made", "up", "grunzel", "snorfik"]  # invented insults
     rows = [(i, " ".join(words(40, i) + (["you", insult[2 + i % 4 // 2]] if i % 2 else [])), i % 2) for i in range(600)]
