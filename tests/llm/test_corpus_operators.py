@@ -124,6 +124,15 @@ def test_classifier_rejects_shuffled_words(spark):
     assert [r.doc_id for r in judged.where("not kept").collect()] == [100]
 
 
+def test_pipeline_drops_shuffled_words(spark, tmp_path):
+    """With and without an id."""
+    texts = with_shuffled_words()
+    docs = spark.createDataFrame(texts + [(None, *texts[-1][1:])], "doc_id long, text string, lang string")
+    spark.createDataFrame([(i, 1) for i in range(50)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.reject_junk(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(60))
+
+
 def test_word_model_scores_texts_by_their_word_pairs(spark):
     """Against Kneser-Ney written out over the same words."""
     known = ["a b c a b", "b a b c", "c c a", ""]
