@@ -130,12 +130,14 @@ def load_dimension(batch: DataFrame, existing: DataFrame, spec: TableSpec,
     lines = dimension_lines(batch, spec)
     valid = lines.where(F.size("reasons") == 0)
     values = [c for c in valid.columns if c not in ("SourceFile", "LineNo", DAY, "reasons", key)]
-    # Most keys of a feed are known already; only lines of the others are compared with each other.
-    new_keys = valid.select(F.col(key).alias("_new")).distinct().join(
-        existing.select(F.col(key).alias("_k")), F.col("_new") == F.col("_k"), "left_anti")
+    unknown = valid
+    if not existing.isEmpty():
+        # Most keys of a feed are known already; only lines of the others are compared with each other.
+        new_keys = valid.select(F.col(key).alias("_new")).distinct().join(
+            existing.select(F.col(key).alias("_k")), F.col("_new") == F.col("_k"), "left_anti")
+        unknown = valid.join(new_keys, valid[key] == F.col("_new"), "left_semi")
     # Earliest day first, then the smallest values: deterministic under any partitioning.
-    fresh = pick_one_per_key(valid.join(new_keys, valid[key] == F.col("_new"), "left_semi"), [key], values + [DAY],
-                             order=[DAY] + values)
+    fresh = pick_one_per_key(unknown, [key], values + [DAY], order=[DAY] + values)
     if spec.name == DATE_DIM.name:
         fresh = _date_attributes(fresh, holiday_years)
     start = max_key_of(existing, spec.surrogate_key)
@@ -168,7 +170,8 @@ def fact_candidates(batch: DataFrame, dims: dict[str, DataFrame],
     lines = batch.select(
         "SourceFile", "LineNo", DAY, *carried, "Email", "ProductName", "PurchaseDate", "StoreName",
         "PaymentType", "PromotionName", quantity("QuantitySold").alias("QuantitySold"))
-    for key, spec, feed_col in FACT_KEYS:
+    # Customers and products come last: by the time lines are moved to meet them, their other texts have become ids.
+    for key, spec, feed_col in reversed(FACT_KEYS):
         extra = {"product_dim": ["Price"], "promotion_dim": ["DiscountPercentage"]}.get(spec.name, [])
         side = _day_aware_side(dims[spec.name], new_dim_rows.get(spec.name), spec, extra)
         side = side.select(F.col(spec.natural_key[0]).alias("_lk"), key,

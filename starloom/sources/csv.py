@@ -66,7 +66,8 @@ def read_landed_csv(spark: SparkSession, path: str, line_breaks: bool = True) ->
     blocks = lines.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_path", "_block", (F.col("_first") - F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).alias("_first"))
-    return (lines.join(blocks, ["_path", "_block"]).withColumn("LineNo", (F.col("_id") - F.col("_first") + 1).cast("int"))
+    # One row per block is little however many lines there are, so the lines stay where they are read.
+    return (lines.join(F.broadcast(blocks), ["_path", "_block"]).withColumn("LineNo", (F.col("_id") - F.col("_first") + 1).cast("int"))
             .select(*LANDED_COLUMNS))
 
 

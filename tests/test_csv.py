@@ -68,3 +68,16 @@ def test_many_tasks_number_the_lines_of_one_file(spark):
     assert len(found) == 3010
     assert all(r.FirstName == f"{r.SourceFile}-{r.LineNo}" for r in found)
     assert sorted(map(tuple, found)) == sorted(map(tuple, read_landed_csv(spark, folder).collect()))
+
+
+def test_lines_are_numbered_where_they_are_read(spark):
+    folder = tempfile.mkdtemp(prefix="starloom-csv-") + "/files"
+    feed = spark.createDataFrame([made_up_row()], FEED_SCHEMA).withColumn("SourceFile", F.lit("a.csv"))
+    write_feed_csv(feed, folder)
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for files too large to estimate
+    try:
+        plan = read_landed_csv(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
