@@ -77,6 +77,8 @@ def read_staging_log(spark: SparkSession, log_dir: str) -> DataFrame:
 # -- deduplication -----------------------------------------------------------------------
 
 DEDUPED_TABLE = "deduped_feed_lines"
+#: Lines with copies that every task may hold at once; more of them are joined by shuffling.
+BROADCAST_COPIES = 1_000_000
 
 
 def run_dedup_feed_lines(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
@@ -100,23 +102,32 @@ def start_dedup_feed_lines(spark: SparkSession, landing_dir: str, root: str, che
 
 
 def first_landings(lines: DataFrame, kept: DataFrame, window_days: int) -> DataFrame:
-    """The rows of ``lines`` that are no copy of a kept line, or of each other, within ``window_days``."""
+    """The rows of ``lines`` that are no copy of a kept line, or of each other, within ``window_days``.
+
+    Copies are found from landing times alone. Lines without any are passed on where they lie, so only the others are
+    moved and compared whole.
+    """
     line, window = ["SourceFile", "LineNo"], F.make_dt_interval(F.lit(window_days))
-    rest = [c for c in LANDED_COLUMNS if c not in (*line, "IngestedAt")]
-    landings = (lines.groupBy(*line, "IngestedAt").agg(F.min(F.struct(*rest)).alias("row"))
-                .groupBy(*line).agg(F.array_sort(F.collect_list(F.struct("IngestedAt", "row"))).alias("landings")))
+    landed = lines.groupBy(*line).agg(F.array_sort(F.collect_set("IngestedAt")).alias("landed"),
+                                      F.count(F.lit(1)).alias("rows"))
     before = kept.groupBy(*line).agg(F.collect_set("IngestedAt").alias("before"))
     known = F.coalesce("before", F.array().cast("array<timestamp_ntz>"))
 
-    def keep(times, landing):
-        at = landing["IngestedAt"]
+    def keep(times, at):
         copy = F.exists(times, lambda t: (at <= t + window) & (t <= at + window))
         return F.when(copy, times).otherwise(F.array_append(times, at))
 
-    fresh = F.array_except(F.aggregate("landings", known, keep), known)
-    return (landings.join(before, line, "left").withColumn("fresh", fresh)
-            .select(*line, F.inline(F.filter("landings", lambda x: F.array_contains("fresh", x["IngestedAt"]))))
-            .select(*line, "IngestedAt", "row.*").select(*LANDED_COLUMNS))
+    fresh = F.array_except(F.aggregate("landed", known, keep), known)
+    copied = (landed.join(before, line, "left").withColumn("fresh", fresh).where(F.size("fresh") < F.col("rows"))
+              .select(*[F.col(c).alias(f"_{c}") for c in line], "fresh").checkpoint())
+    if copied.count() <= BROADCAST_COPIES:
+        copied = F.broadcast(copied)
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in line]
+    rest = [c for c in LANDED_COLUMNS if c not in (*line, "IngestedAt")]
+    firsts = (lines.join(copied, same).where(F.array_contains("fresh", F.col("IngestedAt")))
+              .groupBy(*line, "IngestedAt").agg(F.min(F.struct(*rest)).alias("row"))
+              .select(*line, "IngestedAt", "row.*").select(*LANDED_COLUMNS))
+    return lines.join(copied, same, "left_anti").select(*LANDED_COLUMNS).unionAll(firsts)
 
 
 def _dedup_writer(spark, landing_dir, root, checkpoint_dir, window_days, max_files_per_trigger=None):

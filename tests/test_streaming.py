@@ -50,6 +50,23 @@ def test_dedup_keeps_lines_landing_out_of_order(spark):
         ("a.csv", t0 - dt.timedelta(days=40)), ("a.csv", t0 - dt.timedelta(days=25)), ("b.csv", t0)]
 
 
+def test_dedup_moves_only_lines_with_copies(spark):
+    t0, day = dt.datetime(2025, 11, 2, 3, 0), dt.date(2025, 11, 1)
+    hours = [("a.csv", 1, 0), ("a.csv", 2, 0), ("a.csv", 2, 0), ("a.csv", 3, 0), ("a.csv", 3, 5), ("a.csv", 4, 5)]
+    lines = landed(spark, [(f, n, t0 + dt.timedelta(hours=h), day, "$1", "1 unit") for f, n, h in hours])
+    kept = landed(spark, [("a.csv", 4, t0, day, "$1", "1 unit")])
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for lines too many to broadcast
+    try:
+        firsts = fs.first_landings(lines, kept, 14)
+        plan = firsts._jdf.queryExecution().executedPlan().toString()
+        found = sorted((r.LineNo, r.IngestedAt) for r in firsts.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    assert "SortMergeJoin" not in plan
+    assert found == [(1, t0), (2, t0), (3, t0)]
+
+
 def test_facts_load_once_with_their_own_customers(spark):
     root = tempfile.mkdtemp(prefix="starloom-stream-")
     t0, day = dt.datetime(2025, 11, 2, 3, 0), dt.date(2025, 11, 1)
