@@ -196,9 +196,11 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, segment: str, days: list[
         result = load_dimension(batch, before[spec.name], spec)
         _write_result(warehouse, result, segment, days)
         # An earlier attempt may have written these rows with ids of its own: those are the ones facts must use.
+        written = warehouse.find_segment(spec.name, segment)
+        if len(days) <= 1:
+            return replace(result, new_rows=with_batch_day(written, F.lit(days[0]) if days else None))
         key = spec.natural_key[0]
-        since = result.new_rows.select(key, DAY)
-        return replace(result, new_rows=warehouse.find_segment(spec.name, segment).join(since, key, "left"))
+        return replace(result, new_rows=written.join(result.new_rows.select(key, DAY), key, "left"))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         results = dict(zip([s.name for s in DIMENSIONS], pool.map(load_one, DIMENSIONS)))

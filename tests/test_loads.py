@@ -98,6 +98,13 @@ def load_all(spark, wh, batch, segment, null_safe=False):
     return load_batch(wh, batch, segment, [], null_safe=null_safe)
 
 
+def test_facts_look_up_new_rows_as_written(spark):
+    """Rows read as they lie have a known size, so small dimensions reach the lines and not the other way round."""
+    loaded = load_all(spark, scratch(spark), batch_of(spark, [made_up_line()]), "b1")
+    for spec in DIMENSIONS:
+        assert "Join" not in loaded[spec.name].new_rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_documented_line_into_empty_warehouse(spark):
     wh = scratch(spark)
     load_all(spark, wh, batch_of(spark, [made_up_line()]), "b1")
