@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ from starloom.sources.tables import TableSet
 SPACE = "▁"
 #: Words remembered by one task; the less recently used half is dropped beyond that.
 KNOWN_WORDS = 200_000
+#: Words up to this many characters are merged without an agenda.
+SHORT_WORD = 40
+NO_PIECE = float("inf")
 
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 _loaded: dict[int, MergeTokenizer] = {}
@@ -55,6 +59,29 @@ class MergeTokenizer:
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word, by merging its best-scored adjacent pairs first."""
+        ids, known = [], self.ids
+        for part in self._merge_short(word) if len(word) <= SHORT_WORD else self._merge_long(word):
+            if part in known:
+                ids.append(known[part])
+            else:
+                ids += [self.bytes[b] for b in part.encode()]
+        return ids
+
+    def _merge_short(self, word: str) -> list[str]:
+        """For the many short words, looking through all pairs for the best costs less than keeping an agenda."""
+        parts, order = list(word), self.order.get
+        waiting = [order(word[i:i + 2], NO_PIECE) for i in range(len(word) - 1)]
+        while waiting and (best := min(waiting)) != NO_PIECE:
+            i = waiting.index(best)
+            parts[i] = merged = parts[i] + parts.pop(i + 1)
+            del waiting[i]
+            if i:
+                waiting[i - 1] = order(parts[i - 1] + merged, NO_PIECE)
+            if i < len(waiting):
+                waiting[i] = order(merged + parts[i + 1], NO_PIECE)
+        return parts
+
+    def _merge_long(self, word: str) -> list[str]:
         parts: list[str | None] = list(word)
         n, order = len(parts), self.order
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -73,12 +100,7 @@ class MergeTokenizer:
                     heapq.heappush(agenda, (order[p], i, p))
             if (h := before[i]) >= 0 and (p := parts[h] + merged) in order:
                 heapq.heappush(agenda, (order[p], h, p))
-        ids = []
-        for part in parts:
-            if part is not None:
-                known = self.ids.get(part)
-                ids += [known] if known is not None else [self.bytes[b] for b in part.encode()]
-        return ids
+        return [part for part in parts if part is not None]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -90,13 +112,15 @@ class MergeTokenizer:
             if word not in self.known:
                 found = self.older.get(word)
                 if found is None:
-                    found = np.array(self.merge(word), np.int32).tobytes()
                     new.append(word)
+                    continue
                 self.known[word] = found
-        for word, ids in zip(new, self.library.encode([w[1:].replace(SPACE, " ") for w in new], num_threads=1)):
+        for word, right in zip(new, self.library.encode([w[1:].replace(SPACE, " ") for w in new], num_threads=1)):
+            ids = self.merge(word)
             # The library gives no ids for an empty text, which here is a lone space at the end.
-            if len(word) > 1 and np.array(ids, np.int32).tobytes() != self.known[word]:
+            if ids != right and len(word) > 1:
                 raise ValueError(f"the sentencepiece library encodes {word!r} differently")
+            self.known[word] = array("i", ids).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), np.int32) for w in words]
 
     def decode(self, ids: list[int]) -> str:

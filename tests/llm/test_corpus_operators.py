@@ -160,6 +160,13 @@ def test_word_model_scores_texts_by_their_word_pairs(spark):
         assert np.isclose(found[text] + new_word * (len(own) + 1), right)
 
 
+def test_short_and_long_words_are_merged_alike():
+    with open(sentencepieces.default_model(), "rb") as f:
+        tokenizer = sentencepieces.MergeTokenizer(f.read())
+    for word in ["\u2581", *("\u2581" + w for w in ["x", "aaaaaaa", "Ünïçödé😀", *words(300, "merge")])]:
+        assert tokenizer._merge_short(word) == tokenizer._merge_long(word)
+
+
 def test_toxicity_is_learned_from_other_documents(spark):
     insult = ["made", "up", "grunzel", "snorfik"]  # invented insults
     rows = [(i, " ".join(words(40, i) + (["you", insult[2 + i % 4 // 2]] if i % 2 else [])), i % 2) for i in range(600)]
