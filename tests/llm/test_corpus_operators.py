@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from starloom.llm import (decontaminate, language_model, line_dedup, ngram_join, passages, quality_rules, secrets,
                           sentencepieces, sharding, toxicity)
-from starloom.llm.texts import sampled
+from starloom.llm.texts import FREE_SHUFFLES, sampled, saved
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, cell int, component string"
 
@@ -160,6 +160,14 @@ def test_word_model_scores_texts_by_their_word_pairs(spark):
         assert np.isclose(found[text] + new_word * (len(own) + 1), right)
 
 
+def test_saved_frames_leave_no_shuffles_behind(spark, tmp_path):
+    """Several frames are read back as one, and the session's own setting stays."""
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    parts = [spark.range(k, 9, 3).groupBy("id").count() for k in range(3)]
+    assert sorted(r.id for r in saved(iter(parts), "parts").collect()) == list(range(9))
+    assert spark.conf.get(FREE_SHUFFLES, None) == before
+
+
 def test_short_and_long_words_are_merged_alike():
     with open(sentencepieces.default_model(), "rb") as f:
         tokenizer = sentencepieces.MergeTokenizer(f.read())
