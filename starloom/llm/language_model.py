@@ -5,7 +5,8 @@ Two models judge a text, and junk for either is rejected.
 The word model counts all words of trusted text and all pairs of neighbouring
 words, so it grows with that text. Its tables are sharded by n-gram. Each
 document sends its own n-grams, counted, to those shards, is joined with their
-values there, and gets back the sum. New words all have the same small chance.
+values there, and gets back the sum. The most frequent n-grams are sent to every task
+instead. New words all have the same small chance.
 
 The spelling model tells new words made of ordinary letters from junk such as
 lines of signs, shouting or stuttering. It counts 4-grams of symbols. A symbol is
@@ -20,6 +21,9 @@ have not seen.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -27,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.texts import ASCII_SPACE, Pieces, bounded_broadcast, mixed, per_text, saved, slices, split
+from starloom.llm.texts import ASCII_SPACE, Pieces, bounded_broadcast, freeing_shuffles, per_text, saved, slices, split
 from starloom.sources.tables import TableSet
 
 ORDER, BITS = 4, 6
@@ -39,6 +43,12 @@ BROADCAST_IDS = 4_000_000
 PRIOR_SYMBOLS = 150
 #: The same for the word model, in words.
 PRIOR_WORDS = 30
+#: The word model's n-grams are moved in this many rounds (a power of 2), each with its share of them.
+ROUNDS = 4
+#: Every task holds the values of so many n-grams at most, the most frequent ones.
+COMMON_GRAMS = 1_000_000
+#: Bits that tell which other n-grams the model may have. With many more n-grams than bits they exclude few.
+MARKS = 1 << 28
 #: Stands before the first and after the last word of each text.
 MARK = 0x5A17
 #: A limit lies this many times the distance from the median to the 95 % quantile above the median.
@@ -75,69 +85,146 @@ def neighbours(words: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One hash for each two neighbours."""
-    return mixed(mixed(before.view(np.uint64)) * np.uint64(3) + word.view(np.uint64)).view(np.int64)
+    """One number for each two neighbours; :func:`_pair_column` gives the same."""
+    before = before.view(np.uint64)
+    return ((before << np.uint64(1)) | (before >> np.uint64(63))).view(np.int64) ^ word
+
+
+def _pair_column() -> Column:
+    turned = F.shiftleft("before", 1).bitwiseOR(F.call_function("shiftrightunsigned", F.col("before"), F.lit(63)))
+    return turned.bitwiseXOR(F.col("word")).alias("gram")
 
 
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """How often (``n``) each ``word`` follows ``before`` in all whole texts, with the ``gram`` of the pair."""
+def count_pairs(texts: DataFrame, numbers: tuple[int, ...] = tuple(range(ROUNDS))) -> DataFrame:
+    """How often (``n``) each ``word`` follows ``before`` in all whole texts, for the pairs of some rounds."""
     def run(batches):
         for batch in batches:
             for _, column in slices(batch):
                 before, word, _ = neighbours(split(column, ASCII_SPACE))
-                gram, at, n = np.unique(pair_key(before, word), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (gram, before[at], word[at], n)],
-                                                 names=["gram", "before", "word", "n"])
+                grams_ = pair_key(before, word)
+                mine = np.flatnonzero(np.isin(grams_ & (ROUNDS - 1), numbers))
+                _, at, n = np.unique(grams_[mine], return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (before[mine][at], word[mine][at], n)],
+                                                 names=["before", "word", "n"])
+
+    return (texts.select("text").mapInArrow(run, "before long, word long, n long")
+            .groupBy("before", "word").agg(F.sum("n").alias("n")))
+
+
+@dataclass
+class WordModel:
+    """Values of known words and pairs: common ones as two arrays, rare ones as a table of ``gram`` and ``value``.
+
+    ``marks`` has a bit set for every rare one, so that n-grams the model surely lacks need not be looked up.
+    """
+
+    common: tuple[np.ndarray, np.ndarray]
+    rare: DataFrame
+    marks: np.ndarray
 
-    return (texts.select("text").mapInArrow(run, "gram long, before long, word long, n long")
-            .groupBy("gram", "before", "word").agg(F.sum("n").alias("n")))
 
+def _least_common(counts: list[DataFrame], most: int) -> int:
+    """The least count ``n`` for which at most ``most`` rows have as large a one."""
+    sizes = reduce(DataFrame.unionAll, [c.select(F.least("n", F.lit(10_000)).alias("n")) for c in counts])
+    least, held = 10_001, 0
+    for n, rows in sizes.groupBy("n").count().orderBy(F.desc("n")).collect():
+        held += rows
+        if held > most:
+            break
+        least = n
+    return least
 
-def word_model(pairs: DataFrame) -> tuple[DataFrame, float]:
-    """The ``value`` of every known ``gram``, and the log probability of a new word.
+
+def _marked(grams_: DataFrame) -> np.ndarray:
+    """A bitmap with the bit of each ``gram`` set."""
+    bit = F.shiftright("gram", 8).bitwiseAND(MARKS - 1) + 1
+    parts = grams_.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow()
+    marks = np.zeros((MARKS >> 15, 1 << 12), np.uint8)
+    for part, bits in zip(parts["part"].to_pylist(), parts["bits"]):
+        marks[part - 1] = np.frombuffer(bits.as_buffer(), np.uint8)
+    return marks.ravel()
+
+
+def word_model(pairs: DataFrame, common: int = COMMON_GRAMS) -> tuple[WordModel, float]:
+    """The values of all known words and pairs, and the log probability of a new word.
 
     A text's log probability is the latter for each word and its mark, plus the
     values of all its words and pairs. A word's value holds its own chance (in how
     many different contexts it occurs) and, as each word is also a context once,
     the weight it leaves to words that never followed it. A pair's value is what it
-    gains by having been seen.
+    gains by having been seen. The most frequent n-grams, ``common`` at most, are
+    told from the others.
     """
     once, twice, kinds = pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2), F.count(F.lit(1))).first()
     less = min(max(once / max(1, once + 2 * twice), 0.1), 0.9)
     followed = pairs.groupBy(F.col("before").alias("_word")).agg(
-        F.sum("n").alias("total"), F.count(F.lit(1)).alias("followers"))
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("followers"))
     words = saved(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("contexts")).join(followed, F.col("word") == F.col("_word"))
-                  .select("word", "contexts", "followers", "total"), "known-words")
+                  .select("word", "contexts", "followers", "n"), "known-words")
     every = kinds + words.count() + 1
     chance = (F.col("contexts") + 1) / F.lit(every)
     left = F.lit(less) * F.col("followers")
-    single = words.select(F.col("word").alias("gram"), F.log((F.col("contexts") + 1) * left / F.col("total")).alias("value"))
-    seen = (pairs.join(words.select("word", "contexts"), "word")
-            .join(words.select(F.col("word").alias("before"), "followers"), "before")
-            .select("gram", F.log1p((F.col("n") - less) / (left * chance)).alias("value")))
-    return single.unionAll(seen), -float(np.log(every))
+
+    def values(some: Column) -> DataFrame:
+        single = words.where(some).select(F.col("word").alias("gram"), F.log((F.col("contexts") + 1) * left / F.col("n")).alias("value"))
+        seen = (pairs.where(some).join(words.select("word", "contexts"), "word")
+                .join(words.select(F.col("word").alias("before"), "followers"), "before")
+                .select(_pair_column(), F.log1p((F.col("n") - less) / (left * chance)).alias("value")))
+        return single.unionAll(seen)
+
+    with freeing_shuffles(pairs.sparkSession):
+        least = _least_common([words, pairs], common)
+        often = values(F.col("n") >= least).toArrow()
+        rare = F.col("n") < least
+        marks = _marked(words.where(rare).select(F.col("word").alias("gram")).unionAll(pairs.where(rare).select(_pair_column())))
+    return WordModel((often["gram"].to_numpy(), often["value"].to_numpy()), values(rare), marks), -float(np.log(every))
 
 
-def word_surprise(docs: DataFrame, model: DataFrame) -> DataFrame:
+def word_surprise(docs: DataFrame, model: WordModel) -> DataFrame:
     """The summed ``value`` of each text's known words and pairs, by ``text_key``.
 
-    Equal texts share a key. Their sums are divided by their number, which the marks count.
+    Each text's n-grams are counted and joined with the model. Common ones would be most of what is moved, and much of
+    it to a few tasks, so every task adds up their values itself. The rare ones are joined in rounds, each with its
+    share of them. Equal texts have one key; their sums are divided by their number.
     """
-    def run(batches):
-        for batch in batches:
-            for part, column in slices(batch):
-                before, word, text = neighbours(split(column, ASCII_SPACE))
-                own = np.concatenate([word, pair_key(before, word)])
-                order = np.lexsort((own, np.concatenate([text, text])))
-                own, text = own[order], np.concatenate([text, text])[order]
-                at = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (text[1:] != text[:-1])]))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(text[at])), pa.array(own[at]), pa.array(np.diff(at, append=len(own)))],
-                    names=["text_key", "gram", "times"])
-
-    found = docs.select(text_key(), "text").mapInArrow(run, "text_key long, gram long, times long").join(model, "gram")
-    copies = F.sum(F.when(F.col("gram") == MARK, F.col("times")))
-    return found.groupBy("text_key").agg((F.sum(F.col("times") * F.col("value")) / copies).alias("value"))
+    grams_, values = model.common
+    order = np.argsort(grams_)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (np.append(grams_[order], np.int64(2**63 - 1)), np.append(values[order], 0.0), model.marks))
+    texts = docs.select(text_key(), "text")
+
+    def grams_of(number: int):
+        def run(batches):
+            common, values, marks = shared.value
+            for batch in batches:
+                for part, column in slices(batch):
+                    before, word, text = neighbours(split(column, ASCII_SPACE))
+                    own, text = np.concatenate([word, pair_key(before, word)]), np.concatenate([text, text])
+                    mine = np.flatnonzero((own & (ROUNDS - 1)) == number)
+                    mine = mine[np.argsort(own[mine])]
+                    own, text = own[mine], text[mine]
+                    at = np.searchsorted(common, own)
+                    held, bit = common[at] == own, (own >> 8) & (MARKS - 1)
+                    sums = np.bincount(text[held], values[at[held]], len(column))
+                    rest = np.flatnonzero(~held & ((marks[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1))
+                    rest = rest[np.lexsort((own[rest], text[rest]))]
+                    own, text = own[rest], text[rest]
+                    at = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (text[1:] != text[:-1])])[:len(own)])
+                    keys = part.column(0)
+                    # One row per rare n-gram, and one per text, 0 times, with the sum of its common ones.
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.concat_arrays([keys.take(pa.array(text[at])), keys]), pa.concat_arrays([pa.array(own[at]), keys]),
+                         pa.array(np.concatenate([np.diff(at, append=len(own)), np.zeros(len(keys), np.int64)])),
+                         pa.array(np.concatenate([np.zeros(len(at)), sums]))], names=["text_key", "gram", "times", "common"])
+        return run
+
+    value = F.col("common") + F.col("times") * F.coalesce("value", F.lit(0.0))
+    rounds = (texts.mapInArrow(grams_of(k), "text_key long, gram long, times long, common double")
+              .join(model.rare.where(F.col("gram").bitwiseAND(ROUNDS - 1) == k), "gram", "left")
+              .groupBy("text_key").agg((F.sum(value) / F.count_if(F.col("times") == 0)).alias("value"))
+              for k in range(ROUNDS))
+    return saved(rounds, "word-surprise").groupBy("text_key").agg(F.sum("value").alias("value"))
 
 
 def text_key() -> Column:
@@ -275,7 +362,8 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ids = bounded_broadcast(ids, BROADCAST_IDS)
     known = docs.select("doc_id", "text").join(ids, "doc_id").where("counted")
     shared = docs.sparkSession.sparkContext.broadcast(kneser_ney(saved(count_grams(known), "gram-counts")))
-    model, new_word = word_model(saved(count_pairs(known), "word-pairs"))
+    model, new_word = word_model(saved(
+        (count_pairs(known, (k, k + 1)).sortWithinPartitions("before") for k in range(0, ROUNDS, 2)), "word-pairs"))
     scored = saved(surprise(docs, shared).join(word_surprise(docs, model), "text_key", "left").withColumn(
         "word_total", -F.lit(new_word) * (F.col("words") + 1) - F.coalesce("value", F.lit(0.0))), "surprise")
 

@@ -160,6 +160,18 @@ def test_word_model_scores_texts_by_their_word_pairs(spark):
         assert np.isclose(found[text] + new_word * (len(own) + 1), right)
 
 
+@pytest.mark.parametrize("common", [0, 5])
+def test_rare_ngrams_are_joined_with_the_model(spark, common):
+    """Whether every task holds all n-grams, some or none, texts score alike."""
+    table = spark.createDataFrame([(" ".join(words(80, i)),) for i in [*range(12), 3]] + [("",), (None,)], "text string")
+    pairs = language_model.count_pairs(table.limit(6)).checkpoint()
+    score = lambda model: dict(language_model.word_surprise(table, model[0]).collect())
+    every, some = language_model.word_model(pairs), language_model.word_model(pairs, common)
+    assert len(every[0].common[0]) > 5 >= len(some[0].common[0]) and every[0].rare.isEmpty()
+    right, found = score(every), score(some)
+    assert right.keys() == found.keys() and all(np.isclose(found[k], right[k]) for k in right)
+
+
 def test_saved_frames_leave_no_shuffles_behind(spark, tmp_path):
     """Several frames are read back as one, and the session's own setting stays."""
     before = spark.conf.get(FREE_SHUFFLES, None)
