@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.texts import ASCII_SPACE, Pieces, bounded_broadcast, freeing_shuffles, per_text, saved, slices, split
+from starloom.sources.fs import passing_folder
 from starloom.sources.tables import TableSet
 
 ORDER, BITS = 4, 6
@@ -113,7 +114,7 @@ def count_pairs(texts: DataFrame, numbers: tuple[int, ...] = tuple(range(ROUNDS)
 
 @dataclass
 class WordModel:
-    """Values of known words and pairs: common ones as two arrays, rare ones as a table of ``gram`` and ``value``.
+    """Values of known words and pairs: common ones as two arrays, rare ones as a table of ``gram``, ``round`` and ``value``.
 
     ``marks`` has a bit set for every rare one, so that n-grams the model surely lacks need not be looked up.
     """
@@ -176,9 +177,11 @@ def word_model(pairs: DataFrame, common: int = COMMON_GRAMS) -> tuple[WordModel,
     with freeing_shuffles(pairs.sparkSession):
         least = _least_common([words, pairs], common)
         often = values(F.col("n") >= least).toArrow()
-        rare = F.col("n") < least
-        marks = _marked(words.where(rare).select(F.col("word").alias("gram")).unionAll(pairs.where(rare).select(_pair_column())))
-    return WordModel((often["gram"].to_numpy(), often["value"].to_numpy()), values(rare), marks), -float(np.log(every))
+        # Written once, so that the rounds of looking them up need neither the pairs nor the joins behind the values.
+        rare = saved((values(F.col("n") < least).where(F.col("gram").bitwiseAND(ROUNDS - 1) == k).select(
+            "gram", F.lit(k).alias("round"), F.col("value").cast("float")) for k in range(ROUNDS)), "rare-values")
+        marks = _marked(rare)
+    return WordModel((often["gram"].to_numpy(), often["value"].to_numpy()), rare, marks), -float(np.log(every))
 
 
 def word_surprise(docs: DataFrame, model: WordModel) -> DataFrame:
@@ -221,7 +224,7 @@ def word_surprise(docs: DataFrame, model: WordModel) -> DataFrame:
 
     value = F.col("common") + F.col("times") * F.coalesce("value", F.lit(0.0))
     rounds = (texts.mapInArrow(grams_of(k), "text_key long, gram long, times long, common double")
-              .join(model.rare.where(F.col("gram").bitwiseAND(ROUNDS - 1) == k), "gram", "left")
+              .join(model.rare.where(F.col("round") == k).select("gram", "value"), "gram", "left")
               .groupBy("text_key").agg((F.sum(value) / F.count_if(F.col("times") == 0)).alias("value"))
               for k in range(ROUNDS))
     return saved(rounds, "word-surprise").groupBy("text_key").agg(F.sum("value").alias("value"))
@@ -362,8 +365,9 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ids = bounded_broadcast(ids, BROADCAST_IDS)
     known = docs.select("doc_id", "text").join(ids, "doc_id").where("counted")
     shared = docs.sparkSession.sparkContext.broadcast(kneser_ney(saved(count_grams(known), "gram-counts")))
-    model, new_word = word_model(saved(
-        (count_pairs(known, (k, k + 1)).sortWithinPartitions("before") for k in range(0, ROUNDS, 2)), "word-pairs"))
+    with passing_folder(docs.sparkSession, "word-pairs") as folder:
+        model, new_word = word_model(saved((count_pairs(known, (k, k + 1)).sortWithinPartitions("before")
+                                            for k in range(0, ROUNDS, 2)), "word-pairs", folder))
     scored = saved(surprise(docs, shared).join(word_surprise(docs, model), "text_key", "left").withColumn(
         "word_total", -F.lit(new_word) * (F.col("words") + 1) - F.coalesce("value", F.lit(0.0))), "surprise")
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from starloom.session import run_folder
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -11,6 +16,17 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder in the shared work folder, deleted when the block ends."""
+    path = run_folder(spark, job)
+    try:
+        yield path
+    finally:
+        fs, p = _fs_path(spark, path)
+        fs.delete(p, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ import corpus_pipeline
 from starloom.llm import (decontaminate, language_model, line_dedup, ngram_join, passages, quality_rules, secrets,
                           sentencepieces, sharding, toxicity)
 from starloom.llm.texts import FREE_SHUFFLES, sampled, saved
+from starloom.sources.fs import exists, passing_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, cell int, component string"
 
@@ -180,6 +182,22 @@ def test_saved_frames_leave_no_shuffles_behind(spark, tmp_path):
     assert spark.conf.get(FREE_SHUFFLES, None) == before
 
 
+def test_saved_frames_give_python_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    texts = spark.range(9000).select(F.repeat(F.lit("x"), F.lit(2000)).alias("text")).coalesce(1)
+    found = [r["size"] for r in saved(texts.mapInArrow(sizes, "size long"), "sizes").collect()]
+    assert sum(found) > 18_000_000 and max(found) < 6_000_000
+
+
+def test_passing_folder_is_deleted(spark):
+    with passing_folder(spark, "numbers") as folder:
+        assert saved(spark.range(5), "numbers", folder).count() == 5 and exists(spark, folder)
+    assert not exists(spark, folder)
+
+
 def test_short_and_long_words_are_merged_alike():
     with open(sentencepieces.default_model(), "rb") as f:
         tokenizer = sentencepieces.MergeTokenizer(f.read())
