@@ -5,7 +5,8 @@ repeat thousands. Periods are searched by octave, from one power of two to the
 next. For each octave a text is cut into tiles that are several times as long as
 its periods and overlap so far that every run, or a long stretch of it, lies
 whole in one of them. Hashes tell which tiles can hold a run. Only those leave
-the task that read the text, and they are dealt evenly over all tasks.
+the task that read the text, and they are dealt evenly over all tasks. Only texts
+that have such tiles are moved to meet their runs; all others stay where they lie.
 
 Each tile is solved by itself: at each boundary inside it, Z-functions to both
 sides tell for every period how far the words repeat. As a tile's ends may cut a
@@ -21,8 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from starloom.llm.texts import ASCII_SPACE, Pieces, run_hashes, saved, slices, split
+from starloom.llm.texts import ASCII_SPACE, Pieces, run_hasher, saved, slices, split
 
 #: A run has at least this many words, and this many times its period.
 LEAST_WORDS, LEAST_TIMES = 24, 3
@@ -46,7 +48,7 @@ def promising_tiles(words: Pieces) -> Iterator[tuple[int, np.ndarray, np.ndarray
     A run of period q covers a boundary (a multiple of the octave's start) and the block of words from there, and the
     same block q words later. So each block needs comparing with those of the two boundaries before it only.
     """
-    length, text = np.diff(words.first), words.text_of
+    length, text, run_hashes = np.diff(words.first), words.text_of, run_hasher(words.hashes)
     at, octave = np.arange(len(text)), FIRST_OCTAVE
     while True:
         at = at[length[text[at]] >= LEAST_TIMES * octave]
@@ -55,13 +57,13 @@ def promising_tiles(words: Pieces) -> Iterator[tuple[int, np.ndarray, np.ndarray
         step, overlap = _tile(octave)
         at_ = at[at + octave <= words.first[text[at] + 1]]
         place = at_ - words.first[text[at_]]
-        own, found = run_hashes(words.hashes, at_, at_ + octave), []
+        own, found = run_hashes(at_, at_ + octave), []
         for back in (0, octave) if octave == FIRST_OCTAVE else (octave,):
             period = place % octave + back
             usable = (place >= period) & (period > 0)
             period = period[usable]
             start = at_[usable] - period
-            same = own[usable] == run_hashes(words.hashes, start, start + octave)
+            same = own[usable] == run_hashes(start, start + octave)
             start, period = start[same], period[same]
             owner = text[start]
             start = start - words.first[owner]
@@ -138,6 +140,16 @@ def _tile_rows(batches):
                     names=["key", "octave", "start", "words"])
 
 
+def _with_promise(batches):
+    """Each row with whether its text has tiles that may hold a run."""
+    for batch in batches:
+        for part, texts in slices(batch):
+            promising = np.zeros(len(texts), bool)
+            for _, text, _ in promising_tiles(split(texts, ASCII_SPACE)):
+                promising[text] = True
+            yield part.append_column("_promising", pa.array(promising))
+
+
 def _fragment_rows(batches):
     for batch in batches:
         keys, rows = [], [np.zeros((0, 3), np.int64)]
@@ -173,11 +185,13 @@ def with_runs(docs: DataFrame) -> DataFrame:
     neighbouring word continues it. NULL, empty and short texts have no runs, which is an empty array. Rows that repeat
     each have their runs. A column named ``runs`` is replaced.
     """
-    key = F.md5(F.coalesce("text", F.lit("")))
+    key, none = F.md5(F.coalesce("text", F.lit(""))), F.array().cast(RUNS)
     found = _runs_by_text(docs.select(key.alias("key"), "text")).withColumnsRenamed({"key": "_key", "runs": "_runs"})
     columns = [c for c in docs.columns if c != "runs"]
-    return docs.join(found, key == F.col("_key"), "left").select(
-        *columns, F.coalesce("_runs", F.array().cast(RUNS)).alias("runs"))
+    docs = docs.select(*columns)
+    docs = docs.mapInArrow(_with_promise, StructType([*docs.schema.fields, StructField("_promising", BooleanType())]))
+    return docs.where("not _promising").select(*columns, none.alias("runs")).unionAll(
+        docs.where("_promising").join(found, key == F.col("_key"), "left").select(*columns, F.coalesce("_runs", none).alias("runs")))
 
 
 def _collapsed(batches):

@@ -68,3 +68,15 @@ def test_odd_rows(spark):
     found = {(r.doc_id, r.text): [tuple(x) for x in r.runs] for r in collapse_runs(with_runs(rows)).collect()}
     assert found == {(1, ""): [], (None, ""): [], (None, "a"): [(0, 30, 1)], (2, ""): []}
     assert with_runs(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_texts_without_runs_are_not_moved(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    texts = [" ".join(made_up(0)[:5]) + f" {i}" for i in range(60)] + ["x " * 40]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = with_runs(docs).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [(r.doc_id, len(r.runs)) for r in found] == [(i, int(i == 60)) for i in range(61)]
