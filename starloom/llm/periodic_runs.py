@@ -186,12 +186,15 @@ def with_runs(docs: DataFrame) -> DataFrame:
     each have their runs. A column named ``runs`` is replaced.
     """
     key, none = F.md5(F.coalesce("text", F.lit(""))), F.array().cast(RUNS)
-    found = _runs_by_text(docs.select(key.alias("key"), "text")).withColumnsRenamed({"key": "_key", "runs": "_runs"})
     columns = [c for c in docs.columns if c != "runs"]
     docs = docs.select(*columns)
-    docs = docs.mapInArrow(_with_promise, StructType([*docs.schema.fields, StructField("_promising", BooleanType())]))
+    # Written, so that texts are searched once, and all that follows reads only those it needs.
+    docs = saved(docs.mapInArrow(_with_promise, StructType([*docs.schema.fields, StructField("_promising", BooleanType())])),
+                 "promising-texts")
+    some = docs.where("_promising")
+    found = _runs_by_text(some.select(key.alias("key"), "text")).withColumnsRenamed({"key": "_key", "runs": "_runs"})
     return docs.where("not _promising").select(*columns, none.alias("runs")).unionAll(
-        docs.where("_promising").join(found, key == F.col("_key"), "left").select(*columns, F.coalesce("_runs", none).alias("runs")))
+        some.join(found, key == F.col("_key"), "left").select(*columns, F.coalesce("_runs", none).alias("runs")))
 
 
 def _collapsed(batches):
